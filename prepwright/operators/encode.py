@@ -125,7 +125,8 @@ def fit_frequent_levels(df: DataFrame, columns: Sequence[str], rare_perc: float)
     long_df = to_long_format(df, list(columns), "string")
     counted = long_df.groupBy("column", "value").count()
     total = df.count()
-    keep = counted.where(F.col("value").isNotNull() & (F.col("count") >= F.lit(rare_perc) * F.lit(total))) \
+    share = F.col("count") / F.lit(float(total)) if total else F.lit(0.0)
+    keep = counted.where(F.col("value").isNotNull() & (share >= F.lit(rare_perc))) \
         .select("column", "value").collect()
     out: dict[str, list] = {c: [] for c in columns}
     for r in keep:

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -63,3 +64,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``prepwright`` importable in Python workers of a local session.
+
+    Operators that run Python on executors (grouped pandas functions, Arrow
+    batch readers) need the package there.  On a cluster it is shipped with
+    ``spark-submit --py-files``; a local session gets a zip of the installed
+    package through ``addPyFile`` once per application.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    _SHIPPED.add(sc.applicationId)
+    if not (sc.master or "").startswith("local"):
+        return
+    import zipfile
+
+    import prepwright
+    pkg_dir = os.path.dirname(os.path.abspath(prepwright.__file__))
+    folder = tempfile.mkdtemp(prefix="prepwright-pyfiles-")
+    target = os.path.join(folder, "prepwright.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
