@@ -85,3 +85,84 @@ def target_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Correlation of each numeric column with the target, ranked."""
     df = _load(spark, sf_dir)
     return profile.target_correlation(df, "target", numeric_columns(df, exclude=[ID, "target"]))
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ----------------
+
+# Schema of the applications table in table order: (column, Spark type name).
+SCHEMA = [("app_id", "bigint"), ("target", "bigint"), ("contract_type", "string"), ("gender", "string"),
+          ("owns_car", "string"), ("children", "bigint"), ("income_total", "double"), ("credit_amount", "double"),
+          ("annuity", "double"), ("goods_price", "double"), ("income_type", "string"), ("education", "string"),
+          ("days_birth", "bigint"), ("days_employed", "bigint"), ("car_age", "double"), ("occupation", "string"),
+          ("organization", "string"), ("ext_score_1", "double"), ("ext_score_2", "double"),
+          ("ext_score_3", "double"), ("region_rating", "bigint"), ("family_members", "double")]
+NUMERIC_SQL_COLS = [c for c, t in SCHEMA if t in ("bigint", "double") and c != ID]
+
+
+OUTLIER_FLAGS_SQL = """
+WITH f AS (SELECT quantile_cont(income_total, 0.25) AS q1, quantile_cont(income_total, 0.75) AS q3
+           FROM applications)
+SELECT app_id, income_total,
+       coalesce(income_total < q1 - 1.5 * (q3 - q1) OR income_total > q3 + 1.5 * (q3 - q1), false) AS is_outlier,
+       coalesce(income_total < q1 - 1.5 * (q3 - q1), false) AS low_outlier
+FROM applications, f
+"""
+
+APPLICATION_OUTLIER_SCAN_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  SELECT '{c}' AS "column", q1, q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS up,
+         (SELECT count(*) FROM applications WHERE {c} < q1 - 1.5 * (q3 - q1)) AS n_below,
+         (SELECT count(*) FROM applications WHERE {c} > q3 + 1.5 * (q3 - q1)) AS n_above,
+         (SELECT count(DISTINCT {c}) FROM applications) AS nd
+  FROM (SELECT CAST(quantile_cont({c}, 0.25) AS DOUBLE) AS q1, CAST(quantile_cont({c}, 0.75) AS DOUBLE) AS q3
+        FROM applications))
+""" for c in NUMERIC_SQL_COLS)
+APPLICATION_OUTLIER_SCAN_SQL = (
+    "SELECT \"column\", q1, q3, low, up, n_below, n_above, (n_below + n_above) > 0 AS has_outliers FROM ("
+    + APPLICATION_OUTLIER_SCAN_SQL + ") WHERE nd >= 10")
+
+DROP_COLUMNS_ANY_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS nulls, count(*) - count({c}) > 0 AS dropped "
+    f"FROM applications" for c, _ in SCHEMA)
+
+COMPLETENESS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS present, "
+    f"CASE WHEN count(*) = 0 THEN NULL ELSE CAST(count({c}) AS DOUBLE) / count(*) END AS fraction "
+    f"FROM applications" for c, _ in SCHEMA)
+
+TABLE_OVERVIEW_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST({i} AS INTEGER) AS position, '{t}' AS data_type, count(*) AS rows, "
+    f"count({c}) AS non_null, count(*) - count({c}) AS nulls FROM applications" for i, (c, t) in enumerate(SCHEMA))
+
+CLASSIFY_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", "
+    + (f"CASE WHEN count(DISTINCT {c}) <= 20 THEN 'categorical' ELSE 'cardinal' END" if t == "string" else
+       f"CASE WHEN count(DISTINCT {c}) < 10 THEN 'categorical' ELSE 'numeric' END")
+    + f" AS role, count(DISTINCT {c}) AS n_distinct FROM applications" for c, t in SCHEMA)
+
+_STATS = [("count", "CAST(count({c}) AS DOUBLE)"), ("mean", "avg({c})"),
+          ("std", "CASE WHEN count({c}) < 2 THEN NULL ELSE stddev_samp({c}) END"),
+          ("min", "CAST(min({c}) AS DOUBLE)"), ("max", "CAST(max({c}) AS DOUBLE)")] + [
+    (f"p{round(q * 100):02d}", f"CAST(quantile_cont({{c}}, {q}) AS DOUBLE)")
+    for q in (0.05, 0.10, 0.20, 0.30, 0.40, 0.50, 0.60, 0.70, 0.80, 0.90, 0.95, 0.99)]
+
+NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", '{name}' AS statistic, {expr.format(c=c)} AS value FROM applications"
+    for c in NUMERIC_SQL_COLS for name, expr in _STATS)
+
+
+def _r(a: str, b: str) -> str:
+    a, b = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+    return (f"CASE WHEN regr_count({a}, {b}) < 2 OR regr_sxx({a}, {b}) = 0 OR regr_syy({a}, {b}) = 0 THEN NULL "
+            f"ELSE regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END")
+
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, regr_count(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) AS n, "
+    f"{_r(a, b)} AS r FROM applications"
+    for i, a in enumerate(NUMERIC_SQL_COLS) for b in NUMERIC_SQL_COLS[i + 1:])
+
+TARGET_CORRELATION_SQL = "SELECT \"column\", r, CAST(row_number() OVER (ORDER BY r DESC NULLS LAST, \"column\") " \
+    "AS INTEGER) AS rank FROM (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", {_r('target', c)} AS r FROM applications"
+        for c in NUMERIC_SQL_COLS if c != "target") + ")"

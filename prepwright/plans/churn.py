@@ -356,3 +356,161 @@ def churn_boosted_eval(spark: SparkSession, sf_dir: str) -> DataFrame:
     fitted.write().overwrite().save(root + "/model")
     report("churn_boosted_eval", predictions=pred_path, model=root + "/model", features=len(features))
     return model.classification_metrics(spark.read.parquet(pred_path), "Churn", "prediction")
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ----------------
+
+COLUMNS = [f.name for f in SUBSCRIBER_SCHEMA.fields]
+_TEXT = [f.name for f in SUBSCRIBER_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+_PLAIN = "regexp_full_match(trim({c}), '[0-9]+(\\.[0-9]*)?')"
+
+
+def _repaired_col(c: str) -> str:
+    if c in YES_NO:
+        return f"CASE lower(trim({c})) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END AS {c}"
+    if c == "gender":
+        return "CASE lower(trim(gender)) WHEN 'male' THEN 'Male' WHEN 'female' THEN 'Female' END AS gender"
+    if c == "TotalCharges":
+        return (f"CASE WHEN {_PLAIN.format(c='TotalCharges')} THEN CAST(trim(TotalCharges) AS DOUBLE) END "
+                "AS TotalCharges")
+    if c in _TEXT:
+        return f"trim({c}) AS {c}"
+    return c
+
+
+_REST = [c for c in COLUMNS if c not in ("customerID", "exported_at", "tenure", "MonthlyCharges")]
+CLEAN_CTE = f"""
+WITH repaired AS (SELECT {", ".join(_repaired_col(c) for c in COLUMNS)} FROM subscribers),
+valid AS (SELECT * FROM repaired
+          WHERE tenure BETWEEN 0 AND 72 AND MonthlyCharges >= 0 AND gender IS NOT NULL
+            AND {" AND ".join(f"{c} IS NOT NULL" for c in YES_NO)}),
+clean AS (SELECT {", ".join(COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY customerID ORDER BY exported_at DESC NULLS LAST, tenure DESC NULLS LAST,
+      MonthlyCharges DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in _REST)}) AS rn
+  FROM valid) WHERE rn = 1)
+"""
+
+SUBSCRIBER_EXPORT_INGEST_SQL = CLEAN_CTE + "SELECT * FROM clean"
+
+
+def _winner(value: str, usable: str, name: str) -> str:
+    return (f"{name} AS (SELECT customerID, v AS {name} FROM (SELECT customerID, {value} AS v, row_number() OVER "
+            f"(PARTITION BY customerID ORDER BY corrected_at DESC, correction_id DESC) AS rn FROM corr "
+            f"WHERE {usable}) WHERE rn = 1)")
+
+
+CHARGE_CORRECTION_UPSERT_SQL = CLEAN_CTE + ", corr AS (SELECT DISTINCT * FROM charge_corrections), " + ", ".join([
+    _winner("MonthlyCharges", "MonthlyCharges IS NOT NULL AND MonthlyCharges >= 0", "mc"),
+    _winner("CAST(trim(TotalCharges) AS DOUBLE)", _PLAIN.format(c="TotalCharges"), "tc"),
+    _winner("CASE lower(trim(Contract)) WHEN 'month-to-month' THEN 'Month-to-month' WHEN 'one year' THEN 'One year' "
+            "WHEN 'two year' THEN 'Two year' END",
+            "lower(trim(Contract)) IN ('month-to-month', 'one year', 'two year')", "ct"),
+    "cnt AS (SELECT customerID, count(DISTINCT correction_id) AS n FROM corr GROUP BY customerID)",
+]) + " SELECT " + ", ".join(
+    {"MonthlyCharges": "coalesce(mc.mc, clean.MonthlyCharges) AS MonthlyCharges",
+     "TotalCharges": "coalesce(tc.tc, clean.TotalCharges) AS TotalCharges",
+     "Contract": "coalesce(ct.ct, clean.Contract) AS Contract"}.get(c, f"clean.{c}") for c in COLUMNS
+) + """, coalesce(cnt.n, 0) AS corrections
+FROM clean LEFT JOIN mc USING (customerID) LEFT JOIN tc USING (customerID) LEFT JOIN ct USING (customerID)
+LEFT JOIN cnt USING (customerID)
+"""
+
+BINARY_ENCODE_SQL = CLEAN_CTE + "SELECT customerID, " + ", ".join(
+    f"CAST(list_position((SELECT list_sort(list(DISTINCT {c})) FROM clean), {c}) - 1 AS INTEGER) AS {c}"
+    for c in ["gender", "Partner", "Dependents", "PhoneService", "PaperlessBilling", "Churn"]) + " FROM clean"
+
+MISSING_TABLE_SQL = """SELECT "column", n_miss, round_even(100.0 * n_miss / rows, 2) AS ratio,
+  CAST(row_number() OVER (ORDER BY n_miss DESC, pos) AS INTEGER) AS rank FROM (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {i} AS pos, count(*) - count({c}) AS n_miss, count(*) AS rows FROM subscribers"
+    for i, c in enumerate(COLUMNS)) + ") WHERE n_miss > 0"
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) AS n_distinct FROM subscribers" for c in COLUMNS)
+
+ENCODING_CANDIDATES_SQL = "SELECT \"column\", n_distinct, candidate FROM (SELECT *, CASE " \
+    "WHEN n_distinct = 2 AND is_text THEN 'binary' WHEN n_distinct BETWEEN 3 AND 10 THEN 'one_hot' END " \
+    "AS candidate FROM (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) AS n_distinct, {str(c in _TEXT).lower()} AS is_text "
+        f"FROM subscribers" for c in COLUMNS if c not in ("Churn", "customerID")) + ")) WHERE candidate IS NOT NULL"
+
+_NUMERIC = [f.name for f in SUBSCRIBER_SCHEMA.fields if isinstance(f.dataType, (T.LongType, T.DoubleType))]
+
+
+def _level_rows(c: str, with_target: bool) -> str:
+    check = "<= 20" if c in _TEXT else "< 10"
+    target = ", avg(CASE WHEN Churn = 'Yes' THEN 1.0 ELSE 0.0 END) AS target_mean" if with_target else ""
+    share = "ratio" if with_target else "percent"
+    return (f"SELECT * FROM (SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value{target}, count(*) AS count, "
+            f"100.0 * count(*) / (SELECT count(*) FROM subscribers) AS {share}, "
+            f"(SELECT count(DISTINCT {c}) FROM subscribers) AS nd FROM subscribers WHERE {c} IS NOT NULL "
+            f"GROUP BY {c}) WHERE nd {check}")
+
+
+CATEGORY_SUMMARY_SQL = "SELECT \"column\", value, count, percent FROM (" + " UNION ALL ".join(
+    _level_rows(c, False) for c in COLUMNS if c in _TEXT or c in _NUMERIC) + ")"
+
+TARGET_BY_CATEGORY_SQL = "SELECT \"column\", value, target_mean, count, ratio FROM (" + " UNION ALL ".join(
+    _level_rows(c, True) for c in COLUMNS if (c in _TEXT or c in _NUMERIC) and c != "Churn") + ")"
+
+SEGMENT_REPAIR_SUMMARY_SQL = """
+WITH f AS (
+  SELECT Contract, MonthlyCharges IS NULL AS missing,
+         CASE WHEN Contract IS NULL THEN MonthlyCharges
+              ELSE coalesce(MonthlyCharges, avg(MonthlyCharges) OVER (PARTITION BY Contract)) END AS mc
+  FROM subscribers),
+q AS (SELECT q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS up
+      FROM (SELECT quantile_cont(mc, 0.25) AS q1, quantile_cont(mc, 0.75) AS q3 FROM f))
+SELECT Contract, count(*) AS rows, count(CASE WHEN missing THEN 1 END) AS missing,
+       count(CASE WHEN mc < low OR mc > up THEN 1 END) AS outliers,
+       avg(CASE WHEN mc < low THEN low WHEN mc > up THEN up ELSE mc END) AS repaired_mean
+FROM f, q GROUP BY Contract
+"""
+
+CLEAN_CHARGES_CTE = f"""
+WITH base AS (
+  SELECT *, CASE WHEN {_PLAIN.format(c='TotalCharges')} THEN CAST(trim(TotalCharges) AS DOUBLE) END AS tc0
+  FROM subscribers),
+filled AS (SELECT * EXCLUDE (tc0), CAST(tenure AS DOUBLE) AS t0, MonthlyCharges AS m0,
+                  coalesce(tc0, (SELECT quantile_cont(tc0, 0.5) FROM base)) AS c0 FROM base),
+fe AS (SELECT quantile_cont(t0, 0.05) AS tq1, quantile_cont(t0, 0.95) AS tq3,
+              quantile_cont(m0, 0.05) AS mq1, quantile_cont(m0, 0.95) AS mq3,
+              quantile_cont(c0, 0.05) AS cq1, quantile_cont(c0, 0.95) AS cq3 FROM filled),
+cleaned AS (
+  SELECT filled.*,
+    CASE WHEN t0 < tq1 - 1.5 * (tq3 - tq1) THEN tq1 - 1.5 * (tq3 - tq1)
+         WHEN t0 > tq3 + 1.5 * (tq3 - tq1) THEN tq3 + 1.5 * (tq3 - tq1) ELSE t0 END AS tenure_c,
+    CASE WHEN m0 < mq1 - 1.5 * (mq3 - mq1) THEN mq1 - 1.5 * (mq3 - mq1)
+         WHEN m0 > mq3 + 1.5 * (mq3 - mq1) THEN mq3 + 1.5 * (mq3 - mq1) ELSE m0 END AS monthly_c,
+    CASE WHEN c0 < cq1 - 1.5 * (cq3 - cq1) THEN cq1 - 1.5 * (cq3 - cq1)
+         WHEN c0 > cq3 + 1.5 * (cq3 - cq1) THEN cq3 + 1.5 * (cq3 - cq1) ELSE c0 END AS total_c,
+    CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END AS churn_c
+  FROM filled, fe)
+"""
+
+CHURN_CLEAN_CHARGES_SQL = CLEAN_CHARGES_CTE + """
+SELECT customerID, tenure_c AS tenure, monthly_c AS MonthlyCharges, total_c AS TotalCharges, churn_c AS Churn
+FROM cleaned
+"""
+
+_SERVICES_SUM = " + ".join(f"CASE WHEN {c} = 'Yes' THEN 1 ELSE 0 END" for c in SERVICES)
+CHURN_DERIVED_FEATURES_SQL = CLEAN_CHARGES_CTE + f"""
+SELECT customerID,
+  CASE WHEN tenure_c >= 0 AND tenure_c <= 12 THEN '0-1 Year' WHEN tenure_c > 12 AND tenure_c <= 24 THEN '1-2 Year'
+       WHEN tenure_c > 24 AND tenure_c <= 36 THEN '2-3 Year' WHEN tenure_c > 36 AND tenure_c <= 48 THEN '3-4 Year'
+       WHEN tenure_c > 48 AND tenure_c <= 60 THEN '4-5 Year' WHEN tenure_c > 60 AND tenure_c <= 72 THEN '5-6 Year'
+  END AS NEW_TENURE_YEAR,
+  CASE WHEN Contract IN ('One year', 'Two year') THEN 1 ELSE 0 END AS NEW_Engaged,
+  CASE WHEN OnlineBackup IS DISTINCT FROM 'Yes' OR DeviceProtection IS DISTINCT FROM 'Yes'
+            OR TechSupport IS DISTINCT FROM 'Yes' THEN 1 ELSE 0 END AS NEW_noProt,
+  CASE WHEN Contract IN ('One year', 'Two year') THEN 0 WHEN SeniorCitizen = 0 THEN 1 ELSE 0 END
+    AS NEW_Young_Not_Engaged,
+  CAST({_SERVICES_SUM} AS INTEGER) AS NEW_TotalServices,
+  CASE WHEN StreamingTV = 'Yes' OR StreamingMovies = 'Yes' THEN 1 ELSE 0 END AS NEW_FLAG_ANY_STREAMING,
+  CASE WHEN PaymentMethod IN ('Bank transfer (automatic)', 'Credit card (automatic)') THEN 1 ELSE 0 END
+    AS NEW_FLAG_AutoPayment,
+  CASE WHEN tenure_c + 1 = 0 THEN NULL ELSE total_c / (tenure_c + 1) END AS NEW_AVG_Charges,
+  CASE WHEN tenure_c + 1 = 0 OR monthly_c = 0 THEN NULL ELSE (total_c / (tenure_c + 1)) / monthly_c END
+    AS NEW_Increase,
+  monthly_c / ({_SERVICES_SUM} + 1) AS NEW_AVG_Service_Fee
+FROM cleaned
+"""

@@ -185,3 +185,38 @@ def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     fitted = RandomForestClassificationModel.load(root + "/model")
     features = [r["feature"] for r in sorted(names.collect(), key=lambda r: r["position"])]
     return model.importance_table(spark, fitted, features)
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ----------------
+
+COLUMNS = [ID, *MEASURES, TARGET]
+
+ROWS_WITH_NULLS_SQL = "SELECT * FROM screenings WHERE " + " OR ".join(f"{c} IS NULL" for c in COLUMNS)
+
+STANDARD_SCALE_SQL = "SELECT screening_id, " + ", ".join(
+    f"({c} - (SELECT avg({c}) FROM screenings)) / (SELECT CASE WHEN stddev_pop({c}) = 0 THEN 1 "
+    f"ELSE stddev_pop({c}) END FROM screenings) AS {c}" for c in MEASURES) + " FROM screenings"
+
+NUMERIC_BY_TARGET_SQL = " UNION ALL ".join(
+    f"SELECT Outcome, '{c}' AS \"column\", avg({c}) AS mean FROM screenings GROUP BY Outcome" for c in MEASURES)
+
+_BLANKED = ", ".join(
+    (f"CAST({c} AS DOUBLE) AS {c}" if c == "Pregnancies" else
+     f"CASE WHEN (SELECT min({c}) FROM screenings) = 0 AND {c} = 0 THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}")
+    for c in MEASURES)
+_FILLED = ", ".join(f"coalesce({c}, (SELECT quantile_cont({c}, 0.5) FROM blanked)) AS {c}" for c in MEASURES)
+_FENCES = ", ".join(f"quantile_cont({c}, 0.05) AS {c}_q1, quantile_cont({c}, 0.95) AS {c}_q3" for c in MEASURES)
+
+
+def _capped(c: str) -> str:
+    low = f"({c}_q1 - 1.5 * ({c}_q3 - {c}_q1))"
+    up = f"({c}_q3 + 1.5 * ({c}_q3 - {c}_q1))"
+    return f"CASE WHEN {c} < {low} THEN {low} WHEN {c} > {up} THEN {up} ELSE {c} END AS {c}"
+
+
+DIABETES_CLEAN_MEASURES_SQL = f"""
+WITH blanked AS (SELECT screening_id, {_BLANKED}, Outcome FROM screenings),
+filled AS (SELECT screening_id, {_FILLED}, Outcome FROM blanked),
+fences AS (SELECT {_FENCES} FROM filled)
+SELECT screening_id, {", ".join(_capped(c) for c in MEASURES)}, Outcome FROM filled, fences
+"""

@@ -76,3 +76,69 @@ def quantile_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of carat and price in 20 equal-width bins."""
     return profile.histogram(_load(spark, sf_dir), ["carat", "price"], 20)
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ----------------
+
+def _fences(c: str) -> str:
+    return (f"(SELECT q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS up FROM "
+            f"(SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM diamonds))")
+
+
+REMOVE_OUTLIERS_SQL = f"""
+SELECT d.* FROM diamonds d, {_fences('"table"')} f
+WHERE NOT coalesce(d."table" < f.low OR d."table" > f.up, false)
+"""
+
+REMOVE_OUTLIERS_ANY_SQL = "SELECT d.* FROM diamonds d, " + ", ".join(
+    f"{_fences(f'CAST(\"{c}\" AS DOUBLE)')} f{i}"
+    for i, c in enumerate(MEASURES)) + " WHERE NOT (" + " OR ".join(
+    f"coalesce(d.\"{c}\" < f{i}.low OR d.\"{c}\" > f{i}.up, false)" for i, c in enumerate(MEASURES)) + ")"
+
+OUTLIERS_TO_MEAN_SQL = f"""
+SELECT stone_id,
+       CASE WHEN coalesce("table" < f.low OR "table" > f.up, false) THEN (SELECT avg("table") FROM diamonds)
+            ELSE "table" END AS "table"
+FROM diamonds, {_fences('"table"')} f
+"""
+
+LABEL_ENCODE_SQL = """
+SELECT stone_id, cut, CAST(l.code AS INTEGER) AS cut_code
+FROM diamonds LEFT JOIN (
+  SELECT cut AS level, row_number() OVER (ORDER BY cut) - 1 AS code
+  FROM (SELECT DISTINCT cut FROM diamonds WHERE cut IS NOT NULL)) l ON cut = l.level
+"""
+
+LABEL_DECODE_SQL = """
+SELECT stone_id, CAST(l.code AS INTEGER) AS color_code, l.level AS color_decoded
+FROM diamonds LEFT JOIN (
+  SELECT color AS level, row_number() OVER (ORDER BY color) - 1 AS code
+  FROM (SELECT DISTINCT color FROM diamonds WHERE color IS NOT NULL)) l ON color = l.level
+"""
+
+NORMALIZE_ROWS_SQL = """
+SELECT stone_id,
+       CASE WHEN s = 0 THEN x ELSE x / s END AS x_n,
+       CASE WHEN s = 0 THEN y ELSE y / s END AS y_n,
+       CASE WHEN s = 0 THEN z ELSE z / s END AS z_n
+FROM (SELECT stone_id, x, y, z, sqrt(x * x + y * y + z * z) AS s FROM diamonds)
+"""
+
+QUANTILE_TABLE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST({q} AS DOUBLE) AS q, CAST(quantile_cont(\"{c}\", {q}) AS DOUBLE) AS value "
+    f"FROM diamonds" for c in MEASURES for q in (0.0, 0.05, 0.5, 0.95, 0.99, 1.0))
+
+HISTOGRAM_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  WITH m AS (SELECT CAST(min({c}) AS DOUBLE) AS lo, CAST(max({c}) AS DOUBLE) AS hi FROM diamonds),
+  g AS (SELECT CAST(b AS INTEGER) AS bin,
+               CASE WHEN m.lo = m.hi THEN m.lo ELSE m.lo + (b - 1) * ((m.hi - m.lo) / 20) END AS lo,
+               CASE WHEN m.lo = m.hi THEN m.hi ELSE m.lo + b * ((m.hi - m.lo) / 20) END AS hi,
+               m.lo = m.hi AS const, m.hi AS top
+        FROM m, range(1, 21) t(b) WHERE m.lo < m.hi OR b = 1)
+  SELECT '{c}' AS "column", g.bin, g.lo, g.hi,
+         (SELECT count(*) FROM diamonds d
+          WHERE CAST(d.{c} AS DOUBLE) >= g.lo
+            AND (CAST(d.{c} AS DOUBLE) < g.hi OR g.const OR (g.bin = 20 AND CAST(d.{c} AS DOUBLE) <= g.top))) AS count
+  FROM g)
+""" for c in ("carat", "price"))

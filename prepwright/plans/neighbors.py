@@ -45,3 +45,66 @@ def impute_knn_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = df.select(ID, *[col(c).cast("double").alias(c) for c in features])
     filled = knn_impute.knn_impute(base, ID, features, ["Age", "Fare"], k=4, weighted=True)
     return filled.select(ID, "Age", "Fare")
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ----------------
+# Brute force over all query-donor pairs; fine for checking at small scale only.
+
+_PKI_FEATURES = ["Survived", "Pclass", "SibSp", "Parch", "Age", "Fare", "Sex_male", "Embarked_Q", "Embarked_S"]
+_PKI_BASE = """
+base AS (SELECT PassengerId AS id, CAST(Survived AS DOUBLE) AS Survived, CAST(Pclass AS DOUBLE) AS Pclass,
+                CAST(SibSp AS DOUBLE) AS SibSp, CAST(Parch AS DOUBLE) AS Parch, Age, Fare,
+                CASE WHEN Sex = 'male' THEN 1.0 ELSE 0.0 END AS Sex_male,
+                CASE WHEN Embarked = 'Q' THEN 1.0 ELSE 0.0 END AS Embarked_Q,
+                CASE WHEN Embarked = 'S' THEN 1.0 ELSE 0.0 END AS Embarked_S FROM passengers),
+mm AS (SELECT """ + ", ".join(
+    f"min({c}) AS {c}_lo, CASE WHEN max({c}) = min({c}) THEN 1 ELSE max({c}) - min({c}) END AS {c}_sp"
+    for c in _PKI_FEATURES) + """ FROM base),
+sc AS (SELECT id, """ + ", ".join(f"({c} - {c}_lo) / {c}_sp AS {c}" for c in _PKI_FEATURES) + """ FROM base, mm)
+"""
+
+
+def _pair_terms(features: list[str]) -> tuple[str, str]:
+    ss = " + ".join(f"CASE WHEN q.{c} IS NOT NULL AND d.{c} IS NOT NULL THEN pow(q.{c} - d.{c}, 2) ELSE 0 END"
+                    for c in features)
+    m = " + ".join(f"CASE WHEN q.{c} IS NOT NULL AND d.{c} IS NOT NULL THEN 1 ELSE 0 END" for c in features)
+    return ss, m
+
+
+_SS, _M = _pair_terms(_PKI_FEATURES)
+PASSENGER_KNN_IMPUTATION_SQL = "WITH " + _PKI_BASE + f""",
+pairs AS (SELECT q.id AS qid, d.id AS nid, d.Age AS v, {_SS} AS ss, {_M} AS m
+          FROM sc q JOIN sc d ON q.Age IS NULL AND d.Age IS NOT NULL),
+dist AS (SELECT qid, nid, v, sqrt(9.0 / m * ss) AS dd FROM pairs WHERE m > 0),
+top AS (SELECT qid, avg(v) AS imp FROM (
+          SELECT *, row_number() OVER (PARTITION BY qid ORDER BY dd, nid) AS rn FROM dist) WHERE rn <= 5
+        GROUP BY qid)
+SELECT p.PassengerId, p.Age,
+       coalesce(p.Age, coalesce(top.imp, (SELECT avg(Age) FROM sc)) * mm.Age_sp + mm.Age_lo) AS age_imputed_knn
+FROM passengers p LEFT JOIN top ON p.PassengerId = top.qid, mm
+"""
+
+_W_FEATURES = ["Survived", "Pclass", "Age", "SibSp", "Parch", "Fare"]
+_WS, _WM = _pair_terms(_W_FEATURES)
+
+
+def _weighted(target: str) -> str:
+    return f"""
+{target}_pairs AS (SELECT q.id AS qid, d.id AS nid, d.{target} AS v, {_WS} AS ss, {_WM} AS m
+          FROM b q JOIN b d ON q.{target} IS NULL AND d.{target} IS NOT NULL),
+{target}_top AS (
+  SELECT qid, sum(v / greatest(dd, 1e-6)) / sum(1.0 / greatest(dd, 1e-6)) AS imp FROM (
+    SELECT *, row_number() OVER (PARTITION BY qid ORDER BY dd, nid) AS rn
+    FROM (SELECT qid, nid, v, sqrt(6.0 / m * ss) AS dd FROM {target}_pairs WHERE m > 0)) WHERE rn <= 4
+  GROUP BY qid)"""
+
+
+IMPUTE_KNN_WEIGHTED_SQL = f"""
+WITH b AS (SELECT PassengerId AS id, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _W_FEATURES)}
+           FROM passengers),
+{_weighted("Age")},
+{_weighted("Fare")}
+SELECT b.id AS PassengerId, coalesce(b.Age, a.imp, (SELECT avg(Age) FROM b)) AS Age,
+       coalesce(b.Fare, f.imp, (SELECT avg(Fare) FROM b)) AS Fare
+FROM b LEFT JOIN Age_top a ON b.id = a.qid LEFT JOIN Fare_top f ON b.id = f.qid
+"""

@@ -100,12 +100,13 @@ def quantile_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     if not edges:
         return df.select(ID, F.lit(None).cast("int").alias("age_bin"), F.lit(None).cast("double").alias("bin_lo"),
                          F.lit(None).cast("double").alias("bin_hi"))
-    b = scale.bin_index("Age", edges)
-    lo = F.array(*[F.lit(e) for e in edges[:-1]])
-    hi = F.array(*[F.lit(e) for e in edges[1:]])
-    return df.select(ID, b.cast("int").alias("age_bin")).select(
-        ID, "age_bin", F.element_at(lo, F.col("age_bin")).alias("bin_lo"),
-        F.element_at(hi, F.col("age_bin")).alias("bin_hi"))
+    b = F.col("age_bin")
+    lo = hi = None
+    for i in range(1, len(edges)):
+        lo = F.when(b == i, F.lit(edges[i - 1])) if lo is None else lo.when(b == i, F.lit(edges[i - 1]))
+        hi = F.when(b == i, F.lit(edges[i])) if hi is None else hi.when(b == i, F.lit(edges[i]))
+    binned = df.select(ID, scale.bin_index("Age", edges).cast("int").alias("age_bin"))
+    return binned.select(ID, "age_bin", lo.alias("bin_lo"), hi.alias("bin_hi"))
 
 
 def scaled_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,3 +137,129 @@ def proportion_ztest(spark: SparkSession, sf_dir: str) -> DataFrame:
         "alone": (col("SibSp") + col("Parch")) == 0,
     })
 
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ----------------
+
+COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin",
+           "Embarked"]
+TEXT = ["Name", "Sex", "Ticket", "Cabin", "Embarked"]
+_TITLE = "CASE WHEN regexp_matches(Name, ' ([A-Za-z]+)\\.') THEN regexp_extract(Name, ' ([A-Za-z]+)\\.', 1) END"
+
+PASSENGER_FEATURE_EXTRACTION_SQL = f"""
+SELECT PassengerId,
+       CAST(Cabin IS NOT NULL AS INTEGER) AS NEW_CABIN_BOOL,
+       CASE WHEN SibSp + Parch > 0 THEN 'NO' WHEN SibSp + Parch = 0 THEN 'YES' END AS NEW_IS_ALONE,
+       CAST(length(Name) AS INTEGER) AS NEW_NAME_COUNT,
+       CAST(len(string_split(Name, ' ')) AS INTEGER) AS NEW_NAME_WORD_COUNT,
+       CAST(len(list_filter(regexp_split_to_array(Name, '\\s+'), lambda t: starts_with(t, 'Dr'))) AS INTEGER)
+         AS NEW_NAME_DR,
+       {_TITLE} AS NEW_TITLE,
+       Age * Pclass AS NEW_AGE_PCLASS,
+       SibSp + Parch + 1 AS NEW_FAMILY_SIZE,
+       CASE WHEN Sex = 'male' THEN CASE WHEN Age <= 21 THEN 'youngmale' WHEN Age <= 50 THEN 'maturemale'
+                                        WHEN Age > 50 THEN 'seniormale' END END AS NEW_SEX_CAT
+FROM passengers
+"""
+
+GROUP_MULTI_AGG_SQL = f"""
+SELECT NEW_TITLE, avg(Survived) AS Survived_mean, count(Age) AS Age_count, avg(Age) AS Age_mean
+FROM (SELECT *, {_TITLE} AS NEW_TITLE FROM passengers) WHERE NEW_TITLE IS NOT NULL GROUP BY NEW_TITLE
+"""
+
+_FARE_FENCE = """(SELECT q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS up
+  FROM (SELECT quantile_cont(Fare, 0.25) AS q1, quantile_cont(Fare, 0.75) AS q3 FROM passengers))"""
+
+OUTLIER_ROWS_SQL = f"SELECT PassengerId, Fare FROM passengers, {_FARE_FENCE} f WHERE Fare < f.low OR Fare > f.up"
+
+COMPLETE_ROWS_SQL = "SELECT * FROM passengers WHERE Age IS NOT NULL AND Fare IS NOT NULL AND Embarked IS NOT NULL"
+
+MISSING_BY_TARGET_SQL = "SELECT \"column\", na_flag, target_mean, count FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST({c} IS NULL AS INTEGER) AS na_flag, avg(Survived) AS target_mean, "
+    f"count(*) AS count, (SELECT count(*) - count({c}) FROM passengers) AS gaps "
+    f"FROM passengers GROUP BY 2" for c in COLUMNS) + ") WHERE gaps > 0"
+
+
+def _mode(c: str) -> str:
+    return f"(SELECT {c} FROM passengers WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+
+
+FILL_BY_TYPE_SQL = "SELECT PassengerId, " + ", ".join(
+    (f"CASE WHEN (SELECT count(DISTINCT {c}) FROM passengers) <= 10 THEN coalesce({c}, {_mode(c)}) ELSE {c} END "
+     f"AS {c}") if c in TEXT else f"coalesce(CAST({c} AS DOUBLE), (SELECT avg({c}) FROM passengers)) AS {c}"
+    for c in COLUMNS[1:]) + " FROM passengers"
+
+BOX_STATS_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS "column", q1, med AS median, q3, low, up,
+       (SELECT min({c}) FROM passengers WHERE {c} >= low) AS whisker_low,
+       (SELECT max({c}) FROM passengers WHERE {c} <= up) AS whisker_high,
+       (SELECT count(*) FROM passengers WHERE {c} < low OR {c} > up) AS n_outliers
+FROM (SELECT q1, med, q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS up
+      FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS med, quantile_cont({c}, 0.75) AS q3
+            FROM passengers))""" for c in ("Fare", "Age"))
+
+_ROBUST = """(SELECT med, CASE WHEN q3 - q1 = 0 THEN 1 ELSE q3 - q1 END AS iqr
+  FROM (SELECT quantile_cont(Age, 0.25) AS q1, quantile_cont(Age, 0.5) AS med, quantile_cont(Age, 0.75) AS q3
+        FROM passengers))"""
+
+ROBUST_SCALE_SQL = f"SELECT PassengerId, (Age - r.med) / r.iqr AS age_robust_scaler FROM passengers, {_ROBUST} r"
+
+QUANTILE_BINS_SQL = """
+WITH e AS (SELECT quantile_cont(Age, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS q FROM passengers)
+SELECT PassengerId, CAST(b AS INTEGER) AS age_bin, e.q[b] AS bin_lo, e.q[b + 1] AS bin_hi
+FROM (SELECT PassengerId,
+             CASE WHEN Age IS NULL THEN NULL
+                  WHEN Age <= e.q[2] THEN 1 WHEN Age <= e.q[3] THEN 2 WHEN Age <= e.q[4] THEN 3
+                  WHEN Age <= e.q[5] THEN 4 WHEN Age <= e.q[6] THEN 5 END AS b
+      FROM passengers, e), e
+"""
+
+_SCALED_STATS = [("count", "CAST(count(v) AS DOUBLE)"), ("mean", "avg(v)"),
+                 ("std", "CASE WHEN count(v) < 2 THEN NULL ELSE stddev_samp(v) END"), ("min", "min(v)"),
+                 ("p25", "quantile_cont(v, 0.25)"), ("p50", "quantile_cont(v, 0.5)"),
+                 ("p75", "quantile_cont(v, 0.75)"), ("max", "max(v)")]
+_SCALERS = {
+    "age_std_scaler": "(Age - (SELECT avg(Age) FROM passengers)) / (SELECT CASE WHEN stddev_pop(Age) = 0 THEN 1 "
+                      "ELSE stddev_pop(Age) END FROM passengers)",
+    "age_robust_scaler": f"(Age - (SELECT med FROM {_ROBUST})) / (SELECT iqr FROM {_ROBUST})",
+    "age_min_max_scaler": "(Age - (SELECT min(Age) FROM passengers)) / (SELECT CASE WHEN max(Age) = min(Age) THEN 1 "
+                          "ELSE max(Age) - min(Age) END FROM passengers)",
+}
+SCALED_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"column\", '{stat}' AS statistic, CAST({expr} AS DOUBLE) AS value "
+    f"FROM (SELECT {scaled} AS v FROM passengers)"
+    for name, scaled in _SCALERS.items() for stat, expr in _SCALED_STATS)
+
+_CATEGORICAL_CHECK = {c: ("<= 20" if c in TEXT else "< 10") for c in COLUMNS if c != "Survived"}
+RARE_ANALYSIS_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  SELECT '{c}' AS "column", CAST({c} AS VARCHAR) AS value,
+         (SELECT count(DISTINCT {c}) FROM passengers) AS n_levels, count(*) AS count,
+         CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM passengers) AS ratio, avg(Survived) AS target_mean
+  FROM passengers WHERE {c} IS NOT NULL GROUP BY {c})
+WHERE n_levels {check}""" for c, check in _CATEGORICAL_CHECK.items())
+
+PROPORTION_ZTEST_SQL = """
+WITH g AS (
+  SELECT 'cabin' AS test, sum(CASE WHEN Cabin IS NOT NULL THEN Survived END) AS x1,
+         count(CASE WHEN Cabin IS NOT NULL THEN 1 END) AS n1,
+         sum(CASE WHEN Cabin IS NULL THEN Survived END) AS x2, count(CASE WHEN Cabin IS NULL THEN 1 END) AS n2
+  FROM passengers
+  UNION ALL
+  SELECT 'alone', sum(CASE WHEN SibSp + Parch = 0 THEN Survived END), count(CASE WHEN SibSp + Parch = 0 THEN 1 END),
+         sum(CASE WHEN SibSp + Parch > 0 THEN Survived END), count(CASE WHEN SibSp + Parch > 0 THEN 1 END)
+  FROM passengers),
+z AS (
+  SELECT test, CAST(coalesce(x1, 0) AS BIGINT) AS x1, n1, CAST(coalesce(x2, 0) AS BIGINT) AS x2, n2,
+         (coalesce(x1, 0) + coalesce(x2, 0)) / (n1 + n2) AS p FROM g),
+s AS (
+  SELECT *, CASE WHEN n1 > 0 AND n2 > 0 AND p > 0 AND p < 1
+                 THEN (x1 / n1 - x2 / n2) / sqrt(p * (1 - p) * (1.0 / n1 + 1.0 / n2)) END AS zz FROM z)
+SELECT test, x1, n1, x2, n2, zz AS z,
+       CASE WHEN zz IS NULL THEN NULL ELSE
+         (1.0 / (1.0 + 0.3275911 * abs(zz) / sqrt(2.0))) * (0.254829592 + (1.0 / (1.0 + 0.3275911 * abs(zz) / sqrt(2.0)))
+         * (-0.284496736 + (1.0 / (1.0 + 0.3275911 * abs(zz) / sqrt(2.0))) * (1.421413741
+         + (1.0 / (1.0 + 0.3275911 * abs(zz) / sqrt(2.0))) * (-1.453152027
+         + (1.0 / (1.0 + 0.3275911 * abs(zz) / sqrt(2.0))) * 1.061405429)))) * exp(-(zz * zz) / 2.0) END AS p_value
+FROM s
+"""

@@ -83,3 +83,48 @@ def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_quantile_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quantiles .01, .25, .5, .75, .99 of the numeric columns within 0.001 n ranks, one pass."""
     return profile.approx_quantile_table(_load(spark, sf_dir), NUMERIC, [0.01, 0.25, 0.5, 0.75, 0.99], 0.001)
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ----------------
+
+COLUMNS = ["review_id", "course_id", "rating", "review_time", "enrolled", "progress", "questions_asked",
+           "questions_answered", "comment", "ingested_at"]
+
+CONTAINS_FLAG_SQL = """
+SELECT review_id, CASE WHEN contains(comment, 'recommend') THEN 1 ELSE 0 END AS recommend_flag FROM course_reviews
+"""
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS nulls, count({c}) AS non_nulls FROM course_reviews"
+    for c in COLUMNS)
+
+FILL_CONSTANT_SQL = """
+SELECT review_id, coalesce(questions_asked, 0.0) AS questions_asked,
+       coalesce(questions_answered, 0.0) AS questions_answered
+FROM course_reviews
+"""
+
+
+def parse_time_sql(c: str) -> str:
+    """DuckDB form of ``parse_iso_timestamp``: trimmed ISO date-time or date, else NULL."""
+    t = f"trim({c})"
+    return (f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}([ T]\\d{{2}}:\\d{{2}}:\\d{{2}})?') "
+            f"THEN try_strptime(CASE WHEN length({t}) = 10 THEN {t} || ' 00:00:00' "
+            f"ELSE replace({t}, 'T', ' ') END, '%Y-%m-%d %H:%M:%S') END")
+
+
+REVIEW_DATE_FEATURES_SQL = f"""
+SELECT review_id, review_ts, CAST(year(review_ts) AS INTEGER) AS year, CAST(month(review_ts) AS INTEGER) AS month,
+       CAST(2026 - year(review_ts) AS INTEGER) AS year_diff,
+       CAST(12 * (2026 - year(review_ts)) + 7 - month(review_ts) AS INTEGER) AS month_diff,
+       dayname(review_ts) AS day_name
+FROM (SELECT review_id, CAST({parse_time_sql('review_time')} AS TIMESTAMP) AS review_ts FROM course_reviews)
+"""
+
+COURSE_REVIEW_SUMMARY_SQL = """
+SELECT course_id, count(*) AS reviews, count(rating) AS rating_count, avg(rating) AS rating_mean,
+       quantile_cont(progress, 0.5) AS progress_median, coalesce(sum(questions_asked), 0.0) AS questions_asked_sum,
+       max(ingested_at) AS last_ingested_at
+FROM (SELECT DISTINCT ON (review_id) * FROM course_reviews)
+GROUP BY course_id
+"""

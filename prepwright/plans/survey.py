@@ -127,3 +127,112 @@ def rare_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Survey text levels under 1% of rows replaced by ``Rare``."""
     df = _load(spark, sf_dir).select("respondent_id", *CATEGORICAL)
     return encode.rare_encode(df, CATEGORICAL, 0.01)
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ----------------
+
+COLUMNS = ["respondent_id", "sheet", "cinsiyet", "arac_renk", "egitim", "yas", "maas", "departman", "d1", "d2",
+           "notlar"]
+
+FILL_FORWARD_SQL = """
+SELECT respondent_id,
+       coalesce(departman, last_value(departman IGNORE NULLS) OVER (
+           ORDER BY respondent_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS departman
+FROM respondents
+"""
+
+FILL_BACKWARD_SQL = """
+SELECT respondent_id,
+       coalesce(departman, first_value(departman IGNORE NULLS) OVER (
+           ORDER BY respondent_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS departman
+FROM respondents
+"""
+
+NULL_TOTAL_SQL = f"""
+SELECT total_nulls > 0 AS any_null, total_nulls, cells FROM (
+  SELECT CAST({" + ".join(f"(count(*) - count({c}))" for c in COLUMNS)} AS BIGINT) AS total_nulls,
+         CAST(count(*) * {len(COLUMNS)} AS BIGINT) AS cells
+  FROM respondents)
+"""
+
+NULL_INDICATORS_SQL = "SELECT respondent_id, " + ", ".join(
+    f"CAST({c} IS NULL AS INTEGER) AS {c}_NA_FLAG" for c in COLUMNS[1:]) + " FROM respondents"
+
+ROWS_ALL_NULL_SQL = "SELECT respondent_id, sheet FROM respondents WHERE " + " AND ".join(
+    f"{c} IS NULL" for c in COLUMNS[2:])
+
+NULL_PATTERNS_SQL = """
+SELECT pattern, count(*) AS rows FROM (
+  SELECT list_filter([""" + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in COLUMNS) + """],
+                     lambda x: x IS NOT NULL) AS pattern
+  FROM respondents)
+GROUP BY pattern
+"""
+
+
+def _indicator_pairs_sql(extra: str = "") -> str:
+    parts = []
+    for i, a in enumerate(COLUMNS):
+        for b in COLUMNS[i + 1:]:
+            ia, ib = f"CAST({a} IS NULL AS DOUBLE)", f"CAST({b} IS NULL AS DOUBLE)"
+            parts.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, {i} AS pos, "
+                f"CASE WHEN regr_sxx({ia}, {ib}) = 0 OR regr_syy({ia}, {ib}) = 0 THEN NULL "
+                f"ELSE regr_sxy({ia}, {ib}) / sqrt(regr_sxx({ia}, {ib}) * regr_syy({ia}, {ib})) END AS r, "
+                f"sum({ia}) AS na, sum({ib}) AS nb, count(*) AS n FROM respondents")
+    body = " UNION ALL ".join(parts)
+    return (f"SELECT col_a, col_b, r{extra} FROM ({body}) "
+            "WHERE na > 0 AND na < n AND nb > 0 AND nb < n")
+
+
+NULLITY_CORRELATION_SQL = _indicator_pairs_sql()
+MISSING_RANDOMNESS_SQL = _indicator_pairs_sql(", coalesce(abs(r) < 0.8, false) AS random")
+
+DROP_ROWS_ALL_NULL_SQL = """
+SELECT * FROM respondents
+WHERE NOT (yas IS NULL AND maas IS NULL AND d1 IS NULL AND d2 IS NULL)
+"""
+
+DROP_COLUMNS_ALL_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST(count(*) - count({c}) AS BIGINT) AS nulls, "
+    f"(count(*) > 0 AND count({c}) = 0) AS dropped FROM respondents" for c in COLUMNS)
+
+FILL_MEAN_SQL = "SELECT respondent_id, " + ", ".join(
+    f"coalesce({c}, avg({c}) OVER ()) AS {c}" for c in NUMERIC) + " FROM respondents"
+
+
+def _mode_sql(c: str) -> str:
+    return (f"(SELECT {c} FROM respondents WHERE {c} IS NOT NULL GROUP BY {c} "
+            f"ORDER BY count(*) DESC, {c} ASC LIMIT 1)")
+
+
+FILL_MODE_SQL = "SELECT respondent_id, " + ", ".join(
+    f"coalesce({c}, {_mode_sql(c)}) AS {c}" for c in CATEGORICAL) + " FROM respondents"
+
+FILL_GROUP_MEAN_SQL = """
+SELECT respondent_id, departman,
+       CASE WHEN departman IS NULL THEN maas
+            ELSE coalesce(maas, avg(maas) OVER (PARTITION BY departman)) END AS maas
+FROM respondents
+"""
+
+COLUMN_STATS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", avg({c}) AS mean, quantile_cont({c}, 0.5) AS median, "
+    f"CAST(min({c}) AS DOUBLE) AS min, sum({c}) AS sum, CAST({_mode_sql(c)} AS DOUBLE) AS mode FROM respondents"
+    for c in NUMERIC)
+
+GROUP_MEAN_SQL = """
+SELECT departman, avg(maas) AS maas_mean FROM respondents WHERE departman IS NOT NULL GROUP BY departman
+"""
+
+ORDINAL_ENCODE_SQL = """
+SELECT r.respondent_id, r.egitim, CAST(l.position AS INTEGER) AS egitim_code
+FROM respondents r
+LEFT JOIN (SELECT DISTINCT level, position FROM level_orders WHERE column_name = 'egitim') l
+  ON r.egitim = l.level
+"""
+
+RARE_ENCODE_SQL = "SELECT respondent_id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL "
+    f"WHEN CAST(count(*) OVER (PARTITION BY {c}) AS DOUBLE) / count(*) OVER () < 0.01 THEN 'Rare' "
+    f"ELSE {c} END AS {c}" for c in CATEGORICAL) + " FROM respondents"
