@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from prepwright.plans import applications, churn, diabetes, diamonds, lof, neighbors, passengers, reviews, survey
+from prepwright.streaming import reviews as review_streams
 
 from .compare import assert_same_rows, duck
 
-MODULES = [survey, applications, diamonds, lof, passengers, neighbors, churn, diabetes, reviews]
+MODULES = [survey, applications, diamonds, lof, passengers, neighbors, churn, diabetes, reviews, review_streams]
 
 CASES = []
 for module in MODULES:
