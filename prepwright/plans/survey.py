@@ -9,15 +9,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import col
-from ..operators import encode, impute, missing, profile
+from ..operators import em_impute, encode, forest_impute, impute, missing, profile
 from ..session import scratch_path
 from ..sources.tables import read_table
+from ..sources.workbooks import read_workbooks
 
 NUMERIC = ["yas", "maas", "d1", "d2"]
 CATEGORICAL = ["cinsiyet", "arac_renk", "egitim", "departman"]
 
+# Declared types of a respondent row, as stored in the respondent table.
+RESPONDENT_SCHEMA = T.StructType([
+    T.StructField("respondent_id", T.LongType()),
+    T.StructField("sheet", T.StringType()),
+    T.StructField("cinsiyet", T.StringType()),
+    T.StructField("arac_renk", T.StringType()),
+    T.StructField("egitim", T.StringType()),
+    T.StructField("yas", T.DoubleType()),
+    T.StructField("maas", T.DoubleType()),
+    T.StructField("departman", T.StringType()),
+    T.StructField("d1", T.DoubleType()),
+    T.StructField("d2", T.DoubleType()),
+    T.StructField("notlar", T.StringType()),
+])
+
 
 def _load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "respondents")
@@ -129,6 +146,28 @@ def rare_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encode.rare_encode(df, CATEGORICAL, 0.01)
 
 
+def impute_em(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Numeric gaps filled with conditional means under a normal law fitted by EM."""
+    cols = ["d1", "d2", "yas", "maas"]
+    df = _load(spark, sf_dir).select("respondent_id", *cols)
+    return em_impute.impute_em(df, cols)
+
+
+def impute_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Numeric gaps imputed by rounds of random forests over the other numeric answers."""
+    df = _load(spark, sf_dir).select("respondent_id", *NUMERIC)
+    return forest_impute.forest_impute(df, "respondent_id", NUMERIC)
+
+
+def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every survey workbook of ``folder`` read against the respondent schema.
+
+    ``sheet`` records the workbook's file name; empty cells become NULL and
+    text is kept exactly as written.
+    """
+    return read_workbooks(spark, folder, RESPONDENT_SCHEMA, source_column="sheet")
+
+
 # --- reference SQL (DuckDB, tables as views under their own names) ----------------
 
 COLUMNS = ["respondent_id", "sheet", "cinsiyet", "arac_renk", "egitim", "yas", "maas", "departman", "d1", "d2",
