@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,16 +80,36 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
             .select("column", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"), "_pos"))
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
-                           rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts (relative standard deviation ``rsd``) in one pass.
+def _sketch_input(c: str, dt: T.DataType) -> Column:
+    """Value in a type the HLL sketch takes, distinct exactly when the values are.
+
+    Floats become their shortest exact text (with -0.0 folded into 0.0),
+    timestamps their microsecond count; other non-integer types their text.
+    """
+    v = col(c)
+    if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.StringType, T.BinaryType)):
+        return v
+    if isinstance(dt, (T.DoubleType, T.FloatType)):
+        return F.when(v == 0, F.lit(0.0)).otherwise(v).cast("string")
+    if isinstance(dt, T.TimestampType):
+        return F.unix_micros(v)
+    return v.cast("string")
 
-    Sketches merge map-side, so nothing but one small sketch per column and
-    task is shuffled; small cardinalities are counted exactly by the sparse
-    representation.
+
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
+                           lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct counts of every column in one pass.
+
+    Each column is summarised by a DataSketches HLL sketch with 2^lg_config_k
+    buckets (relative standard error about 1.04 / 2^(lg_config_k/2), 0.8% at
+    the default).  Sketches merge map-side, so each task ships one small
+    binary sketch per column; small cardinalities are counted exactly in the
+    sketch's list and set modes.  The result does not depend on row order or
+    partitioning.
     """
     cols = list(columns) if columns is not None else df.columns
-    agg = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(f"__d{i}") for i, c in enumerate(cols)])
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, df.schema[c].dataType), lg_config_k))
+                   .alias(f"__d{i}") for i, c in enumerate(cols)])
     entries = [{"column": F.lit(c), "n_distinct_approx": F.col(f"__d{i}").cast("double")}
                for i, c in enumerate(cols)]
     return _one_row_to_long(agg, entries)

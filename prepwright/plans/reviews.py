@@ -76,8 +76,8 @@ def course_review_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """HyperLogLog++ distinct counts of every column in one pass."""
-    return profile.approx_distinct_counts(_load(spark, sf_dir), rsd=0.01)
+    """HyperLogLog distinct counts of every review column in one pass (about 0.8% error)."""
+    return profile.approx_distinct_counts(_load(spark, sf_dir))
 
 
 def approx_quantile_table(spark: SparkSession, sf_dir: str) -> DataFrame:
