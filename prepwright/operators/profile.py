@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import as_double, col, is_numeric, is_text, to_long_format, type_name
 from ..functions.expressions import erfc_abs
+from .moments import pair_moments
 from .quantiles import column_quantiles
 
 
@@ -395,31 +396,19 @@ def pearson(a, b):
     return F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str], batch: int = 96) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(col_a, col_b, n, r)`` for every unordered pair, col_a before col_b in the given order.
 
-    Pairs are evaluated ``batch`` at a time inside one aggregate each, so a
-    very wide table never builds one huge generated method.
+    ``n`` counts the rows where both are present and ``r`` is their Pearson
+    correlation (NULL below two rows or when a side is constant there).  The
+    sums come from :func:`moments.pair_moments`, whose plan size does not grow
+    with the number of pairs; the result has one row per pair.
     """
     cols = list(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    vals = {c: as_double(c) for c in cols}
-    parts = []
-    for start in range(0, max(len(pairs), 1), batch):
-        chunk = pairs[start:start + batch]
-        if not chunk:
-            break
-        agg = df.agg(*[e for j, (a, b) in enumerate(chunk) for e in (
-            F.regr_count(vals[a], vals[b]).alias(f"n{j}"), pearson(vals[a], vals[b]).alias(f"r{j}"))])
-        entries = [{"col_a": F.lit(a), "col_b": F.lit(b), "n": F.col(f"n{j}").cast("bigint"),
-                    "r": F.col(f"r{j}")} for j, (a, b) in enumerate(chunk)]
-        parts.append(_one_row_to_long(agg, entries))
-    if not parts:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, n bigint, r double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    mom = pair_moments(df, cols)
+    rows = [(a, b, int(mom.n[i, j]), mom.pearson(i, j))
+            for i, a in enumerate(cols) for j, b in enumerate(cols) if j > i]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")
 
 
 def target_correlation(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
