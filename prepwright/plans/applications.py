@@ -87,6 +87,22 @@ def target_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.target_correlation(df, "target", numeric_columns(df, exclude=[ID, "target"]))
 
 
+CAPPED = ["income_total", "credit_amount", "annuity"]
+MEDIAN_FILLED = ["ext_score_1", "ext_score_2", "ext_score_3"]
+
+
+def cap_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Income, credit and annuity clamped to their quartile fences on both sides; NULL stays NULL."""
+    df = _load(spark, sf_dir).select(ID, *CAPPED)
+    return outliers.cap_outliers(df, outliers.fit_fences(df, CAPPED))
+
+
+def fill_median(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Missing external scores filled with each score's exact median."""
+    df = _load(spark, sf_dir).select(ID, *MEDIAN_FILLED)
+    return impute.fill_median(df, MEDIAN_FILLED)
+
+
 # --- reference SQL (DuckDB, tables as views under their own names) ----------------
 
 # Schema of the applications table in table order: (column, Spark type name).
@@ -166,3 +182,17 @@ TARGET_CORRELATION_SQL = "SELECT \"column\", r, CAST(row_number() OVER (ORDER BY
     "AS INTEGER) AS rank FROM (" + " UNION ALL ".join(
         f"SELECT '{c}' AS \"column\", {_r('target', c)} AS r FROM applications"
         for c in NUMERIC_SQL_COLS if c != "target") + ")"
+
+def _fence_sql(c: str) -> str:
+    q = (f"(SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM applications)")
+    return (f"(SELECT q1 - 1.5 * (q3 - q1) FROM {q})", f"(SELECT q3 + 1.5 * (q3 - q1) FROM {q})")
+
+
+CAP_OUTLIERS_SQL = "SELECT app_id, " + ", ".join(
+    f"CASE WHEN {c} < {_fence_sql(c)[0]} THEN {_fence_sql(c)[0]} "
+    f"WHEN {c} > {_fence_sql(c)[1]} THEN {_fence_sql(c)[1]} ELSE CAST({c} AS DOUBLE) END AS {c}"
+    for c in CAPPED) + " FROM applications"
+
+FILL_MEDIAN_SQL = "SELECT app_id, " + ", ".join(
+    f"coalesce({c}, (SELECT quantile_cont({c}, 0.5) FROM applications)) AS {c}" for c in MEDIAN_FILLED
+) + " FROM applications"

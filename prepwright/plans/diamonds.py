@@ -78,6 +78,12 @@ def histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.histogram(_load(spark, sf_dir), ["carat", "price"], 20)
 
 
+def one_hot_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut, colour and clarity replaced by one 0/1 flag per level, levels in sorted order."""
+    df = _load(spark, sf_dir).select("stone_id", "cut", "color", "clarity")
+    return encode.one_hot_encode(df, ["cut", "color", "clarity"])
+
+
 # --- reference SQL (DuckDB, tables as views under their own names) ----------------
 
 def _fences(c: str) -> str:
@@ -142,3 +148,14 @@ SELECT * FROM (
             AND (CAST(d.{c} AS DOUBLE) < g.hi OR g.const OR (g.bin = 20 AND CAST(d.{c} AS DOUBLE) <= g.top))) AS count
   FROM g)
 """ for c in ("carat", "price"))
+
+# Grade levels of the three text columns, each in sorted order.
+GRADE_LEVELS = {
+    "cut": ["Fair", "Good", "Ideal", "Premium", "Very Good"],
+    "color": ["D", "E", "F", "G", "H", "I", "J"],
+    "clarity": ["I1", "IF", "SI1", "SI2", "VS1", "VS2", "VVS1", "VVS2"],
+}
+
+ONE_HOT_ENCODE_SQL = "SELECT stone_id, " + ", ".join(
+    f"CAST({c} IS NOT DISTINCT FROM '{v}' AS INTEGER) AS \"{c}_{v}\"" for c, vs in GRADE_LEVELS.items() for v in vs
+) + " FROM diamonds"

@@ -7,7 +7,7 @@ imputations on it live in ``plans.neighbors``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import expressions as X
@@ -139,6 +139,27 @@ def proportion_ztest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 
+def minmax_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Age and fare mapped onto [0, 1] by their range, and mapped back to check the round trip."""
+    df = _load(spark, sf_dir).select(ID, "Age", "Fare")
+    model = scale.fit_minmax(df, ["Age", "Fare"])
+    scaled = model.transform(df, "_scaled")
+    return scaled.select(ID, "Age", "Age_scaled", model.inverse_expr("Age", F.col("Age_scaled")).alias("Age_restored"),
+                         "Fare", "Fare_scaled",
+                         model.inverse_expr("Fare", F.col("Fare_scaled")).alias("Fare_restored"))
+
+
+def top_fares(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` highest fares with their passengers, ranked (ties by the smaller id).
+
+    ``orderBy`` plus ``limit`` plans as a per-partition top-k followed by a
+    merge of ``k`` rows per partition, not a full sort.
+    """
+    df = _load(spark, sf_dir).where(F.col("Fare").isNotNull()).select(ID, "Name", "Pclass", "Fare")
+    top = df.orderBy(F.col("Fare").desc(), F.col(ID)).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("Fare").desc(), F.col(ID))))
+
+
 # --- reference SQL (DuckDB, tables as views under their own names) ----------------
 
 COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin",
@@ -263,3 +284,15 @@ SELECT test, x1, n1, x2, n2, zz AS z,
          + (1.0 / (1.0 + 0.3275911 * abs(zz) / sqrt(2.0))) * 1.061405429)))) * exp(-(zz * zz) / 2.0) END AS p_value
 FROM s
 """
+
+MINMAX_SCALE_SQL = """
+WITH r AS (SELECT min(Age) AS a0, max(Age) AS a1, min(Fare) AS f0, max(Fare) AS f1 FROM passengers)
+SELECT PassengerId, Age, (Age - a0) / (a1 - a0) AS Age_scaled, (Age - a0) / (a1 - a0) * (a1 - a0) + a0 AS Age_restored,
+       Fare, (Fare - f0) / (f1 - f0) AS Fare_scaled, (Fare - f0) / (f1 - f0) * (f1 - f0) + f0 AS Fare_restored
+FROM passengers, r
+"""
+
+TOP_FARES_SQL = """
+SELECT PassengerId, Name, Pclass, Fare, CAST(row_number() OVER (ORDER BY Fare DESC, PassengerId) AS INTEGER) AS rank
+FROM passengers WHERE Fare IS NOT NULL ORDER BY Fare DESC, PassengerId LIMIT 10
+"""
