@@ -13,8 +13,12 @@ group in one place:
    bracket the wanted ranks (Greenwald-Khanna rank error ``n / accuracy``).
 2. Each row is classed against the group's brackets.  Rows outside every
    bracket collapse into one count per gap; rows inside keep their value.  A
-   ``groupBy(value).count()`` plus a running sum over the (small) per-group
-   result gives exact ranks, and the wanted ranks are picked from it.
+   ``groupBy(value).count()`` gives one row per distinct value inside a
+   bracket.  Per-segment totals give each bracket's first rank, and a running
+   sum within each bracket (a window partitioned by group and bracket) gives
+   exact ranks, from which the wanted ranks are picked.  A bracket spans about
+   ``6 / accuracy`` of the group's ranks, so one window task sorts at most
+   that share of one group's distinct values.
 
 Groups of at most ``max_exact_group`` values use ``[min, max]`` as their only
 bracket, so the result is exact with no approximation involved.  A rank that
@@ -31,7 +35,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import col, to_long_format
 
-DEFAULT_ACCURACY = 10_000
+DEFAULT_ACCURACY = 100_000
 MAX_EXACT_GROUP = 2_000_000
 
 
@@ -85,9 +89,18 @@ def quantiles_long(
     counts = classed.groupBy(*key_cols, "_n", "_a", "_b",
                              F.when(inside, F.col("_v")).alias("_vv")).count()
 
-    w = (Window.partitionBy(*key_cols).orderBy("_a", "_b", "_vv")
+    # Segments (_a, _b) follow value order.  Their totals, one row per
+    # segment, give each segment's first rank; the values inside a segment are
+    # then ranked by a window over that segment alone, so brackets rank in
+    # parallel and no task sees more than one bracket's distinct values.
+    segments = counts.groupBy(*key_cols, "_a", "_b").agg(F.sum("count").alias("_seg_n"))
+    sw = (Window.partitionBy(*key_cols).orderBy("_a", "_b")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    starts = segments.select(*key_cols, "_a", "_b", (F.sum("_seg_n").over(sw) - F.col("_seg_n")).alias("_start"))
+    w = (Window.partitionBy(*key_cols, "_a", "_b").orderBy("_vv")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counts.withColumn("_cum", F.sum("count").over(w))
+    ranked = counts.join(starts, [*keys, "_a", "_b"])
+    ranked = ranked.withColumn("_cum", F.col("_start") + F.sum("count").over(w))
     ranked = ranked.withColumn("_prev", F.col("_cum") - F.col("count"))
 
     # Ranks wanted per q: floor and ceiling of (n - 1) * q.
