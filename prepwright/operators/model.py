@@ -37,9 +37,16 @@ def train_forest(train: DataFrame, features: Sequence[str], label: str, seed: in
 
 
 def train_boosted(train: DataFrame, features: Sequence[str], label: str, seed: int = 12345,
-                  max_iter: int = 50, max_depth: int = 5):
+                  max_iter: int = 100, max_depth: int = 4, step_size: float = 0.05,
+                  min_rows_per_leaf: int = 20, subsample: float = 0.8):
+    """Gradient-boosted trees, regularised by default.
+
+    Many small steps, shallow trees, a minimum leaf size and row subsampling
+    keep a boosted model from memorising small or noisy training sets.
+    """
     model = GBTClassifier(featuresCol="features", labelCol=label, maxIter=max_iter, maxDepth=max_depth,
-                          seed=seed, maxBins=64)
+                          stepSize=step_size, minInstancesPerNode=min_rows_per_leaf,
+                          subsamplingRate=subsample, seed=seed, maxBins=64)
     return model.fit(assemble(train, features))
 
 

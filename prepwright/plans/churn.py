@@ -353,8 +353,8 @@ def churn_boosted_eval(spark: SparkSession, sf_dir: str) -> DataFrame:
     pred = fitted.transform(model.assemble(test, features)).select(ID, "Churn", "prediction")
     root = table_path(spark, "churn_boosted", sf_dir)
     pred_path = versioned.write_version(pred, root + "/predictions")
-    fitted.write().overwrite().save(root + "/model")
-    report("churn_boosted_eval", predictions=pred_path, model=root + "/model", features=len(features))
+    model_path = versioned.save_model(spark, fitted, root + "/models")
+    report("churn_boosted_eval", predictions=pred_path, model=model_path, features=len(features))
     return model.classification_metrics(spark.read.parquet(pred_path), "Churn", "prediction")
 
 

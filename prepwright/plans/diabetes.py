@@ -167,10 +167,10 @@ def diabetes_forest_eval(spark: SparkSession, sf_dir: str) -> DataFrame:
         col(ID.upper()).alias(ID), col(TARGET.upper()).alias(TARGET), "prediction")
     root = table_path(spark, "diabetes_forest", sf_dir)
     pred_path = versioned.write_version(pred, root + "/predictions")
-    fitted.write().overwrite().save(root + "/model")
+    model_path = versioned.save_model(spark, fitted, root + "/models")
     versioned.write_version(spark.createDataFrame(list(enumerate(features)), "position int, feature string"),
                             root + "/features")
-    report("diabetes_forest_eval", predictions=pred_path, model=root + "/model", features=len(features))
+    report("diabetes_forest_eval", predictions=pred_path, model=model_path, features=len(features))
     return model.classification_metrics(spark.read.parquet(pred_path), TARGET, "prediction")
 
 
@@ -179,10 +179,12 @@ def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     from pyspark.ml.classification import RandomForestClassificationModel
     root = table_path(spark, "diabetes_forest", sf_dir)
     names = versioned.read_current(spark, root + "/features")
-    if names is None:
+    model_path = versioned.current_model_path(spark, root + "/models")
+    if names is None or model_path is None:
         diabetes_forest_eval(spark, sf_dir)
         names = versioned.read_current(spark, root + "/features")
-    fitted = RandomForestClassificationModel.load(root + "/model")
+        model_path = versioned.current_model_path(spark, root + "/models")
+    fitted = RandomForestClassificationModel.load(model_path)
     features = [r["feature"] for r in sorted(names.collect(), key=lambda r: r["position"])]
     return model.importance_table(spark, fitted, features)
 

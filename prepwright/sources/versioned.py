@@ -1,7 +1,8 @@
 """Versioned Parquet tables: replace a table without deleting what readers see.
 
 Each write lands in a new ``v=<n>`` folder under the table root and readers
-take the highest version.  A write never removes or overwrites files, so a
+take the highest version (ML models are kept the same way).  A write never
+removes or overwrites files, so a
 job that reads the current version and writes the next one is safe, and a
 failed write leaves the previous version current (Spark only commits a
 folder's ``_SUCCESS`` marker when the write completes).
@@ -18,8 +19,8 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions of the table at ``root``, ascending."""
+def versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
+    """Committed versions under ``root`` (those holding ``marker``), ascending."""
     fs, path = _fs(spark, root)
     if not fs.exists(path):
         return []
@@ -28,7 +29,7 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
                 out.append(int(name[2:]))
     return sorted(out)
 
@@ -43,9 +44,7 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the table and return its folder."""
-    spark = df.sparkSession
+def _next_version(spark: SparkSession, root: str) -> str:
     fs, path = _fs(spark, root)
     existing = []
     if fs.exists(path):
@@ -54,6 +53,28 @@ def write_version(df: DataFrame, root: str) -> str:
             if name.startswith("v=") and name[2:].isdigit():
                 existing.append(int(name[2:]))
     nxt = (max(existing) + 1) if existing else 1
-    target = f"{root}/v={nxt:06d}"
+    return f"{root}/v={nxt:06d}"
+
+
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version of the table and return its folder."""
+    target = _next_version(df.sparkSession, root)
     df.write.mode("errorifexists").parquet(target)
     return target
+
+
+# A saved ML model is complete once its metadata folder is committed.
+MODEL_MARKER = "metadata/_SUCCESS"
+
+
+def save_model(spark: SparkSession, fitted, root: str) -> str:
+    """Save an ML model as the next version under ``root``; earlier versions stay."""
+    target = _next_version(spark, root)
+    fitted.write().save(target)
+    return target
+
+
+def current_model_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest completely saved model version under ``root``."""
+    vs = versions(spark, root, MODEL_MARKER)
+    return f"{root}/v={vs[-1]:06d}" if vs else None
