@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import as_double, col
 from .quantiles import column_quantiles
@@ -94,16 +95,33 @@ def outlier_counts(df: DataFrame, fences: dict[str, Fence]) -> DataFrame:
 
 
 def outlier_rows(df: DataFrame, c: str, fence: Fence) -> DataFrame:
-    """Rows outlying in ``c``; NULL never appears."""
-    return df.where(outlier_flag(c, fence))
+    """Rows outlying in ``c``; NULL never appears.
+
+    The filter is a plain comparison with literal fences, so it reaches the
+    Parquet scan and row groups wholly inside the fences are skipped.
+    """
+    if fence.low is None:
+        return df.where(F.lit(False))
+    v = col(c)
+    pred = (v < F.lit(fence.low)) | (v > F.lit(fence.up))
+    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        # NaN counts as missing; Spark orders it above every number.
+        pred = pred & ~F.isnan(v)
+    return df.where(pred)
 
 
 def remove_outliers(df: DataFrame, fences: dict[str, Fence]) -> DataFrame:
-    """Drop rows outlying in any fenced column; NULL cells never cause a drop."""
-    pred = F.lit(False)
+    """Drop rows outlying in any fenced column; NULL cells never cause a drop.
+
+    Written as "NULL or inside the fences" per column.
+    """
+    keep = F.lit(True)
     for c, f in fences.items():
-        pred = pred | outlier_flag(c, f)
-    return df.where(~pred)
+        if f.low is None:
+            continue
+        v = as_double(c)
+        keep = keep & (v.isNull() | ((v >= F.lit(f.low)) & (v <= F.lit(f.up))))
+    return df.where(keep)
 
 
 def cap_outliers(df: DataFrame, fences: dict[str, Fence], side: str = "both") -> DataFrame:
