@@ -7,7 +7,7 @@ recipe (clean charges, derived features, encoding) feeds a boosted-tree model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,17 +101,14 @@ def subscriber_export_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     raw = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(f"{sf_dir.rstrip('/')}/subscribers.parquet")
     repaired = repair_export(raw)
-    # The read and invalid counts ride along the clean table's scan.
-    counts = Observation("subscriber_export_ingest")
-    observed = repaired.observe(counts, F.count(F.lit(1)).alias("read"),
-                                F.count(F.when(F.col("reason").isNotNull(), 1)).alias("invalid"))
-    valid = observed.where(F.col("reason").isNull()).drop("reason")
+    valid = repaired.where(F.col("reason").isNull()).drop("reason")
     clean = latest_per_customer(valid)
     root = table_path(spark, "subscribers_clean", sf_dir)
     path = versioned.write_version(clean, root)
-    stats = counts.get
     quarantine = repaired.where(F.col("reason").isNotNull())
-    versioned.write_version(quarantine, table_path(spark, "subscribers_quarantine", sf_dir))
+    q_path = versioned.write_version(quarantine, table_path(spark, "subscribers_quarantine", sf_dir))
+    # Row counts of Parquet data come from file footers, without another pass over the columns.
+    stats = {"read": raw.count(), "invalid": spark.read.parquet(q_path).count()}
     written = spark.read.parquet(path)
     kept = written.count()
     report("subscriber_export_ingest", read=stats["read"], invalid=stats["invalid"],
