@@ -17,7 +17,7 @@ from ..operators import encode, impute, missing, model, outliers, profile
 from ..report import report
 from ..session import table_path
 from ..sources import versioned
-from ..sources.tables import read_table
+from ..sources.tables import read_csv, read_table
 
 ID = "customerID"
 YES_NO = ["Partner", "Dependents", "PhoneService", "PaperlessBilling", "Churn"]
@@ -124,6 +124,21 @@ def clean_subscribers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current.drop("corrections")
 
 
+def read_export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw subscriber export from CSV files, typed by the declared export schema.
+
+    Header row, quoted fields, timestamps with microseconds; text cells whose
+    trimmed value is a missing-value token (empty, ``N/A``, ``NULL``, ...)
+    become NULL, other text is kept exactly.
+    """
+    return read_csv(spark, folder, SUBSCRIBER_SCHEMA,
+                    options={"timestampNTZFormat": CSV_TIMESTAMP_FORMAT})
+
+
+# Timestamp layout of the CSV export (microsecond precision, no zone).
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
 # --- corrections ---------------------------------------------------------------------
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:

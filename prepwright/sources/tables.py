@@ -24,14 +24,17 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     na_tokens: list[str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read CSV with a header row.
 
     With ``schema`` the read is typed and needs no inference pass; without it
     Spark samples the files to infer types.  Cells whose trimmed text is one of
-    ``na_tokens`` become NULL.
+    ``na_tokens`` become NULL.  ``options`` pass through to Spark's CSV reader.
     """
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
     tokens = NA_TOKENS if na_tokens is None else na_tokens
