@@ -25,12 +25,15 @@ from .neighbors import knn_join
 MAX_PATTERNS = 64
 
 
-def _patterns(df: DataFrame, features: Sequence[str]) -> list[tuple[bool, ...]]:
-    flags = [col(f).isNull().alias(f) for f in features]
-    rows = df.select(*flags).distinct().limit(MAX_PATTERNS + 1).collect()
-    if len(rows) > MAX_PATTERNS:
+def _patterns(df: DataFrame, target: str, features: Sequence[str]) -> tuple[list, list]:
+    """Missing-value patterns of ``features`` among rows missing ``target`` and among donors, in one pass."""
+    flags = [col(f).isNull().alias(f"_m{i}") for i, f in enumerate(features)]
+    rows = df.select(col(target).isNull().alias("_q"), *flags).distinct().limit(2 * MAX_PATTERNS + 1).collect()
+    queries = [tuple(bool(r[f"_m{i}"]) for i in range(len(features))) for r in rows if r["_q"]]
+    donors = [tuple(bool(r[f"_m{i}"]) for i in range(len(features))) for r in rows if not r["_q"]]
+    if len(queries) > MAX_PATTERNS or len(donors) > MAX_PATTERNS:
         raise ValueError("too many missing-value patterns for pattern-wise neighbour search")
-    return [tuple(bool(r[f]) for f in features) for r in rows]
+    return queries, donors
 
 
 def _pattern_filter(features: Sequence[str], pattern: tuple[bool, ...]):
@@ -47,8 +50,7 @@ def donor_edges(df: DataFrame, id_col: str, features: Sequence[str], target: str
     others = [f for f in feats if f != target]
     queries = df.where(col(target).isNull())
     donors = df.where(col(target).isNotNull())
-    q_pats = _patterns(queries, others)
-    d_pats = _patterns(donors, others)
+    q_pats, d_pats = _patterns(df, target, others)
     parts = []
     for qp in q_pats:
         for dp in d_pats:
@@ -78,14 +80,15 @@ def knn_impute(df: DataFrame, id_col: str, features: Sequence[str], targets: Seq
     Without any donor the column mean is used.  Present values are unchanged.
     """
     out = df
-    for t in targets:
+    means = df.agg(*[F.avg(col(t).cast("double")).alias(f"_m{i}") for i, t in enumerate(targets)]).first()
+    for i, t in enumerate(targets):
         edges = donor_edges(df, id_col, features, t, k)
         if weighted:
             w = F.lit(1.0) / F.greatest(F.col("dist"), F.lit(min_distance))
             agg = edges.groupBy("qid").agg((F.sum(w * F.col("value")) / F.sum(w)).alias("_imp"))
         else:
             agg = edges.groupBy("qid").agg(F.avg("value").alias("_imp"))
-        mean = df.agg(F.avg(col(t).cast("double"))).first()[0]
+        mean = means[f"_m{i}"]
         out = out.join(agg.withColumnRenamed("qid", "_qid"), col(id_col) == F.col("_qid"), "left") \
             .withColumn(t, F.coalesce(col(t).cast("double"), F.col("_imp"), F.lit(mean).cast("double"))) \
             .drop("_qid", "_imp")

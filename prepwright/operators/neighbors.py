@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import col
+from ..report import report
 from ..session import cut_lineage, ship_package
 
 ROUND_TWO_BATCH = 200_000
@@ -112,14 +113,16 @@ def _block_fn(features: list[str], K: int, factor: float, verify: bool):
 _OUT_SCHEMA = "loc long, nid long, dist double, ok boolean, kd double"
 
 
-def _direction(cands: DataFrame, features: list[str]) -> list[float]:
-    row = cands.agg(*[F.stddev_pop(col(f)).alias(f"s{i}") for i, f in enumerate(features)]).first()
+def _direction(cands: DataFrame, features: list[str]) -> tuple[list[float], int]:
+    """Unit projection direction (weighted by each feature's spread) and the candidate count, in one pass."""
+    row = cands.agg(F.count(F.lit(1)).alias("n"),
+                    *[F.stddev_pop(col(f)).alias(f"s{i}") for i, f in enumerate(features)]).first()
     w = np.array([row[f"s{i}"] or 0.0 for i in range(len(features))], dtype=np.float64)
     if not np.any(w > 0):
         w = np.ones(len(features))
     # Irrational jitter keeps distinct points on distinct projections.
     w = w * (1.0 + np.sqrt(np.arange(2, len(features) + 2)) * 1e-7)
-    return list(w / np.linalg.norm(w))
+    return list(w / np.linalg.norm(w)), int(row["n"])
 
 
 def knn_join(
@@ -155,9 +158,8 @@ def knn_join(
     qloc = q.select(*[F.col(f) for f in feats]).distinct().withColumn("loc", loc_key)
 
     # 2. Slabs along a unit projection.
-    w = _direction(capped, feats)
+    w, n_cand = _direction(capped, feats)
     proj = sum((F.col(f) * F.lit(wi) for f, wi in zip(feats, w)), F.lit(0.0))
-    n_cand = capped.count()
     slabs = max(1, -(-n_cand // slab_rows))
     both = (qloc.select(F.lit(True).alias("_isq"), F.col("loc"), F.lit(None).cast("long").alias("nid"), *feats)
             .unionByName(capped.select(F.lit(False).alias("_isq"), F.lit(None).cast("long").alias("loc"),
@@ -175,8 +177,8 @@ def knn_join(
     # One row per slab; the window sees only this small table.
     lw = Window.orderBy("_slab").rangeBetween(Window.unboundedPreceding, -2)
     rw = Window.orderBy("_slab").rangeBetween(2, Window.unboundedFollowing)
+    # One row per slab, recomputed cheaply from the checkpointed slabs when reused.
     bounds = bounds.withColumn("_lb_left", F.max("_pmax").over(lw)).withColumn("_lb_right", F.min("_pmin").over(rw))
-    bounds = cut_lineage(bounds)
     q_s = both.where(F.col("_isq")).select(*fresh(["loc", *feats, "_p", "_slab"])).join(
         F.broadcast(bounds.select("_slab", "_lb_left", "_lb_right")), "_slab")
 
@@ -190,6 +192,7 @@ def knn_join(
     # 5. Round two for the queries the gap could not certify.
     failing = r1.where(~F.col("ok")).select("loc", "kd")
     n_fail = failing.count() if exact else 0
+    report("knn_join", candidates=n_cand, slabs=slabs, second_round=n_fail)
     if n_fail:
         f_q = failing.join(q_s.select("loc", *feats, "_p"), "loc")
         batches = max(1, -(-n_fail // ROUND_TWO_BATCH))
