@@ -136,15 +136,45 @@ def classify_columns(df: DataFrame, cat_th: int = 10, car_th: int = 20,
         "column", role.alias("role"), n.alias("n_distinct"), "_pos").orderBy("_pos").drop("_pos")
 
 
+def screened_distinct_counts(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, int]:
+    """Distinct non-NULL counts that are exact up to ``limit`` and only known to exceed it above.
+
+    One pass of HLL sketches settles the high-cardinality columns: for small
+    sets the sketch holds every hashed value (list and set modes), so it never
+    over-counts them, and an estimate above twice ``limit`` proves the count
+    is above ``limit``.  Only the remaining columns get the exact distinct
+    shuffle, which spares it the id-like columns of a wide table.
+    """
+    cols = list(columns)
+    if not cols:
+        return {}
+    est = {r["column"]: r["n_distinct_approx"] for r in approx_distinct_counts(df, cols, 12).collect()}
+    low = [c for c in cols if est[c] <= 2 * limit]
+    out = {c: int(est[c]) for c in cols if c not in low}
+    if low:
+        out.update({r["column"]: int(r["n_distinct"]) for r in distinct_counts(df, low).collect()})
+    return out
+
+
 def column_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20,
                  exclude: Sequence[str] = ()) -> dict[str, list[str]]:
-    """Driver-side ``{role: [columns in table order]}`` (a few names per column)."""
+    """Driver-side ``{role: [columns in table order]}`` (a few names per column).
+
+    Roles only compare counts with the thresholds, so the counts are screened
+    rather than exact for high-cardinality columns.
+    """
     roles: dict[str, list[str]] = {"categorical": [], "numeric": [], "cardinal": [], "other": []}
-    rows = classify_columns(df, cat_th, car_th).collect()
-    by_name = {r["column"]: r["role"] for r in rows}
-    for c in df.columns:
-        if c not in exclude:
-            roles[by_name[c]].append(c)
+    cols = [c for c in df.columns if c not in exclude]
+    counts = screened_distinct_counts(df, cols, max(cat_th, car_th))
+    for c in cols:
+        dt = df.schema[c].dataType
+        n = counts[c]
+        if is_text(dt):
+            roles["categorical" if n <= car_th else "cardinal"].append(c)
+        elif is_numeric(dt):
+            roles["categorical" if n < cat_th else "numeric"].append(c)
+        else:
+            roles["other"].append(c)
     return roles
 
 

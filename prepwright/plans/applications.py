@@ -33,7 +33,7 @@ def application_outlier_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quartile fences and outlier counts of every numeric column with at least 10 values."""
     df = _load(spark, sf_dir)
     cols = numeric_columns(df, exclude=[ID])
-    counts = {r["column"]: r["n_distinct"] for r in profile.distinct_counts(df, cols).collect()}
+    counts = profile.screened_distinct_counts(df, cols, 10)
     scanned = [c for c in cols if counts[c] >= 10]
     fences = outliers.fit_fences(df, scanned)
     return outliers.outlier_counts(df, fences)

@@ -85,3 +85,11 @@ def test_approx_lof_scores_track_exact(spark, sf0001):
     assert set(exact) == set(approx)
     close = sum(1 for k in exact if abs(exact[k] - approx[k]) <= 0.05 * abs(exact[k]))
     assert close >= 0.9 * len(exact)
+
+
+def test_screened_distinct_counts(spark):
+    rows = [(i, i % 5, f"v{i % 25}", None, float(i % 21)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, five long, s string, empty string, x double")
+    got = profile.screened_distinct_counts(df, df.columns, 20)
+    assert got["five"] == 5 and got["empty"] == 0 and got["x"] == 21 and got["s"] == 25
+    assert got["id"] > 20
