@@ -189,6 +189,17 @@ def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.importance_table(spark, fitted, features)
 
 
+BMI_EDGES = [0, 18.5, 24.9, 29.9, 100]
+GLUCOSE_EDGES = [0, 140, 200, 300]
+
+
+def fixed_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw BMI and glucose in labelled right-closed bins; values outside every bin (0 included) give NULL."""
+    df = _load(spark, sf_dir).select(ID, "BMI", "Glucose")
+    return df.select(ID, "BMI", X.fixed_bins("BMI", BMI_EDGES, BMI_LEVELS).alias("bmi_bin"),
+                     "Glucose", X.fixed_bins("Glucose", GLUCOSE_EDGES, GLUCOSE_LEVELS).alias("glucose_bin"))
+
+
 # --- reference SQL (DuckDB, tables as views under their own names) ----------------
 
 COLUMNS = [ID, *MEASURES, TARGET]
@@ -222,3 +233,12 @@ filled AS (SELECT screening_id, {_FILLED}, Outcome FROM blanked),
 fences AS (SELECT {_FENCES} FROM filled)
 SELECT screening_id, {", ".join(_capped(c) for c in MEASURES)}, Outcome FROM filled, fences
 """
+
+
+def _bins_sql(c: str, edges: list, labels: list) -> str:
+    return "CASE " + " ".join(f"WHEN {c} > {edges[i]} AND {c} <= {edges[i + 1]} THEN '{labels[i]}'"
+                              for i in range(len(labels))) + " END"
+
+
+FIXED_BINS_SQL = (f"SELECT screening_id, BMI, {_bins_sql('BMI', BMI_EDGES, BMI_LEVELS)} AS bmi_bin, Glucose, "
+                  f"{_bins_sql('Glucose', GLUCOSE_EDGES, GLUCOSE_LEVELS)} AS glucose_bin FROM screenings")
