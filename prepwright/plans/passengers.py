@@ -160,6 +160,20 @@ def top_fares(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("Fare").desc(), F.col(ID))))
 
 
+def head_tail_rows(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
+    """The first and last ``n`` passengers by id, tagged ``head`` or ``tail`` with their 1-based place.
+
+    Each end is an ``orderBy`` plus ``limit``, planned as a per-partition
+    top-n and a merge of ``n`` rows per partition, never a full sort.
+    """
+    df = _load(spark, sf_dir).select(ID, "Name", "Survived", "Pclass")
+    head = df.orderBy(F.col(ID)).limit(n).withColumn("end", F.lit("head")) \
+        .withColumn("place", F.row_number().over(Window.orderBy(F.col(ID))))
+    tail = df.orderBy(F.col(ID).desc()).limit(n).withColumn("end", F.lit("tail")) \
+        .withColumn("place", F.row_number().over(Window.orderBy(F.col(ID).desc())))
+    return head.unionByName(tail).select("end", "place", ID, "Name", "Survived", "Pclass")
+
+
 # --- reference SQL (DuckDB, tables as views under their own names) ----------------
 
 COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin",
@@ -296,3 +310,13 @@ TOP_FARES_SQL = """
 SELECT PassengerId, Name, Pclass, Fare, CAST(row_number() OVER (ORDER BY Fare DESC, PassengerId) AS INTEGER) AS rank
 FROM passengers WHERE Fare IS NOT NULL ORDER BY Fare DESC, PassengerId LIMIT 10
 """
+
+HEAD_TAIL_ROWS_SQL = """
+SELECT * FROM (
+  SELECT 'head' AS "end", CAST(row_number() OVER (ORDER BY PassengerId) AS INTEGER) AS place,
+         PassengerId, Name, Survived, Pclass FROM passengers ORDER BY PassengerId LIMIT 5)
+UNION ALL
+SELECT * FROM (
+  SELECT 'tail' AS "end", CAST(row_number() OVER (ORDER BY PassengerId DESC) AS INTEGER) AS place,
+         PassengerId, Name, Survived, Pclass FROM passengers ORDER BY PassengerId DESC LIMIT 5)
+"""
