@@ -53,13 +53,19 @@ def donor_edges(df: DataFrame, id_col: str, features: Sequence[str], target: str
     q_pats, d_pats = _patterns(df, target, others)
     parts = []
     for qp in q_pats:
+        # Donor patterns that leave the same common features form one candidate set.
+        by_common: dict[tuple[str, ...], list] = {}
         for dp in d_pats:
-            common = [f for f, a, b in zip(others, qp, dp) if not a and not b]
-            if not common:
-                continue
+            common = tuple(f for f, a, b in zip(others, qp, dp) if not a and not b)
+            if common:
+                by_common.setdefault(common, []).append(dp)
+        for common, pats in by_common.items():
+            donor_filter = F.lit(False)
+            for dp in pats:
+                donor_filter = donor_filter | _pattern_filter(others, dp)
             qs = queries.where(_pattern_filter(others, qp)).select(col(id_col).alias("id"), *[col(f) for f in common])
-            ds = donors.where(_pattern_filter(others, dp)).select(col(id_col).alias("id"), *[col(f) for f in common])
-            parts.append(knn_join(qs, ds, common, k, factor=d / len(common)))
+            ds = donors.where(donor_filter).select(col(id_col).alias("id"), *[col(f) for f in common])
+            parts.append(knn_join(qs, ds, list(common), k, factor=d / len(common)))
     if not parts:
         return df.sparkSession.createDataFrame([], "qid long, nid long, dist double, value double")
     edges = parts[0]
