@@ -167,7 +167,8 @@ def charge_correction_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = clean_subscribers(spark, sf_dir)
     corrections = spark.read.schema(CORRECTION_SCHEMA).parquet(f"{sf_dir.rstrip('/')}/charge_corrections.parquet")
     winners = latest_corrections(corrections)
-    unknown = corrections.select(ID).distinct().join(base.select(ID), ID, "left_anti").count()
+    orphans = corrections.select(ID, "correction_id").join(base.select(ID), ID, "left_anti").agg(
+        F.count_distinct("correction_id").alias("corrections"), F.count_distinct(ID).alias("customers")).first()
     merged = base.join(winners, ID, "left").withColumns({
         "MonthlyCharges": F.coalesce(F.col("_mc"), F.col("MonthlyCharges")),
         "TotalCharges": F.coalesce(F.col("_tc"), F.col("TotalCharges")),
@@ -175,7 +176,8 @@ def charge_correction_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
         "corrections": F.coalesce(F.col("corrections"), F.lit(0)).cast("bigint"),
     }).select(*[f.name for f in SUBSCRIBER_SCHEMA.fields], "corrections")
     path = versioned.write_version(merged, table_path(spark, "subscribers_clean", sf_dir))
-    report("charge_correction_upsert", unknown_customers=unknown, table=path)
+    report("charge_correction_upsert", unknown_customer_corrections=orphans["corrections"],
+           unknown_customers=orphans["customers"], table=path)
     return spark.read.parquet(path)
 
 
