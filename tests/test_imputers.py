@@ -134,3 +134,27 @@ def test_forest_imputation_laws_and_accuracy(spark):
         forest_err += sum((out[i][c] - full[i, j]) ** 2 for i in idx) / var
         mean_err += sum((mean - full[i, j]) ** 2 for i in idx) / var
     assert forest_err < 0.8 * mean_err
+
+
+def test_impute_em_on_respondents_matches_rowwise_em(spark, sf001):
+    import duckdb
+
+    from prepwright.plans import survey
+    cols = ["d1", "d2", "yas", "maas"]
+    rows = duckdb.connect().execute(
+        f"SELECT respondent_id, {', '.join(cols)} FROM read_parquet('{sf001}/respondents.parquet')").fetchall()
+    x = np.array([[np.nan if v is None else v for v in r[1:]] for r in rows])
+    mu, sigma = _rowwise_em(x)
+    got = {r["respondent_id"]: r for r in survey.impute_em(spark, sf001).collect()}
+    assert len(got) == len(rows)
+    for r, xr in zip(rows, x):
+        o = ~np.isnan(xr)
+        expect = xr.copy()
+        if (~o).any():
+            if o.any():
+                b = sigma[np.ix_(~o, o)] @ np.linalg.inv(sigma[np.ix_(o, o)])
+                expect[~o] = mu[~o] + b @ (xr[o] - mu[o])
+            else:
+                expect[~o] = mu[~o]
+        for j, c in enumerate(cols):
+            assert got[r[0]][c] == pytest.approx(expect[j], rel=1e-6, abs=1e-9), (r[0], c)
