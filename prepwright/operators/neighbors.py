@@ -20,8 +20,9 @@ data:
    point outside the three slabs is at least as far as the projection gap to
    them.  A query whose ``K``-th distance is strictly below that gap is exact.
 5. **Round two.**  Remaining queries (sparse regions) are sent to every slab
-   their ``K``-th distance can reach and merged per query with a limited
-   ``row_number`` window.
+   their ``K``-th distance can reach, found through a coarse index of at most
+   ``INDEX_BLOCKS`` slab blocks and an equi-join on the block id, and merged
+   per query with a limited ``row_number`` window.
 
 Output: ``(qid, nid, dist)`` with exactly ``min(k, available)`` rows per query,
 ties broken by the smaller neighbour id.
@@ -40,7 +41,8 @@ from ..functions.columns import col
 from ..report import report
 from ..session import cut_lineage, ship_package
 
-ROUND_TWO_BATCH = 200_000
+# Largest number of slab blocks in the coarse index used by the second round.
+INDEX_BLOCKS = 10_000
 
 
 def _topk_rows(Q: np.ndarray, C: np.ndarray, cid: np.ndarray, K: int, chunk: int = 256):
@@ -172,15 +174,30 @@ def knn_join(
         return [F.col(n).alias(n) for n in names]
 
     cand_s = both.where(~F.col("_isq")).select(*fresh(["nid", *feats, "_p", "_slab"]))
-    bounds = both.groupBy("_slab").agg(F.max(F.when(~F.col("_isq"), F.col("_p"))).alias("_pmax"),
-                                       F.min(F.when(~F.col("_isq"), F.col("_p"))).alias("_pmin"))
-    # One row per slab; the window sees only this small table.
-    lw = Window.orderBy("_slab").rangeBetween(Window.unboundedPreceding, -2)
-    rw = Window.orderBy("_slab").rangeBetween(2, Window.unboundedFollowing)
-    # One row per slab, recomputed cheaply from the checkpointed slabs when reused.
-    bounds = bounds.withColumn("_lb_left", F.max("_pmax").over(lw)).withColumn("_lb_right", F.min("_pmin").over(rw))
-    q_s = both.where(F.col("_isq")).select(*fresh(["loc", *feats, "_p", "_slab"])).join(
-        F.broadcast(bounds.select("_slab", "_lb_left", "_lb_right")), "_slab")
+    # Per slab: projection range of its candidates and of all its rows.  One
+    # row per slab, a distributed table (the slab count grows with the data).
+    bounds = both.groupBy("_slab").agg(
+        F.min(F.when(~F.col("_isq"), F.col("_p"))).alias("_pmin"),
+        F.max(F.when(~F.col("_isq"), F.col("_p"))).alias("_pmax"),
+        F.min("_p").alias("_amin"), F.max("_p").alias("_amax"))
+    # Range partitions are ordered: every row of a slab lies at or below every
+    # row of any later slab.  So all candidates left of slabs s - 1 .. s + 1
+    # lie at or below the largest projection in slab s - 2, or (if that slab
+    # is empty) the smallest in slab s - 1, or (if that is empty too) the
+    # smallest in slab s itself; symmetrically on the right.  A side without
+    # any candidate slab beyond the neighbours has no bound (NULL, no limit).
+    # Equi-joins on shifted slab ids give the bounds without a global window.
+    span = bounds.where(F.col("_pmin").isNotNull()).agg(F.min("_slab").alias("lo"), F.max("_slab").alias("hi")).first()
+
+    def shifted(by: int, value: str, alias: str) -> DataFrame:
+        return bounds.select((F.col("_slab") + by).alias("_slab"), F.col(value).alias(alias))
+    left = F.when(F.col("_slab") - 2 >= F.lit(span["lo"]), F.coalesce("_l2", "_l1", "_amin"))
+    right = F.when(F.col("_slab") + 2 <= F.lit(span["hi"]), F.coalesce("_r2", "_r1", "_amax"))
+    edge = (bounds.select("_slab", "_amin", "_amax")
+            .join(shifted(2, "_amax", "_l2"), "_slab", "left").join(shifted(1, "_amin", "_l1"), "_slab", "left")
+            .join(shifted(-2, "_amin", "_r2"), "_slab", "left").join(shifted(-1, "_amax", "_r1"), "_slab", "left")
+            .select("_slab", left.alias("_lb_left"), right.alias("_lb_right")))
+    q_s = both.where(F.col("_isq")).select(*fresh(["loc", *feats, "_p", "_slab"])).join(edge, "_slab")
 
     # 3./4. Round one over each slab and its two neighbours.
     c_rep = cand_s.withColumn("_slab", F.explode(F.array(F.col("_slab") - 1, F.col("_slab"), F.col("_slab") + 1)))
@@ -195,25 +212,27 @@ def knn_join(
     report("knn_join", candidates=n_cand, slabs=slabs, second_round=n_fail)
     if n_fail:
         f_q = failing.join(q_s.select("loc", *feats, "_p"), "loc")
-        batches = max(1, -(-n_fail // ROUND_TWO_BATCH))
-        merged = []
-        for b in range(batches):
-            part = f_q if batches == 1 else f_q.where(F.pmod(F.col("loc"), F.lit(batches)) == b)
-            gap = F.col("kd") / F.lit(float(np.sqrt(factor)))
-            # Size-checked: at most ROUND_TWO_BATCH query rows are broadcast.
-            pairs = bounds.select("_slab", "_pmin", "_pmax").join(
-                F.broadcast(part), (F.col("_pmax") >= F.col("_p") - gap) & (F.col("_pmin") <= F.col("_p") + gap)
-                | F.col("kd").isNull() | F.isnan("kd") | (F.col("kd") == float("inf")))
-            pairs = pairs.select("_slab", "loc", *feats, "_p", F.lit(None).cast("double").alias("_lb_left"),
-                                 F.lit(None).cast("double").alias("_lb_right"))
-            r2 = pairs.groupBy("_slab").cogroup(cand_s.groupBy("_slab")).applyInPandas(
-                _block_fn(feats, K, factor, verify=False), _OUT_SCHEMA)
-            merged.append(r2.select("loc", "nid", "dist"))
-        extra = merged[0]
-        for m in merged[1:]:
-            extra = extra.unionByName(m)
+        reach = F.col("kd") / F.lit(float(np.sqrt(factor)))
+        unbounded = F.col("kd").isNull() | F.isnan("kd") | (F.col("kd") == float("inf"))
+        # A coarse index of at most INDEX_BLOCKS blocks of consecutive slabs
+        # (size-checked, so it may be broadcast) finds the blocks each query's
+        # radius reaches; slabs then follow by an equi-join on the block id.
+        stride = max(1, -(-slabs // INDEX_BLOCKS))
+        cand_bounds = bounds.where(F.col("_pmin").isNotNull()).withColumn(
+            "_blk", F.floor(F.col("_slab") / F.lit(stride)).cast("long"))
+        blocks = cand_bounds.groupBy("_blk").agg(F.min("_pmin").alias("_bmin"), F.max("_pmax").alias("_bmax"))
+        reached = f_q.join(F.broadcast(blocks), unbounded | (
+            (F.col("_bmax") >= F.col("_p") - reach) & (F.col("_bmin") <= F.col("_p") + reach)))
+        pairs = reached.select("loc", "kd", *feats, "_p", "_blk").join(
+            cand_bounds.select("_blk", "_slab", "_pmin", "_pmax"), "_blk").where(
+            unbounded | ((F.col("_pmax") >= F.col("_p") - reach) & (F.col("_pmin") <= F.col("_p") + reach)))
+        pairs = pairs.select("_slab", "loc", *feats, "_p", F.lit(None).cast("double").alias("_lb_left"),
+                             F.lit(None).cast("double").alias("_lb_right"))
+        r2 = pairs.groupBy("_slab").cogroup(cand_s.groupBy("_slab")).applyInPandas(
+            _block_fn(feats, K, factor, verify=False), _OUT_SCHEMA)
         best = Window.partitionBy("loc").orderBy("dist", "nid")
-        extra = extra.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") <= K).drop("_rn")
+        extra = r2.select("loc", "nid", "dist").withColumn("_rn", F.row_number().over(best)) \
+            .where(F.col("_rn") <= K).drop("_rn")
         done = done.unionByName(extra)
 
     # Back from locations to query ids; drop each query itself when asked.
