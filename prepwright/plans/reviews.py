@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import expressions as X
 from ..operators import impute, profile
 from ..operators.quantiles import grouped_quantiles
+from ..session import cut_lineage
 from ..sources.tables import read_table
 
 NUMERIC = ["rating", "progress", "questions_asked", "questions_answered"]
@@ -57,11 +58,14 @@ def review_date_features(spark: SparkSession, sf_dir: str, as_of: dt.date = dt.d
 def course_review_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per course: distinct reviews, rating mean and count, median progress, questions, last arrival.
 
-    Re-deliveries collapse first (map-side, on ``review_id``).  Every per-course
+    Re-deliveries collapse first (map-side, on ``review_id``), once: the
+    de-duplicated columns are checkpointed, so the aggregate and the two passes
+    of the median read them instead of repeating the shuffle.  Every per-course
     statistic aggregates partially, so the dominant course never sits whole in
     one task; the median uses the bracketed exact method.
     """
-    df = _load(spark, sf_dir).dropDuplicates(["review_id"])
+    needed = ["review_id", "course_id", "rating", "progress", "questions_asked", "ingested_at"]
+    df = cut_lineage(_load(spark, sf_dir).select(*needed).dropDuplicates(["review_id"]))
     stats = df.groupBy("course_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("reviews"),
         F.count("rating").cast("bigint").alias("rating_count"),
