@@ -38,6 +38,19 @@ def passenger_knn_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
         ID, "Age", F.coalesce(col("Age"), col("age_imputed_knn")).alias("age_imputed_knn"))
 
 
+def impute_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ages imputed by the plain mean of the five nearest passengers on min-max scaled numeric columns."""
+    df = _load(spark, sf_dir)
+    features = ["Survived", "Pclass", "SibSp", "Parch", "Age", "Fare"]
+    base = df.select(ID, *[col(c).cast("double").alias(c) for c in features])
+    scaler = scale.fit_minmax(base, features)
+    scaled = base.select(ID, *[scaler.expr(c).alias(c) for c in features])
+    filled = knn_impute.knn_impute(scaled, ID, features, ["Age"], k=5)
+    restored = filled.select(ID, scaler.inverse_expr("Age").alias("age_imputed_knn"))
+    return base.select(ID, "Age").join(restored, ID).select(
+        ID, "Age", F.coalesce(col("Age"), col("age_imputed_knn")).alias("age_imputed_knn"))
+
+
 def impute_knn_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Age and fare gaps filled from the four nearest passengers, inverse-distance weighted."""
     df = _load(spark, sf_dir)
@@ -108,3 +121,23 @@ SELECT b.id AS PassengerId, coalesce(b.Age, a.imp, (SELECT avg(Age) FROM b)) AS
        coalesce(b.Fare, f.imp, (SELECT avg(Fare) FROM b)) AS Fare
 FROM b LEFT JOIN Age_top a ON b.id = a.qid LEFT JOIN Fare_top f ON b.id = f.qid
 """
+
+_NUM_FEATURES = ["Survived", "Pclass", "SibSp", "Parch", "Age", "Fare"]
+_NS, _NM = _pair_terms(_NUM_FEATURES)
+IMPUTE_KNN_SQL = """
+WITH base AS (SELECT PassengerId AS id, """ + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUM_FEATURES) + """
+              FROM passengers),
+mm AS (SELECT """ + ", ".join(
+    f"min({c}) AS {c}_lo, CASE WHEN max({c}) = min({c}) THEN 1 ELSE max({c}) - min({c}) END AS {c}_sp"
+    for c in _NUM_FEATURES) + """ FROM base),
+sc AS (SELECT id, """ + ", ".join(f"({c} - {c}_lo) / {c}_sp AS {c}" for c in _NUM_FEATURES) + f""" FROM base, mm),
+pairs AS (SELECT q.id AS qid, d.id AS nid, d.Age AS v, {_NS} AS ss, {_NM} AS m
+          FROM sc q JOIN sc d ON q.Age IS NULL AND d.Age IS NOT NULL),
+dist AS (SELECT qid, nid, v, sqrt(6.0 / m * ss) AS dd FROM pairs WHERE m > 0),
+top AS (SELECT qid, avg(v) AS imp FROM (
+          SELECT *, row_number() OVER (PARTITION BY qid ORDER BY dd, nid) AS rn FROM dist) WHERE rn <= 5
+        GROUP BY qid)
+SELECT p.PassengerId, p.Age,
+       coalesce(p.Age, coalesce(top.imp, (SELECT avg(Age) FROM sc)) * mm.Age_sp + mm.Age_lo) AS age_imputed_knn
+FROM passengers p LEFT JOIN top ON p.PassengerId = top.qid, mm
+"""
