@@ -1,7 +1,8 @@
 """Grade how severe a text's abuse is, by cumulative-link ordinal regression on its words.
 
 All grades share one weight per word; only the thresholds between grades differ.  Labels tell toxic from not
-toxic.  Toxic training texts are divided into mild and severe by how densely the words that mark toxic texts occur.
+toxic.  Toxic training texts are divided into mild and severe by how many different words that mark toxic texts
+they use.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ class SeverityModel:
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, width: int, grades: np.ndarray, steps: int = 400,
-                penalty: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
+                penalty: float = 2e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds of P(grade > k) = sigmoid(x w - threshold_k), by gradient steps.
 
     ``rows`` and ``columns`` place the ones of the sparse 0/1 feature matrix.
@@ -115,20 +116,19 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     vocabulary = {bytes(r["word"]): k for k, r in enumerate(found)}
     marks = frozenset(bytes(r["word"]) for r in found if r["bad"] * fine > 4 * r["fine"] * bad)
 
-    @F.pandas_udf("columns array<int>, density double")
+    @F.pandas_udf("columns array<int>, marks int")
     def design(texts: pd.Series) -> pd.DataFrame:
         out = []
         for t in texts:
-            words = letters_only(t)
-            out.append((sorted(vocabulary[w] for w in vocabulary.keys() & set(words)),
-                        sum(w in marks for w in words) / max(1, len(words))))
-        return pd.DataFrame(out, columns=["columns", "density"])
+            words = vocabulary.keys() & set(letters_only(t))
+            out.append((sorted(vocabulary[w] for w in words), len(words & marks)))
+        return pd.DataFrame(out, columns=["columns", "marks"])
 
     table = (rows.select("doc_id", "toxic", design.asNondeterministic()("text").alias("x"))
              .select("doc_id", "toxic", "x.*").toPandas().sort_values("doc_id"))
     toxic = table["toxic"].to_numpy().astype(int)
-    density = table["density"].to_numpy()
-    grades = toxic + ((toxic == 1) & (density > np.median(density[toxic == 1])))
+    used = table["marks"].to_numpy()
+    grades = toxic + ((toxic == 1) & (used > np.median(used[toxic == 1])))
     counts = table["columns"].map(len).to_numpy()
     columns = np.concatenate([np.asarray(c, dtype=int) for c in table["columns"]])
     weights, thresholds = fit_ordinal(np.repeat(np.arange(len(table)), counts), columns, len(vocabulary), grades)
