@@ -70,13 +70,12 @@ class WordEncoder:
             self.words.clear()
         out: list[bytes | None] = [None] * len(texts)
         split, whole, new = [], [], set()
-        known = self.words.keys()
         for k, text in enumerate(texts):
             if not text:
                 out[k] = b""
                 continue
             words = text.split(" ")
-            missing = set(words[1:]) - known
+            missing = set(words[1:]).difference(self.words)
             if missing and any(not w or w[0].isspace() for w in missing):
                 whole.append(k)
                 continue
