@@ -11,7 +11,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 from tokenizers import Tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
-#: Encoded words that a Python worker keeps, about 200 bytes each.
+#: Encoded words in each of the two generations that a Python worker keeps, about 200 bytes each.
 CACHE_WORDS = 600_000
 _NEWLINE = 198
 _GROUP = 400
@@ -36,6 +36,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def shared(cls, path: str) -> WordEncoder:
@@ -67,7 +68,7 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; null counts as empty."""
         if len(self.words) > CACHE_WORDS:
-            self.words.clear()
+            self.older, self.words = self.words, {}
         out: list[bytes | None] = [None] * len(texts)
         split, whole, new = [], [], set()
         for k, text in enumerate(texts):
@@ -81,8 +82,10 @@ class WordEncoder:
                 continue
             new |= missing
             split.append((k, words))
-        if new:
-            self._learn(new)
+        again = {w: self.older[w] for w in new if w in self.older}
+        self.words |= again
+        if len(again) < len(new):
+            self._learn(new.difference(again))
         get = self.words.__getitem__
         for (k, words), first in zip(split, self._whole([w[0] for _, w in split])):
             out[k] = first + b"".join(map(get, words[1:]))
