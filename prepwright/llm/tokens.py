@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 
 import numpy as np
 
@@ -13,8 +15,10 @@ from tokenizers import Tokenizer
 TOKENIZER = "byte_bpe_50k.json"
 #: Encoded words in each of the two generations that a Python worker keeps, about 200 bytes each.
 CACHE_WORDS = 600_000
-_NEWLINE = 198
 _GROUP = 400
+_FEED = 198
+_FEED_BYTES = _FEED.to_bytes(4, "little")
+_INSIDE_SPACE = re.compile(r"\s\n(?:\s|\Z)")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -25,9 +29,9 @@ def tokenizer_path(folder: str | None = None) -> str:
 class WordEncoder:
     """Encode texts to little-endian 32-bit ids.
 
-    The vocabulary's split pattern always starts a new token at a space that has a character
-    other than white space on its right.  A text can therefore be encoded space by space, and most words are in
-    the cache.  A text with white space beside a space is encoded whole.
+    The vocabulary's split pattern starts a new token at a space or line feed, unless white space stands on both
+    sides of it.  Such texts are encoded whole.  All others are encoded word by word, each with the space or line
+    feed in front of it, and most words are in the cache.
     """
 
     _open: dict[str, WordEncoder] = {}
@@ -44,40 +48,52 @@ class WordEncoder:
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
     def _learn(self, words: set[str]) -> None:
-        """Encode new words in groups: a line feed between them is always a token of its own."""
-        plain, spaced = [], []
+        """Encode new words in groups.  A line feed between two words is a token of its own and parts them again."""
+        plain, signed = [], []
+        for w in words:
+            stem = w.rstrip(string.punctuation)
+            if len(stem) < len(w) and stem[-1:].isalnum():
+                signed.append((w, stem, "\n" + w[len(stem):]))
+        if signed:  # a letter or digit and the signs after it are always in different tokens
+            words = words.difference([w for w, _, _ in signed])
+            words |= {part for _, *parts in signed for part in parts if part not in self.words}
         for w in words:
-            (plain if len(w.split()) == 1 and not w[-1].isspace() and "\n" not in w else spaced).append(w)
-        for w, ids in zip(spaced, self._whole([" " + w for w in spaced])):
-            self.words[w] = ids
+            if w == "\n":
+                self.words[w] = _FEED_BYTES
+            elif "\n" in w[1:] or w[-1].isspace():
+                text = w if w[0] == "\n" else " " + w
+                self.words[w] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            else:
+                plain.append(w)
         groups = [plain[k: k + _GROUP] for k in range(0, len(plain), _GROUP)]
-        for group, e in zip(groups, self.tokenizer.encode_batch_fast(
-                ["".join([f" {w}\n" for w in g]) for g in groups], add_special_tokens=False)):
+        joined = ["".join([f"{w[1:]}\n" if w[0] == "\n" else f" {w}\n" for w in g]) for g in groups]
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(e.ids, dtype="<u4")
-            ends = np.flatnonzero(ids == _NEWLINE).tolist()
             data, start = ids.tobytes(), 0
-            for w, end in zip(group, ends, strict=True):
-                self.words[w] = data[4 * start: 4 * end]
+            for w, end in zip(group, np.flatnonzero(ids == _FEED).tolist(), strict=True):
+                found = data[4 * start: 4 * end]
+                self.words[w] = _FEED_BYTES + found if w[0] == "\n" else found
                 start = end + 1
+        for w, stem, signs in signed:
+            self.words[w] = self.words[stem] + self.words[signs][4:]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; null counts as empty."""
         if len(self.words) > CACHE_WORDS:
             self.older, self.words = self.words, {}
-        out: list[bytes | None] = [None] * len(texts)
+        out: list[bytes] = [b""] * len(texts)
         split, whole, new = [], [], set()
         for k, text in enumerate(texts):
             if not text:
-                out[k] = b""
                 continue
-            words = text.split(" ")
-            missing = set(words[1:]).difference(self.words)
-            if missing and any(not w or w[0].isspace() for w in missing):
+            # A line feed in front makes the first word like any other; its id is dropped again below.
+            text = "\n" + text
+            words = text.replace("\n", " \n").split(" ")
+            del words[0]
+            missing = set(words).difference(self.words)
+            if "" in missing or any(w[:2].lstrip("\n")[:1].isspace() for w in missing) or (
+                    ("\n\n" in text or "\n " in text or text[-1] == "\n") and _INSIDE_SPACE.search(text)):
                 whole.append(k)
                 continue
             new |= missing
@@ -87,8 +103,8 @@ class WordEncoder:
         if len(again) < len(new):
             self._learn(new.difference(again))
         get = self.words.__getitem__
-        for (k, words), first in zip(split, self._whole([w[0] for _, w in split])):
-            out[k] = first + b"".join(map(get, words[1:]))
-        for k, ids in zip(whole, self._whole([texts[k] for k in whole])):
-            out[k] = ids
+        for k, words in split:
+            out[k] = b"".join(map(get, words))[4:]
+        for k, e in zip(whole, self.tokenizer.encode_batch_fast([texts[k] for k in whole], add_special_tokens=False)):
+            out[k] = np.array(e.ids, dtype="<u4").tobytes()
         return out
