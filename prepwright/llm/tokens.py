@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import string
+import struct
 
 import numpy as np
 
@@ -18,6 +19,9 @@ CACHE_WORDS = 600_000
 _GROUP = 400
 _FEED = 198
 _FEED_BYTES = _FEED.to_bytes(4, "little")
+#: Byte-level vocabularies spell a byte as a visible character: itself where it is one, else the next one from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SPELLING = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 _INSIDE_SPACE = re.compile(r"\s\n(?:\s|\Z)")
 
 
@@ -39,6 +43,7 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -61,6 +66,10 @@ class WordEncoder:
         for w in words:
             if w == "\n":
                 self.words[w] = _FEED_BYTES
+            elif w.isalpha():  # one split of the vocabulary's pattern, which the merges apply to directly
+                spelt = "\u0120" + (w if w.isascii() else w.encode().decode("latin-1").translate(_SPELLING))
+                ids = [token.id for token in self.model.tokenize(spelt)]
+                self.words[w] = struct.pack(f"<{len(ids)}I", *ids)
             elif "\n" in w[1:] or w[-1].isspace():
                 text = w if w[0] == "\n" else " " + w
                 self.words[w] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -84,6 +93,7 @@ class WordEncoder:
             self.older, self.words = self.words, {}
         out: list[bytes] = [b""] * len(texts)
         split, whole, new = [], [], set()
+        get = self.words.get
         for k, text in enumerate(texts):
             if not text:
                 continue
@@ -91,20 +101,23 @@ class WordEncoder:
             text = "\n" + text
             words = text.replace("\n", " \n").split(" ")
             del words[0]
-            missing = set(words).difference(self.words)
+            found = list(map(get, words))
+            missing = {w for w, ids in zip(words, found) if ids is None} if None in found else ()
             if "" in missing or any(w[:2].lstrip("\n")[:1].isspace() for w in missing) or (
                     ("\n\n" in text or "\n " in text or text[-1] == "\n") and _INSIDE_SPACE.search(text)):
                 whole.append(k)
                 continue
-            new |= missing
-            split.append((k, words))
+            new.update(missing)
+            if missing:
+                split.append((k, words, found))
+            else:
+                out[k] = b"".join(found)[4:]
         again = {w: self.older[w] for w in new if w in self.older}
         self.words |= again
         if len(again) < len(new):
             self._learn(new.difference(again))
-        get = self.words.__getitem__
-        for k, words in split:
-            out[k] = b"".join(map(get, words))[4:]
+        for k, words, found in split:
+            out[k] = b"".join([get(w) if ids is None else ids for w, ids in zip(words, found)])[4:]
         for k, e in zip(whole, self.tokenizer.encode_batch_fast([texts[k] for k in whole], add_special_tokens=False)):
             out[k] = np.array(e.ids, dtype="<u4").tobytes()
         return out
