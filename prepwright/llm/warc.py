@@ -60,13 +60,14 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     line breaks in a url are percent-encoded.  A page without an id is left out; exact repeats
     of a row are archived as often as they occur.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    pages = pages.where("page_id IS NOT NULL").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    pages = pages.withColumn("digest", sha1_base32(F.col("html")))
     headers = stored(resolve_revisits(pages.select(
-        "page_id", "url", F.octet_length("html").alias("payload_bytes"), sha1_base32(F.col("html")).alias("digest"),
-    ), min_bytes), "warc-headers")
+        "page_id", "url", F.octet_length("html").alias("payload_bytes"), "digest"), min_bytes), "warc-headers")
 
-    responses = (headers.where("refers_to IS NULL").dropDuplicates(["page_id"])
-                 .join(pages.select("page_id", "html"), "page_id"))
+    # An id that comes back with another payload has a header of its own for each payload.
+    responses = (headers.where("refers_to IS NULL").dropDuplicates(["page_id", "digest"])
+                 .join(pages.select("page_id", "digest", "html"), ["page_id", "digest"]))
     revisits = headers.where("refers_to IS NOT NULL").withColumn("html", F.lit(""))
     url = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("about:blank")), "\r", "%0D"), "\n", "%0A")
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
