@@ -19,6 +19,16 @@ def as_double(c: Column | str) -> Column:
     return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
 
 
+def range_index(value: Column, bounds: list) -> Column:
+    """Number of ascending ``bounds`` that are at most ``value``, as a balanced tree of comparisons."""
+    def build(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value < F.lit(bounds[middle]), build(low, middle)).otherwise(build(middle + 1, high))
+    return build(0, len(bounds))
+
+
 def is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, T.NumericType)
 

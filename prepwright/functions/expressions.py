@@ -7,7 +7,6 @@ NULL logic follows SQL except where a function says otherwise.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -71,10 +70,6 @@ def contains_flag(c: Column | str, text: str) -> Column:
     return F.when(_c(c).contains(text), 1).otherwise(0)
 
 
-def pattern_flag(c: Column | str, pattern: str) -> Column:
-    """1 when the regular expression matches somewhere; NULL gives 0."""
-    return F.when(_c(c).rlike(pattern), 1).otherwise(0)
-
 
 # --- text ------------------------------------------------------------------
 
@@ -137,11 +132,6 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     return F.when(ok, ts)
 
 
-def date_parts(c: Column | str) -> dict[str, Column]:
-    """Calendar year and month."""
-    c = _c(c)
-    return {"year": F.year(c), "month": F.month(c)}
-
 
 def year_diff(c: Column | str, as_of: Column) -> Column:
     """Calendar year of ``as_of`` minus the value's year."""
@@ -252,11 +242,3 @@ def erfc_abs(x: Column) -> Column:
     a1, a2, a3, a4, a5 = ERF_A
     poly = t * (F.lit(a1) + t * (F.lit(a2) + t * (F.lit(a3) + t * (F.lit(a4) + t * F.lit(a5)))))
     return poly * F.exp(-ax * ax)
-
-
-def erfc_abs_py(x: float) -> float:
-    """Same approximation in plain Python, for tests and driver-side math."""
-    ax = abs(x)
-    t = 1.0 / (1.0 + ERF_P * ax)
-    a1, a2, a3, a4, a5 = ERF_A
-    return t * (a1 + t * (a2 + t * (a3 + t * (a4 + t * a5)))) * math.exp(-ax * ax)

@@ -2,19 +2,19 @@
 
 Fitting collects only the distinct levels of a column, and only after checking
 that there are at most ``max_levels`` of them, so a fit never pulls an
-unbounded list to the driver.  The encoders themselves are projections with
-the levels as literals.
+unbounded list to the driver.  These encoders are projections with the levels as
+literals.  Text columns with more levels are encoded by a join with their level table.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import col
+from ..functions.columns import col, to_long_format
+from ..session import cut_lineage
 
 MAX_LEVELS = 10_000
 
@@ -29,17 +29,10 @@ def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVE
     for i, c in enumerate(cols):
         if counts[f"d{i}"] > max_levels * 1.05:
             raise ValueError(f"column {c!r} has about {counts[f'd{i}']} levels, more than max_levels={max_levels}; "
-                             "group rare levels first")
-    long_df = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.to_json(F.struct(col(c).alias("v"))).alias("value"))
-        for c in cols]))).select("col.*")
-    # to_json keeps each value's own type, so sorting happens after parsing.
-    for r in long_df.distinct().collect():
-        v = json.loads(r["value"]).get("v")
-        if v is not None:
-            out.setdefault(r["column"], []).append(v)
-    for c in cols:
-        vals = out.get(c, [])
+                             "encode text columns through text_levels instead")
+    found = df.agg(*[F.collect_set(col(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+    for i, c in enumerate(cols):
+        vals = found[f"s{i}"]
         if len(vals) > max_levels:
             raise ValueError(f"column {c!r} has {len(vals)} levels, more than max_levels={max_levels}")
         out[c] = sorted(vals)
@@ -67,15 +60,27 @@ def label_encode(df: DataFrame, columns: Sequence[str], levels: dict[str, list]
     return df.withColumns({c: label_code(c, levels[c]) for c in columns})
 
 
-def binary_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
-    """Text columns with exactly two distinct non-NULL values."""
-    from .profile import distinct_counts
-    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    cand = [c for c in (columns if columns is not None else text) if c in text]
-    if not cand:
-        return []
-    counts = {r["column"]: r["n_distinct"] for r in distinct_counts(df, cand).collect()}
-    return [c for c in cand if counts[c] == 2]
+def text_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every distinct non-NULL value of text columns with its place in the sorted list: column, value, code.
+
+    Works for any number of levels.  They are range-partitioned in order, so a code is the number of levels in earlier
+    partitions plus the place within its own; no task sorts or holds a whole list.
+    """
+    levels = to_long_format(df, list(columns), "string").where("value IS NOT NULL").distinct()
+    placed = cut_lineage(levels.repartitionByRange("column", "value").withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("column", "part").agg(F.count("*").alias("n")).select(
+        "column", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("column", "part").orderBy("value"))
+    return placed.join(starts, ["column", "part"]).select("column", "value", (F.col("start") + place - 1).alias("code"))
+
+
+def encode_text(df: DataFrame, levels: DataFrame, columns: Sequence[str], suffix: str = "_code") -> DataFrame:
+    """Add ``<column>_code`` from a table of ``text_levels``; NULL and unknown values give NULL."""
+    for i, c in enumerate(columns):
+        own = levels.where(F.col("column") == c).select(F.col("value").alias(f"__v{i}"), F.col("code").alias(c + suffix))
+        df = df.join(own, col(c) == F.col(f"__v{i}"), "left").drop(f"__v{i}")
+    return df
 
 
 def one_hot(c: str, levels: Sequence, drop_first: bool = False, prefix: str | None = None,
@@ -121,7 +126,6 @@ def fit_frequent_levels(df: DataFrame, columns: Sequence[str], rare_perc: float)
     At most ``1 / rare_perc`` levels per column can qualify, so the collected
     list is bounded whatever the column's cardinality.
     """
-    from ..functions.columns import to_long_format
     long_df = to_long_format(df, list(columns), "string")
     counted = long_df.groupBy("column", "value").count()
     total = df.count()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_double, col
 from .missing import null_count_map
 from .profile import column_modes
+from ..session import cut_lineage
 from .quantiles import column_quantiles
 
 
@@ -127,37 +128,19 @@ def fill_group_mean(df: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 
 # --- ordered fills -----------------------------------------------------------------
 
-def _bucket_expr(key: Column, bounds: list) -> Column:
-    """Index of the range holding ``key`` (0..len(bounds)) as a balanced CASE tree."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(bounds))
-
-
 def fill_ordered(df: DataFrame, order_by: str, columns: Sequence[str], direction: str = "forward",
                  rows_per_range: int = 1_000_000) -> DataFrame:
     """Forward or backward fill over one global order, without a single-task window.
 
-    The order key is cut into ranges at approximate quantiles (fixed literal
-    bounds, so the cut is deterministic on recomputation).  Each range fills
-    within itself with a window; the last (or first) known value of every
-    range forms a tiny table whose running carry crosses ranges that are
+    The table is range-partitioned by the order key into ranges of about ``rows_per_range`` rows and checkpointed, so
+    a range keeps its rows when a task is repeated.  Each range fills within itself with a window; the last (or
+    first) known value of every range forms a small table whose running carry crosses ranges that are
     wholly NULL, and is broadcast back.  Leading (trailing) NULLs stay NULL.
     """
     key = col(order_by)
-    stats = df.agg(F.count(F.lit(1)).alias("n")).first()
-    n = int(stats["n"])
-    ranges = max(1, min(4096, -(-n // rows_per_range)))
-    bounds: list = []
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        approx = df.agg(F.percentile_approx(key, probs, 10_000).alias("b")).first()["b"]
-        bounds = sorted(set(approx))
+    ranges = max(1, -(-df.count() // rows_per_range))
+    with_bucket = cut_lineage(df.repartitionByRange(ranges, key).withColumn("__r", F.spark_partition_id()))
     forward = direction == "forward"
-    with_bucket = df.withColumn("__r", _bucket_expr(key, bounds) if bounds else F.lit(0))
     if forward:
         w = Window.partitionBy("__r").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = {c: F.last(col(c), ignorenulls=True).over(w) for c in columns}
@@ -171,7 +154,7 @@ def fill_ordered(df: DataFrame, order_by: str, columns: Sequence[str], direction
     edges = with_bucket.groupBy("__r").agg(*[
         pick(col(c), F.when(col(c).isNotNull(), key)).alias(f"__e{i}") for i, c in enumerate(columns)])
     # Carry-in of a range: nearest earlier (later) range's known value.  This
-    # window runs over at most 4096 rows, one per range.
+    # window runs over one row per range.
     if forward:
         cw = Window.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
         carry = {f"__c{i}": F.last(f"__e{i}", ignorenulls=True).over(cw) for i in range(len(columns))}

@@ -47,7 +47,8 @@ def lof_scores(df: DataFrame, id_col: str, features: Sequence[str], k: int = 20,
         return complete.select(F.col("id").alias(id_col), F.lit(None).cast("double").alias("lof_score"))
     edges = knn_join(complete, complete, list(features), kk, exclude_self=True, exact=exact)
     edges = cut_lineage(edges)
-    return lof_from_edges(edges).withColumnRenamed("id", id_col)
+    # Stored once: averages may differ in the last digit between runs, and thresholds are compared for equality.
+    return cut_lineage(lof_from_edges(edges)).withColumnRenamed("id", id_col)
 
 
 def lof_labels(scores: DataFrame, contamination: float | None = 0.1, cut: float = -1.5) -> DataFrame:
@@ -96,7 +97,8 @@ def lof_suppress(rows: DataFrame, scores: DataFrame, id_col: str, features: Sequ
 
 
 def lowest_scores(scores: DataFrame, id_col: str, n: int) -> DataFrame:
-    """The ``n`` lowest scores with their 0-based rank (elbow table)."""
+    """The ``n`` lowest scores with their 0-based ``position``, ties by id, to see where the curve bends."""
     top = scores.orderBy("lof_score", id_col).limit(n)
     # The window runs over the n collected-size rows of the top-k only.
-    return top.withColumn("rank", F.row_number().over(Window.orderBy("lof_score", id_col)) - 1)
+    place = F.row_number().over(Window.orderBy("lof_score", id_col)) - 1
+    return top.select(place.alias("position"), id_col, "lof_score")

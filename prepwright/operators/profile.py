@@ -84,12 +84,14 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 def _sketch_input(c: str, dt: T.DataType) -> Column:
     """Value in a type the HLL sketch takes, distinct exactly when the values are.
 
-    Floats become their shortest exact text (with -0.0 folded into 0.0),
+    The sketch skips empty text, so every text gets a character in front.  Floats become their shortest exact text (with -0.0 folded into 0.0),
     timestamps their microsecond count; other non-integer types their text.
     """
     v = col(c)
-    if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.StringType, T.BinaryType)):
+    if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return v
+    if isinstance(dt, (T.StringType, T.BinaryType)):
+        return F.concat(F.lit("=").cast(dt), v)
     if isinstance(dt, (T.DoubleType, T.FloatType)):
         return F.when(v == 0, F.lit(0.0)).otherwise(v).cast("string")
     if isinstance(dt, T.TimestampType):

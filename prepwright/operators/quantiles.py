@@ -1,29 +1,14 @@
-"""Exact, linearly interpolated quantiles that scale past one task's memory.
-
-A quantile ``q`` of ``n`` sorted non-NULL values is the value at position
-``(n - 1) * q``, interpolating between the two neighbouring ranks.  Spark's
-``percentile`` gets this right but keeps every distinct value of a group in
-one aggregation buffer, which does not survive billions of values.
-
-The method here needs two scans and never holds more than a bounded slice of a
-group in one place:
-
-1. One aggregate per group: ``count``, ``min``, ``max`` and, for large groups,
-   ``percentile_approx`` at ``q -/+ 3 / accuracy``.  The approximate values
-   bracket the wanted ranks (Greenwald-Khanna rank error ``n / accuracy``).
-2. Each row is classed against the group's brackets.  Rows outside every
-   bracket collapse into one count per gap; rows inside keep their value.  A
-   ``groupBy(value).count()`` gives one row per distinct value inside a
-   bracket.  Per-segment totals give each bracket's first rank, and a running
-   sum within each bracket (a window partitioned by group and bracket) gives
-   exact ranks, from which the wanted ranks are picked.  A bracket spans about
-   ``6 / accuracy`` of the group's ranks, so one window task sorts at most
-   that share of one group's distinct values.
-
-Groups of at most ``max_exact_group`` values use ``[min, max]`` as their only
-bracket, so the result is exact with no approximation involved.  A rank that
-falls outside its bracket (which the approximation guarantee rules out) is
-recomputed with Spark's exact ``percentile`` for that group alone.
+"""Exact, linearly interpolated quantiles by one method at every size.
+
+A quantile ``q`` of ``n`` sorted non-NULL values is the value at position ``(n - 1) * q``, interpolating between the
+two neighbouring ranks.  Spark's ``percentile`` keeps every distinct value of a group in one buffer; here no task does.
+
+* ``column_quantiles``: a first scan brackets each wanted rank between two approximate quantiles, a few numbers per
+  column that become literals in the second scan.  There, values outside the brackets collapse into counts on the map
+  side, so only values inside a bracket are shuffled, about ``6 / accuracy`` of a column per quantile.
+* ``grouped_quantiles``: values are cut into pieces at common edges, and every piece of a group is counted by itself.
+  A hot group is thus spread over as many tasks as there are pieces, and only the pieces that hold a wanted rank
+  are sorted.
 """
 
 from __future__ import annotations
@@ -33,183 +18,104 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import col, to_long_format
+from ..functions.columns import as_double, col, range_index
 
 DEFAULT_ACCURACY = 100_000
-MAX_EXACT_GROUP = 2_000_000
-
-
-def quantiles_long(
-    long_df: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: list[float],
-    *,
-    accuracy: int = DEFAULT_ACCURACY,
-    max_exact_group: int = MAX_EXACT_GROUP,
-) -> DataFrame:
-    """Exact quantiles of ``value`` per group of ``keys``.
-
-    Returns ``(keys..., q, value, n)``, one row per group with at least one
-    non-NULL value and per ``q`` in ``probs``.
-    """
-    probs = [float(q) for q in probs]
-    nq = len(probs)
-    eps = 3.0 / accuracy
-    bracket_probs = []
-    for q in probs:
-        bracket_probs += [max(0.0, q - eps), min(1.0, q + eps)]
-
-    key_cols = [col(k) for k in keys]
-    v = col(value)
-    rows = long_df.select(*key_cols, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    stats = rows.groupBy(*key_cols).agg(
-        F.count("_v").alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", bracket_probs, accuracy).alias("_approx"),
-    )
-    small = F.col("_n") <= F.lit(max_exact_group)
-    idx = F.sequence(F.lit(0), F.lit(nq - 1))
-    lows = F.when(small, F.array(F.col("_min"))).otherwise(
-        F.array_sort(F.transform(idx, lambda j: F.col("_approx")[j * 2])))
-    highs = F.when(small, F.array(F.col("_max"))).otherwise(
-        F.array_sort(F.transform(idx, lambda j: F.col("_approx")[j * 2 + 1])))
-    edges = stats.select(*key_cols, "_n", lows.alias("_lows"), highs.alias("_highs"))
-
-    classed = rows.join(edges, keys).select(
-        *key_cols,
-        "_n",
-        "_v",
-        F.size(F.filter("_lows", lambda x: x <= F.col("_v"))).alias("_a"),
-        F.size(F.filter("_highs", lambda x: x < F.col("_v"))).alias("_b"),
-    )
-    inside = F.col("_a") > F.col("_b")
-    counts = classed.groupBy(*key_cols, "_n", "_a", "_b",
-                             F.when(inside, F.col("_v")).alias("_vv")).count()
-
-    # Segments (_a, _b) follow value order.  Their totals, one row per
-    # segment, give each segment's first rank; the values inside a segment are
-    # then ranked by a window over that segment alone, so brackets rank in
-    # parallel and no task sees more than one bracket's distinct values.
-    segments = counts.groupBy(*key_cols, "_a", "_b").agg(F.sum("count").alias("_seg_n"))
-    sw = (Window.partitionBy(*key_cols).orderBy("_a", "_b")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    starts = segments.select(*key_cols, "_a", "_b", (F.sum("_seg_n").over(sw) - F.col("_seg_n")).alias("_start"))
-    w = (Window.partitionBy(*key_cols, "_a", "_b").orderBy("_vv")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counts.join(starts, [*keys, "_a", "_b"])
-    ranked = ranked.withColumn("_cum", F.col("_start") + F.sum("count").over(w))
-    ranked = ranked.withColumn("_prev", F.col("_cum") - F.col("count"))
-
-    # Ranks wanted per q: floor and ceiling of (n - 1) * q.
-    n1 = (F.col("_n") - 1).cast("double")
-    targets = F.array(*[
-        F.struct(F.lit(j).alias("qi"), F.lit(side).alias("side"),
-                 (F.floor(n1 * F.lit(q)) if side == 0 else F.ceil(n1 * F.lit(q))).alias("r"))
-        for j, q in enumerate(probs) for side in (0, 1)
-    ])
-    hits = ranked.select(
-        *key_cols, "_n", "_vv",
-        F.explode(F.filter(targets, lambda t: (t["r"] >= F.col("_prev")) & (t["r"] < F.col("_cum"))))
-        .alias("_t"),
-    )
-    picked = hits.groupBy(*key_cols, "_n", F.col("_t.qi").alias("_qi")).agg(
-        F.max(F.when(F.col("_t.side") == 0, F.col("_vv"))).alias("_lo"),
-        F.max(F.when(F.col("_t.side") == 1, F.col("_vv"))).alias("_hi"),
-        F.count(F.when(F.col("_vv").isNull(), 1)).alias("_miss"),
-    )
-    qarr = F.array(*[F.lit(q) for q in probs])
-    q = qarr[F.col("_qi")]
-    pos = n1 * q
-    frac = pos - F.floor(pos)
-    result = picked.select(
-        *key_cols,
-        q.alias("q"),
-        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("value"),
-        F.col("_n").alias("n"),
-        (F.col("_miss") > 0).alias("_missed"),
-    )
-    return result
-
-
-def _fallback_exact(long_df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    missed: DataFrame) -> DataFrame:
-    """Spark's exact ``percentile`` for the few groups whose bracket missed."""
-    key_cols = [col(k) for k in keys]
-    rows = long_df.select(*key_cols, col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    sub = rows.join(missed.select(*keys).distinct(), keys, "left_semi")
-    agg = sub.groupBy(*key_cols).agg(
-        F.percentile("_v", F.array(*[F.lit(q) for q in probs])).alias("_p"), F.count("_v").alias("n"))
-    return agg.select(*key_cols, F.posexplode("_p").alias("_i", "value"), "n").select(
-        *key_cols, F.array(*[F.lit(q) for q in probs])[F.col("_i")].alias("q"), "value", "n")
-
-
-def column_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probs: list[float],
-    **kwargs,
-) -> dict[str, list[float | None]]:
+#: Pieces that the values of grouped quantiles are cut into.
+PIECES = 128
+
+
+def _between(low: float, high: float, position: float) -> float:
+    return low if low == high else low + (high - low) * (position - math.floor(position))
+
+
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int = DEFAULT_ACCURACY,
+                     slack: float = 3.0) -> dict[str, list[float | None]]:
     """Exact quantiles of several numeric columns in two scans of ``df``.
 
-    Returns ``{column: [value per prob]}``; a column without values gives NULLs.
-    Only the per-quantile results (columns x probs numbers) reach the driver.
+    Returns ``{column: [value per prob]}``; a column without values gives NULLs.  Brackets reach ``slack / accuracy``
+    to both sides of a wanted rank, three times the error of the approximation.  Should a rank still lie outside,
+    that column is done again with wider brackets.
     """
-    if not columns:
-        return {}
-    long_df = to_long_format(df, columns)
-    res = quantiles_long(long_df, ["column"], "value", probs, **kwargs)
-    rows = res.collect()
-    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    index = {float(q): i for i, q in enumerate(probs)}
-    missed = [r for r in rows if r["_missed"]]
-    for r in rows:
-        if not r["_missed"]:
-            out[r["column"]][index[float(r["q"])]] = r["value"]
-    if missed:
-        spark = df.sparkSession
-        miss_df = spark.createDataFrame([(r["column"],) for r in missed], "column string")
-        for r in _fallback_exact(long_df, ["column"], "value", probs, miss_df).collect():
-            out[r["column"]][index[float(r["q"])]] = r["value"]
-    return out
-
-
-def grouped_quantiles(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: list[float],
-    **kwargs,
-) -> DataFrame:
+    names = list(dict.fromkeys(columns))
+    if not names or not probs:
+        return {c: [] for c in names}
+    values = df.select(*[as_double(c).alias(f"v{i}") for i, c in enumerate(names)])
+    edges = [min(1.0, max(0.0, q + side * slack / accuracy)) for q in probs for side in (-1, 1)]
+    rough = values.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(names))],
+                       *[F.percentile_approx(f"v{i}", edges, accuracy).alias(f"e{i}") for i in range(len(names))]).first()
+    found: dict[str, list[float | None]] = {c: [None] * len(probs) for c in names}
+    wanted, cells = [], []
+    for i in range(len(names)):
+        n, cuts = rough[f"n{i}"], rough[f"e{i}"]
+        if not n:
+            continue
+        wanted += [(i, r) for r in sorted({f((n - 1) * q) for q in probs for f in (math.floor, math.ceil)})]
+        brackets: list[list[float]] = []
+        for low, high in sorted(zip(cuts[::2], cuts[1::2])):
+            if brackets and low <= brackets[-1][1]:
+                brackets[-1][1] = max(high, brackets[-1][1])
+            else:
+                brackets.append([low, high])
+        # Segments follow value order: even ones are gaps, odd ones brackets.
+        v = F.col(f"v{i}")
+        segment = sum(((v >= low).cast("int") + (v > high).cast("int") for low, high in brackets), F.lit(0))
+        cells.append(F.struct(F.lit(i).alias("i"), segment.alias("segment"), v.alias("v")))
+    if not wanted:
+        return found
+
+    rows = values.select(F.explode(F.array(*cells)).alias("x")).select("x.*").where("v IS NOT NULL")
+    counts = rows.groupBy("i", "segment", F.when(F.col("segment") % 2 == 1, F.col("v")).alias("value")).agg(
+        F.count("*").alias("n"), F.min("v").alias("least"), F.max("v").alias("most"))
+    to_here = lambda w: w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = counts.groupBy("i", "segment").agg(F.sum("n").alias("size")).select(
+        "i", "segment", (F.sum("size").over(to_here(Window.partitionBy("i").orderBy("segment"))) - F.col("size")).alias("start"))
+    ranked = counts.join(starts, ["i", "segment"]).withColumn(
+        "end", F.col("start") + F.sum("n").over(to_here(Window.partitionBy("i", "segment").orderBy("value"))))
+    first, rank = F.col("end") - F.col("n"), F.col("rank")
+    ranks = df.sparkSession.createDataFrame(wanted, "i int, rank long")
+    hits = ranked.join(F.broadcast(ranks), "i").where((rank >= first) & (rank < F.col("end"))).select(
+        "i", "rank", F.when(rank == first, F.col("least")).when(rank == F.col("end") - 1, F.col("most"))
+        .when(F.col("least") == F.col("most"), F.col("least")).alias("value"))
+    at = {(r["i"], r["rank"]): r["value"] for r in hits.collect()}
+
+    missed = [names[i] for i in {i for (i, _), value in at.items() if value is None}]
+    for i, c in enumerate(names):
+        if rough[f"n{i}"] and c not in missed:
+            places = [(rough[f"n{i}"] - 1) * q for q in probs]
+            found[c] = [_between(at[i, math.floor(p)], at[i, math.ceil(p)], p) for p in places]
+    return found | (column_quantiles(df, missed, probs, accuracy, 10 * slack) if missed else {})
+
+
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], pieces: int = PIECES) -> DataFrame:
     """Exact quantiles of ``value`` per group, as a DataFrame ``(keys..., q, value)``.
 
-    Hot groups are safe: the first scan aggregates partially on each map task,
-    and the ranking window only ever sees one row per distinct value inside a
-    bracket plus one per gap.
+    Groups without a value, and rows with a NULL key, give no row.
     """
-    res = quantiles_long(df, keys, value, probs, **kwargs)
-    good = res.where(~F.col("_missed")).drop("_missed", "n")
-    max_group = kwargs.get("max_exact_group", MAX_EXACT_GROUP)
-    # Brackets only come from approximation for groups above max_exact_group;
-    # only then can a rank miss, so only then is the fallback planned.
-    big = df.groupBy(*[col(k) for k in keys]).agg(F.count(col(value)).alias("_c")) \
-        .where(F.col("_c") > max_group).limit(1).count()
-    if not big:
-        return good
-    missed = res.where(F.col("_missed"))
-    fixed = _fallback_exact(df, keys, value, probs, missed).drop("n")
-    return good.unionByName(fixed)
-
-
-def interpolated(sorted_values: list[float], q: float) -> float | None:
-    """Reference implementation on a small sorted list (for tests)."""
-    n = len(sorted_values)
-    if n == 0:
-        return None
-    pos = (n - 1) * q
-    lo = math.floor(pos)
-    hi = math.ceil(pos)
-    a, b = sorted_values[lo], sorted_values[hi]
-    return a + (b - a) * (pos - lo)
+    rows = df.select(*[col(k) for k in keys], as_double(value).alias("_v")).dropna()
+    cuts = rows.agg(F.percentile_approx("_v", [k / pieces for k in range(1, pieces)], 10 * pieces).alias("c")).first()["c"]
+    counts = rows.groupBy(*[col(k) for k in keys], range_index(F.col("_v"), sorted(set(cuts or []))).alias("_piece"), "_v").agg(
+        F.count("*").alias("_c"))
+
+    group = Window.partitionBy(*[col(k) for k in keys])
+    to_here = lambda w: w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = counts.groupBy(*[col(k) for k in keys], "_piece").agg(F.sum("_c").alias("_size")).withColumns({
+        "_n": F.sum("_size").over(group),
+        "_start": F.sum("_size").over(to_here(group.orderBy("_piece"))) - F.col("_size")})
+    place = lambda q: (F.col("_n") - 1) * F.lit(float(q))
+    ranks = F.array(*[F.struct(F.lit(j).alias("j"), F.lit(side).alias("side"), f(place(q)).cast("long").alias("rank"))
+                      for j, q in enumerate(probs) for side, f in enumerate((F.floor, F.ceil))])
+    held = F.filter(ranks, lambda t: (t["rank"] >= F.col("_start")) & (t["rank"] < F.col("_start") + F.col("_size")))
+    wanted = sizes.withColumn("_held", held).where(F.size("_held") > 0).drop("_size")
+
+    own = to_here(Window.partitionBy(*[col(k) for k in keys], "_piece").orderBy("_v"))
+    ranked = counts.join(wanted, [*keys, "_piece"]).withColumn("_end", F.col("_start") + F.sum("_c").over(own))
+    hits = ranked.select(*[col(k) for k in keys], "_n", "_v", F.explode(F.filter(
+        "_held", lambda t: (t["rank"] >= F.col("_end") - F.col("_c")) & (t["rank"] < F.col("_end")))).alias("_t"))
+    side = lambda s: F.max(F.when(F.col("_t.side") == s, F.col("_v")))
+    ends = hits.groupBy(*[col(k) for k in keys], "_n", F.col("_t.j").alias("_j")).agg(side(0).alias("_low"), side(1).alias("_high"))
+    q = F.array(*[F.lit(float(p)) for p in probs])[F.col("_j")]
+    part = (F.col("_n") - 1) * q - F.floor((F.col("_n") - 1) * q)
+    between = F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(
+        F.col("_low") + (F.col("_high") - F.col("_low")) * part)
+    return ends.select(*[col(k) for k in keys], q.alias("q"), between.alias("value"))

@@ -97,15 +97,15 @@ def subscriber_export_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate and repair the raw export; keep each customer's latest valid row.
 
     Writes the clean table as the next version of the subscriber table and the
-    invalid rows, with their reasons, to a quarantine table.
+    invalid rows, exactly as delivered and with their reasons, to a quarantine table.
     """
     raw = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(f"{sf_dir.rstrip('/')}/subscribers.parquet")
-    repaired = repair_export(raw)
-    valid = repaired.where(F.col("reason").isNull()).drop("reason")
+    repaired = repair_export(raw.withColumn("delivered", F.struct("*")))
+    valid = repaired.where(F.col("reason").isNull()).drop("reason", "delivered")
     clean = latest_per_customer(valid)
-    root = table_path(spark, "subscribers_clean", sf_dir)
+    root = table_path(spark, "subscribers_clean", sf_dir, "subscribers")
     path = versioned.write_version(clean, root)
-    quarantine = repaired.where(F.col("reason").isNotNull())
+    quarantine = repaired.where(F.col("reason").isNotNull()).select("delivered.*", "reason")
     q_path = versioned.write_version(quarantine, table_path(spark, "subscribers_quarantine", sf_dir))
     # Row counts of Parquet data come from file footers, without another pass over the columns.
     stats = {"read": raw.count(), "invalid": spark.read.parquet(q_path).count()}
@@ -117,8 +117,8 @@ def subscriber_export_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clean_subscribers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current clean subscriber table, ingesting the export first if there is none yet."""
-    current = versioned.read_current(spark, table_path(spark, "subscribers_clean", sf_dir))
+    """Current clean subscriber table, ingesting the export first if it is new or has changed."""
+    current = versioned.read_current(spark, table_path(spark, "subscribers_clean", sf_dir, "subscribers"))
     if current is None:
         current = subscriber_export_ingest(spark, sf_dir)
     return current.drop("corrections")
@@ -175,7 +175,7 @@ def charge_correction_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
         "Contract": F.coalesce(F.col("_ct"), F.col("Contract")),
         "corrections": F.coalesce(F.col("corrections"), F.lit(0)).cast("bigint"),
     }).select(*[f.name for f in SUBSCRIBER_SCHEMA.fields], "corrections")
-    path = versioned.write_version(merged, table_path(spark, "subscribers_clean", sf_dir))
+    path = versioned.write_version(merged, table_path(spark, "subscribers_clean", sf_dir, "subscribers"))
     report("charge_correction_upsert", unknown_customer_corrections=orphans["corrections"],
            unknown_customers=orphans["customers"], table=path)
     return spark.read.parquet(path)
@@ -332,8 +332,7 @@ class ChurnPreparation:
         counts = {r["column"]: r["n_distinct"] for r in profile.distinct_counts(derived, roles["categorical"]).collect()}
         text = {f.name for f in derived.schema.fields if f.dataType.simpleString() == "string"}
         binary_cols = [c for c in roles["categorical"] if c in text and counts[c] == 2]
-        ohe_cols = [c for c in roles["categorical"] if c not in binary_cols and 2 < counts[c] <= 10
-                    and c != "NEW_TotalServices"]
+        ohe_cols = [c for c in roles["categorical"] if c not in binary_cols and counts[c] > 2 and c != "NEW_TotalServices"]
         levels = encode.fit_levels(derived, binary_cols + ohe_cols)
         return ChurnPreparation(cleaner, {c: levels[c] for c in binary_cols}, {c: levels[c] for c in ohe_cols})
 

@@ -165,7 +165,7 @@ def diabetes_forest_eval(spark: SparkSession, sf_dir: str) -> DataFrame:
     fitted, features, test = _train_forest(spark, sf_dir)
     pred = fitted.transform(model.assemble(test, features)).select(
         col(ID.upper()).alias(ID), col(TARGET.upper()).alias(TARGET), "prediction")
-    root = table_path(spark, "diabetes_forest", sf_dir)
+    root = table_path(spark, "diabetes_forest", sf_dir, "screenings")
     pred_path = versioned.write_version(pred, root + "/predictions")
     model_path = versioned.save_model(spark, fitted, root + "/models")
     versioned.write_version(spark.createDataFrame(list(enumerate(features)), "position int, feature string"),
@@ -177,7 +177,7 @@ def diabetes_forest_eval(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Prepared features ranked by the trained forest's impurity importance."""
     from pyspark.ml.classification import RandomForestClassificationModel
-    root = table_path(spark, "diabetes_forest", sf_dir)
+    root = table_path(spark, "diabetes_forest", sf_dir, "screenings")
     names = versioned.read_current(spark, root + "/features")
     model_path = versioned.current_model_path(spark, root + "/models")
     if names is None or model_path is None:

@@ -17,6 +17,7 @@ ID = "stone_id"
 FEATURES = ["carat", "depth", "table", "price", "x", "y", "z"]
 K = 20
 THRESHOLD_RANK = 13
+ELBOW_ROWS = 20
 
 
 def _load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,6 +48,11 @@ def lof_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lof.lof_split(_scores(spark, sf_dir), ID, THRESHOLD_RANK)
 
 
+def lof_elbow(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 lowest scores in order, from which the outlier threshold is chosen."""
+    return lof.lowest_scores(_scores(spark, sf_dir), ID, ELBOW_ROWS)
+
+
 def diamond_lof_treatment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Outlying stones take all seven measures of the threshold stone."""
     df = _load(spark, sf_dir)
@@ -89,6 +95,11 @@ scores AS (
 
 LOF_SCORES_SQL = _LOF_CTE + "SELECT stone_id, lof_score FROM scores"
 
+LOF_ELBOW_SQL = _LOF_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY lof_score, stone_id) - 1 AS INTEGER) AS position, stone_id, lof_score
+FROM scores ORDER BY lof_score, stone_id LIMIT 20
+"""
+
 LOF_LABELS_SQL = _LOF_CTE + """
 SELECT stone_id, lof_score,
        CASE WHEN lof_score < (SELECT quantile_cont(lof_score, 0.1) FROM scores) THEN -1 ELSE 1 END AS label

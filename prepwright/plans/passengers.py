@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from ..functions import expressions as X
 from ..functions.columns import col, numeric_columns
-from ..operators import impute, missing, outliers, profile, scale
+from ..operators import encode, impute, missing, outliers, profile, scale
+from ..report import report
+from ..session import table_path
+from ..sources import versioned
 from ..sources.tables import read_table
 
 ID = "PassengerId"
@@ -174,8 +177,23 @@ def head_tail_rows(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     return head.unionByName(tail).select("end", "place", ID, "Name", "Survived", "Pclass")
 
 
+def label_encode_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Codes of every text column, names and tickets with almost a level per row included.
+
+    Writes the levels with their codes as a versioned table, for decoding.
+    """
+    df = _load(spark, sf_dir).select(ID, *TEXT)
+    path = versioned.write_version(encode.text_levels(df, TEXT), table_path(spark, "passenger_levels", sf_dir))
+    report("label_encode_text", levels=path)
+    return encode.encode_text(df, spark.read.parquet(path), TEXT).drop(*TEXT)
+
+
 # --- reference SQL (DuckDB, tables as views under their own names) ----------------
 
+LABEL_ENCODE_TEXT_SQL = "SELECT PassengerId, " + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL THEN dense_rank() OVER (ORDER BY {c} NULLS LAST) - 1 END AS {c}_code"
+    for c in ["Name", "Sex", "Ticket", "Cabin", "Embarked"]) + " FROM passengers"
+
 COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin",
            "Embarked"]
 TEXT = ["Name", "Sex", "Ticket", "Cabin", "Embarked"]

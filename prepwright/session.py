@@ -41,13 +41,27 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
-def table_path(spark: SparkSession, name: str, source: str) -> str:
+def table_path(spark: SparkSession, name: str, source: str, *tables: str) -> str:
     """Stable location of a persistent table derived from ``source``.
 
     The same source folder always maps to the same table, so reruns find the
-    state (stream checkpoints, versioned tables) left by earlier runs.
+    state (stream checkpoints, versioned tables) left by earlier runs.  State that
+    only holds for the present contents of some ``tables`` of the folder names them:
+    once one is replaced or grows, the location changes and the state is built anew.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def resolved(path: str):
+        path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = path.getFileSystem(conf)
+        return fs, fs.makeQualified(path)
+
+    parts = [resolved(source)[1].toString()]
+    for table in tables:
+        fs, path = resolved(f"{source.rstrip('/')}/{table}.parquet")
+        size = fs.getContentSummary(path)
+        parts.append(f"{table} {size.getFileCount()} {size.getLength()} {fs.getFileStatus(path).getModificationTime()}")
+    digest = hashlib.sha1("\n".join(parts).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/tables/{name}-{digest}"
 
 

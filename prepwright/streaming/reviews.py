@@ -37,13 +37,15 @@ REVIEW_SCHEMA = T.StructType([
 ])
 
 
-def review_stream(spark: SparkSession, folder: str, pattern: str = "course_reviews*.parquet",
+#: Files that one micro-batch takes, so that the first run over a long feed is cut into batches too.
+FILES_PER_BATCH = 200
+
+
+def review_stream(spark: SparkSession, folder: str, pattern: str = "course_reviews.parque[t]",
                   files_per_batch: int | None = None) -> DataFrame:
-    """The feed as a stream: Parquet files of ``folder`` matching ``pattern``, oldest first."""
-    reader = spark.readStream.schema(REVIEW_SCHEMA).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The feed as a stream, oldest files first: tables of ``folder`` matching ``pattern``, each a file or a folder of part files."""
+    reader = spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _run(query) -> None:
@@ -74,7 +76,7 @@ def ingest_reviews(stream: DataFrame, table: str, checkpoint: str) -> None:
 def review_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the feed into the review table (each review exactly once) and return the table."""
     root = table_path(spark, "review_table", sf_dir)
-    ingest_reviews(review_stream(spark, sf_dir, "course_reviews.parquet"), f"{root}/data", f"{root}/_checkpoint")
+    ingest_reviews(review_stream(spark, sf_dir), f"{root}/data", f"{root}/_checkpoint")
     return spark.read.schema(parsed_schema()).parquet(f"{root}/data")
 
 
@@ -127,11 +129,15 @@ def load_or_fit_stats(spark: SparkSession, root: str, batch: DataFrame) -> dict:
 
 
 def stream_fitted_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fit on the batch table, then apply the fitted transform to the feed read as a stream."""
-    root = table_path(spark, "review_transform", sf_dir)
+    """Fit on the batch table, then apply the fitted transform to the feed read as a stream.
+
+    A restart over the same reviews goes on with the same fit.  Once the table has changed, a new fit and a new
+    output table start, so the result always equals the batch transform.
+    """
+    root = table_path(spark, "review_transform", sf_dir, "course_reviews")
     batch = spark.read.schema(REVIEW_SCHEMA).parquet(f"{sf_dir.rstrip('/')}/course_reviews.parquet")
     stats = load_or_fit_stats(spark, root, batch)
-    stream = review_stream(spark, sf_dir, "course_reviews.parquet").dropDuplicates(["review_id"])
+    stream = review_stream(spark, sf_dir).dropDuplicates(["review_id"])
     query = (apply_review_transform(stream, stats).writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
              .start(f"{root}/data"))
@@ -193,7 +199,7 @@ def monitor_nulls(stream: DataFrame, out: str, checkpoint: str) -> None:
 def streaming_null_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Final running rows and NULL cells per column of the feed, re-deliveries included."""
     root = table_path(spark, "review_null_monitor", sf_dir)
-    monitor_nulls(review_stream(spark, sf_dir, "course_reviews.parquet"), f"{root}/counts", f"{root}/_checkpoint")
+    monitor_nulls(review_stream(spark, sf_dir), f"{root}/counts", f"{root}/_checkpoint")
     counts = latest_batch(spark, f"{root}/counts")
     cols = [f.name for f in REVIEW_SCHEMA.fields]
     entries = [F.struct(F.lit(c).alias("column"), F.col("rows").alias("rows"),

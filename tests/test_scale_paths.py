@@ -1,4 +1,4 @@
-"""The large-input paths of ordered fills and exact quantiles, forced on small data, match SQL."""
+"""Ordered fills across many ranges and exact quantiles match SQL."""
 
 from __future__ import annotations
 
@@ -19,24 +19,38 @@ def test_ordered_fill_across_many_ranges(spark, sf001, direction, sql):
     assert_same_rows(out.collect(), duck(sf001).execute(sql).fetchall())
 
 
-def test_exact_quantiles_through_approximate_brackets(spark, sf001):
+PROBS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+
+
+@pytest.mark.parametrize("accuracy,slack", [(100_000, 3.0), (1000, 3.0), (1000, 1e-3)])
+def test_exact_quantiles(spark, sf001, accuracy, slack):
     df = spark.read.parquet(f"{sf001}/course_reviews.parquet")
     cols = ["rating", "progress", "questions_asked"]
-    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    # Groups above 100 values take the bracketed path instead of the [min, max] one.
-    got = quantiles.column_quantiles(df, cols, probs, max_exact_group=100, accuracy=1000)
+    got = quantiles.column_quantiles(df, cols, PROBS, accuracy, slack)
     con = duck(sf001)
     for c in cols:
-        want = con.execute(f"SELECT {', '.join(f'quantile_cont({c}, {q})' for q in probs)} "
+        want = con.execute(f"SELECT {', '.join(f'quantile_cont({c}, {q})' for q in PROBS)} "
                            f"FROM course_reviews").fetchone()
         assert got[c] == pytest.approx(list(want), rel=1e-12), c
 
 
-def test_grouped_quantiles_through_brackets_with_a_hot_group(spark, sf001):
-    df = spark.read.parquet(f"{sf001}/course_reviews.parquet").dropDuplicates(["review_id"])
-    out = quantiles.grouped_quantiles(df, ["course_id"], "progress", [0.5], max_exact_group=50, accuracy=1000)
-    rows = [(r["course_id"], r["value"]) for r in out.collect()]
-    want = duck(sf001).execute(
-        "SELECT course_id, quantile_cont(progress, 0.5) FROM (SELECT DISTINCT ON (review_id) * FROM course_reviews) "
-        "WHERE progress IS NOT NULL GROUP BY course_id").fetchall()
+def test_exact_quantiles_of_few_values(spark):
+    df = spark.createDataFrame([(4.0, None, 7), (1.0, None, None), (float("nan"), None, None)], "a double, b double, c int")
+    assert quantiles.column_quantiles(df, ["a", "b", "c"], [0.0, 0.25, 0.75, 1.0]) == {
+        "a": [1.0, 1.75, 3.25, 4.0], "b": [None] * 4, "c": [7.0] * 4}
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_grouped_quantiles_with_a_hot_group(spark, sf001, limit):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        df = spark.read.parquet(f"{sf001}/course_reviews.parquet").dropDuplicates(["review_id"])
+        out = quantiles.grouped_quantiles(df, ["course_id"], "progress", [0.5, 0.9])
+        rows = [(r["course_id"], r["q"], r["value"]) for r in out.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    want = [row for q in (0.5, 0.9) for row in duck(sf001).execute(
+        f"SELECT course_id, {q}::DOUBLE, quantile_cont(progress, {q}) FROM (SELECT DISTINCT ON (review_id) * FROM course_reviews) "
+        "WHERE progress IS NOT NULL AND course_id IS NOT NULL GROUP BY course_id").fetchall()]
     assert_same_rows(rows, want)

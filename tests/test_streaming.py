@@ -37,3 +37,16 @@ def test_ingest_survives_restart_and_redelivery(spark, sf0001):
     distinct = duckdb.connect().execute(f"SELECT count(DISTINCT review_id) FROM read_parquet('{source}')").fetchone()[0]
     assert out.count() == distinct
     assert out.select("review_id").distinct().count() == distinct
+
+
+def test_one_file_and_part_files_give_the_same(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(reviews, "FILES_PER_BATCH", 2)
+    source = spark.read.parquet(os.path.join(sf0001, "course_reviews.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-parts-")
+    source.repartition(5).write.parquet(os.path.join(work, "course_reviews.parquet"))
+    for job in (reviews.review_stream_ingest, reviews.stream_fitted_transform, reviews.streaming_null_monitor):
+        whole, parts = job(spark, sf0001), job(spark, work)
+        if "rating_std" in whole.columns:  # sums in another order may differ in the last digit
+            whole, parts = (d.selectExpr("review_id", "round(rating_std, 6)", "round(progress_capped, 6)") for d in (whole, parts))
+        assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty() and not parts.isEmpty()
+        assert job(spark, work).count() == parts.count()  # a restart changes nothing
