@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_double, col
 from .missing import null_count_map
 from .profile import column_modes
+from ..report import report
 from ..session import cut_lineage
 from .quantiles import column_quantiles
 
@@ -38,9 +39,9 @@ def null_column_report(df: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
         dropped = {c: nulls[c] > 0 for c in df.columns}
     else:
         dropped = {c: rows > 0 and nulls[c] == rows for c in df.columns}
-    report = df.sparkSession.createDataFrame(
+    found = df.sparkSession.createDataFrame(
         [(c, nulls[c], dropped[c]) for c in df.columns], "column string, nulls bigint, dropped boolean")
-    return report, [c for c in df.columns if not dropped[c]]
+    return found, [c for c in df.columns if not dropped[c]]
 
 
 def drop_null_columns(df: DataFrame, how: str, output_path: str | None = None) -> DataFrame:
@@ -49,10 +50,11 @@ def drop_null_columns(df: DataFrame, how: str, output_path: str | None = None) -
     Returns the report.  The narrowed table keeps every row and the remaining
     columns in their original order.
     """
-    report, kept = null_column_report(df, how)
+    found, kept = null_column_report(df, how)
     if output_path is not None:
         df.select(*[col(c) for c in kept]).write.mode("errorifexists").parquet(output_path)
-    return report
+        report(f"drop_columns_{how}_null", table=output_path, columns=len(kept))
+    return found
 
 
 # --- constant and statistic fills -----------------------------------------------

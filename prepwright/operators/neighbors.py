@@ -1,8 +1,8 @@
 """Exact k-nearest-neighbour join without a cross join.
 
 Spark has no kNN join, and a cross join (or all pairs within a group) is
-quadratic.  This join is exact and stays close to linear for low-dimensional
-data:
+quadratic.  This join is exact.  It splits on one direction only, so on data that spreads in
+many directions the candidates within a query's reach still grow with the table:
 
 1. **Copies.**  Candidates that share one location keep only their ``K``
    smallest ids (a query never needs more from one point), and queries are
@@ -10,9 +10,9 @@ data:
    whatever its multiplicity (the ``row_number`` limit runs partially on the
    map side before any shuffle).
 2. **Slabs.**  Every location is projected on a unit direction weighted by
-   the per-feature spread.  ``repartitionByRange`` cuts the projection into
-   ordered slabs of about ``slab_rows`` candidates; the assignment is written
-   to the checkpoint folder so it never changes on recomputation.
+   the per-feature spread.  ``repartitionByRange`` cuts the projection into long
+   stretches, and each stretch into slabs of about ``slab_rows`` candidates; the assignment
+   is written to the checkpoint folder so it never changes on recomputation.
 3. **Round one.**  Each slab's queries meet the candidates of the slab and its
    two neighbours in a ``cogroup``; numpy computes distances in column order
    and keeps each query's ``K`` best by ``(distance, id)``.
@@ -41,6 +41,8 @@ from ..functions.columns import col
 from ..report import report
 from ..session import cut_lineage, ship_package
 
+# Candidates to a Spark partition; each holds many slabs.
+STRETCH_ROWS = 500_000
 # Largest number of slab blocks in the coarse index used by the second round.
 INDEX_BLOCKS = 10_000
 
@@ -156,18 +158,23 @@ def knn_join(
     # 1. Copies: at most K candidates per location, queries by location.
     loc_w = Window.partitionBy(*[F.col(f) for f in feats]).orderBy("nid")
     capped = c.withColumn("_rn", F.row_number().over(loc_w)).where(F.col("_rn") <= K).drop("_rn")
-    loc_key = F.xxhash64(*[F.col(f) for f in feats])
-    qloc = q.select(*[F.col(f) for f in feats]).distinct().withColumn("loc", loc_key)
+    qloc = q.groupBy(*[F.col(f) for f in feats]).agg(F.min("qid").alias("loc"))
 
     # 2. Slabs along a unit projection.
     w, n_cand = _direction(capped, feats)
     proj = sum((F.col(f) * F.lit(wi) for f, wi in zip(feats, w)), F.lit(0.0))
-    slabs = max(1, -(-n_cand // slab_rows))
     both = (qloc.select(F.lit(True).alias("_isq"), F.col("loc"), F.lit(None).cast("long").alias("nid"), *feats)
             .unionByName(capped.select(F.lit(False).alias("_isq"), F.lit(None).cast("long").alias("loc"),
                                        "nid", *feats)))
-    both = both.withColumn("_p", proj).repartitionByRange(slabs, "_p").withColumn("_slab", F.spark_partition_id())
-    both = cut_lineage(both)
+    stretches = max(1, -(-n_cand // STRETCH_ROWS))
+    both = both.withColumn("_p", proj).repartitionByRange(stretches, "_p").withColumn("_stretch", F.spark_partition_id())
+    place = F.row_number().over(Window.partitionBy("_stretch").orderBy("_p")) - 1
+    both = cut_lineage(both.withColumn("_in", F.floor(place / F.lit(2 * slab_rows))))
+    # Slabs are numbered through all stretches; the table of first numbers has one row per stretch.
+    earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    numbers = both.groupBy("_stretch").agg((F.max("_in") + 1).alias("_n")).select(
+        "_stretch", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    both = both.join(F.broadcast(numbers), "_stretch").withColumn("_slab", F.col("_before") + F.col("_in"))
 
     def fresh(names):
         # New attribute ids: both sides of a cogroup come from one table.
@@ -180,7 +187,7 @@ def knn_join(
         F.min(F.when(~F.col("_isq"), F.col("_p"))).alias("_pmin"),
         F.max(F.when(~F.col("_isq"), F.col("_p"))).alias("_pmax"),
         F.min("_p").alias("_amin"), F.max("_p").alias("_amax"))
-    # Range partitions are ordered: every row of a slab lies at or below every
+    # Slabs are ordered: every row of a slab lies at or below every
     # row of any later slab.  So all candidates left of slabs s - 1 .. s + 1
     # lie at or below the largest projection in slab s - 2, or (if that slab
     # is empty) the smallest in slab s - 1, or (if that is empty too) the
@@ -189,6 +196,8 @@ def knn_join(
     # Equi-joins on shifted slab ids give the bounds without a global window.
     span = bounds.where(F.col("_pmin").isNotNull()).agg(F.min("_slab").alias("lo"), F.max("_slab").alias("hi")).first()
 
+    slabs = (span["hi"] or 0) + 1
+
     def shifted(by: int, value: str, alias: str) -> DataFrame:
         return bounds.select((F.col("_slab") + by).alias("_slab"), F.col(value).alias(alias))
     left = F.when(F.col("_slab") - 2 >= F.lit(span["lo"]), F.coalesce("_l2", "_l1", "_amin"))
@@ -236,7 +245,7 @@ def knn_join(
         done = done.unionByName(extra)
 
     # Back from locations to query ids; drop each query itself when asked.
-    out = q.withColumn("loc", loc_key).select("qid", "loc").join(done, "loc").drop("loc")
+    out = q.join(qloc, feats).select("qid", "loc").join(done, "loc").drop("loc")
     if exclude_self:
         out = out.where(F.col("qid") != F.col("nid"))
     rank = Window.partitionBy("qid").orderBy("dist", "nid")

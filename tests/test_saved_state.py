@@ -7,8 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from prepwright.operators import profile
-from prepwright.plans import churn
+from prepwright.operators import encode, profile
+from prepwright.plans import applications, churn, diabetes
 from prepwright.report import last
 from prepwright.session import table_path
 
@@ -47,3 +47,35 @@ def test_location_does_not_depend_on_the_current_folder(spark, monkeypatch):
 def test_empty_text_counts_as_a_value(spark):
     df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "t string")
     assert profile.approx_distinct_counts(df).first()["n_distinct_approx"] == 3
+
+
+def test_narrowed_table_is_written_where_the_job_says(spark, sf0001):
+    rows = applications.drop_columns_any_null(spark, sf0001).collect()
+    written = spark.read.parquet(last("drop_columns_any_null")["table"])
+    assert written.columns == [r["column"] for r in rows if not r["dropped"]]
+    assert written.count() == spark.read.parquet(os.path.join(sf0001, "applications.parquet")).count()
+
+
+def test_corrections_merged_twice_change_nothing(spark, sf0001):
+    first, second = (churn.charge_correction_upsert(spark, sf0001) for _ in range(2))
+    assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+
+
+def test_importances_add_up_and_are_ranked(spark, sf0001):
+    found = diabetes.feature_importance(spark, sf0001).toPandas().sort_values("rank")
+    assert abs(found["importance"].sum() - 1) < 1e-9
+    assert found["rank"].tolist() == list(range(1, len(found) + 1)) and found["importance"].is_monotonic_decreasing
+
+
+def test_churn_preparation_encodes_long_level_lists(spark, sf0001):
+    export = spark.read.parquet(os.path.join(sf0001, "subscribers.parquet"))
+    kinds = F.concat(F.lit("kind "), (F.abs(F.xxhash64("customerID")) % 15).cast("string"))
+    export = export.withColumn("PaymentMethod", kinds)
+    columns = churn.ChurnPreparation.fit(export).transform(export).columns
+    assert sum(c.startswith("PaymentMethod_kind") for c in columns) == 14
+
+
+def test_codes_of_more_levels_than_a_literal_list_holds(spark):
+    df = spark.range(12_000).select("id", F.format_string("%06d", "id").alias("t"))
+    coded = encode.encode_text(df, encode.text_levels(df, ["t"]), ["t"])
+    assert coded.where("t_code = id").count() == 12_000
