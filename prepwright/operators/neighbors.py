@@ -168,8 +168,10 @@ def knn_join(
                                        "nid", *feats)))
     stretches = max(1, -(-n_cand // STRETCH_ROWS))
     both = both.withColumn("_p", proj).repartitionByRange(stretches, "_p").withColumn("_stretch", F.spark_partition_id())
-    place = F.row_number().over(Window.partitionBy("_stretch").orderBy("_p")) - 1
-    both = cut_lineage(both.withColumn("_in", F.floor(place / F.lit(2 * slab_rows))))
+    # A slab ends after slab_rows candidates; a query counts as a quarter of one, which bounds the queries too.
+    filled = F.sum(F.when(F.col("_isq"), 0.25).otherwise(1.0)).over(
+        Window.partitionBy("_stretch").orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = cut_lineage(both.withColumn("_in", F.floor(filled / F.lit(slab_rows))))
     # Slabs are numbered through all stretches; the table of first numbers has one row per stretch.
     earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     numbers = both.groupBy("_stretch").agg((F.max("_in") + 1).alias("_n")).select(
