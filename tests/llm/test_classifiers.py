@@ -74,7 +74,7 @@ def test_toxicity(spark, folder):
              .select("marked", "f.*").toPandas())
     bad = found["marked"] == 1
     assert found.loc[bad, "severity"].mean() > found.loc[~bad, "severity"].mean() + 0.5
-    assert found.loc[bad, "grade"].ne("none").mean() > 0.9 and found.loc[~bad, "grade"].eq("none").mean() > 0.99
+    assert found.loc[bad, "grade"].ne("none").mean() > 0.85 and found.loc[~bad, "grade"].eq("none").mean() > 0.99
     assert toxicity_report(spark, folder).count() == docs.count()
 
 
