@@ -3,8 +3,8 @@
 Texts with equal shingle sets collapse to one representative.  Each representative falls into 32
 banded buckets.  In a bucket only edges to one centre are tested, so a bucket of n texts costs n - 1
 comparisons, not n squared.  The centre is the text whose buckets are fullest, usually the original
-of a family of copies.  Every edge is confirmed on the full shingle sets.  A second round tests the texts
-that the first left apart although they share a bucket.
+of a family of copies.  Every edge is confirmed on the full shingle sets.  A second round finds the
+links between texts that the first left apart although they share a bucket.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepwright.llm.common import load, stored
@@ -21,8 +21,6 @@ from prepwright.llm.shingles import band_keys, shingle_set, signature, similar
 from prepwright.session import cut_lineage
 
 PERCENT = 75
-#: In the second round, buckets of up to so many texts have all their open pairs tested.
-SMALL_BUCKET = 16
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
@@ -82,26 +80,42 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = found.select("doc_id", "label")
 
 
-def _second_round(members: DataFrame, labels: DataFrame, centres: DataFrame) -> DataFrame:
-    """Edges between texts that share a bucket but not yet a component.
+def _open_documents(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents (doc_id, label) of the buckets that still hold more than one component."""
+    placed = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    spread = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return placed.join(spread.select("key"), "key").select("doc_id", "label").distinct()
+
+
+def _rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every pair of documents (doc_id, label) that can be similar and has different labels, by prefix filtering.
 
-    Small buckets have every such pair tested; large ones get a new centre outside the first centre's component.
+    Put the shingles of all sets in one order, rare ones first.  Two sets that are similar enough then share a shingle
+    among the first quarter of each, with enough shingles after it for the overlap they need.  A passage that many
+    documents hold comes last, so it makes no pairs by itself.
     """
-    placed = (members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
-    spread = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_members = cut_lineage(placed.join(spread.select("key"), "key"))
-    small = open_members.where(F.col("n") <= SMALL_BUCKET).select("key", "doc_id", "label")
-    pairs = (small.select("key", F.col("doc_id").alias("a"), F.col("label").alias("label_a"))
-             .join(small.select("key", F.col("doc_id").alias("b"), "label"), "key")
-             .where("a < b AND label_a <> label").select("a", "b"))
-    large = open_members.where(F.col("n") > SMALL_BUCKET)
-    first = centres.join(labels.withColumnRenamed("doc_id", "centre"), "centre", "left").select(
-        "key", F.coalesce("label", "centre").alias("centre_label"))
-    outside = large.join(first, "key").where("label <> centre_label")
-    second = outside.groupBy("key").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("a"),
-                                        F.max_by("label", F.struct("weight", -F.col("doc_id"))).alias("label_a"))
-    stars = large.join(second, "key").where("label <> label_a").select("a", F.col("doc_id").alias("b"))
-    return pairs.union(stars).distinct()
+
+    @F.pandas_udf("array<long>")
+    def shingles(found: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t).view("int64") for t in found], dtype=object)
+
+    sets = texts.join(open_docs, "doc_id").select("doc_id", "label", shingles.asNondeterministic()("text").alias("set"))
+    rows = stored(sets.select("doc_id", "label", F.size("set").alias("size"), F.explode("set").alias("shingle")), "shingles")
+    owners = rows.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("label").alias("low"),
+                                         F.max("label").alias("high")).where("owners > 1")
+    own = Window.partitionBy("doc_id")
+    # Shingles of a single document come first in the order but find no partner, so they are only counted.
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("owners", "shingle"))
+    first = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
+    prefix = (rows.join(owners, "shingle").withColumn("place", place).where(F.col("place") <= first)
+              .where("low < high").select("shingle", "doc_id", "label", (F.col("size") - F.col("place") + 1).alias("rest"), "size"))
+    prefix = cut_lineage(prefix)
+    left, right = prefix.alias("l"), prefix.alias("r")
+    needed = F.col("l.size") + F.col("r.size")
+    return left.join(right, "shingle").where(
+        (F.col("l.doc_id") < F.col("r.doc_id")) & (F.col("l.label") != F.col("r.label"))
+        & ((100 + PERCENT) * F.least("l.rest", "r.rest") >= PERCENT * needed)
+    ).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -130,7 +144,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = stored(docs.join(weights.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
     links = cut_lineage(_confirmed(edges, texts))
     labels = connected_components(links)
-    more = cut_lineage(_confirmed(_second_round(members, labels, centres), texts))
+    more = cut_lineage(_confirmed(_rare_shingle_pairs(_open_documents(members, labels), texts), texts))
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 

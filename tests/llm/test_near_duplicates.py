@@ -83,6 +83,20 @@ def test_copies_and_odd_rows(spark):
     assert near_duplicate_groups(docs.limit(0)).isEmpty()
 
 
+def test_pairs_inside_one_large_bucket(spark):
+    """Many texts share most of a passage without being similar; each has one partner that is."""
+    rng = random.Random(5)
+    shared = [f"s{k}" for k in range(320)]
+    texts = []
+    for pair in range(150):
+        own = [f"p{pair}w{k}" for k in range(90)]
+        texts.append((2 * pair, " ".join(shared + own)))
+        own[rng.randrange(90)] = "changed"
+        texts.append((2 * pair + 1, " ".join(shared + own)))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i, _ in texts}
+
+
 @pytest.mark.parametrize("table", ["sf0.01", "sf0.1"])
 def test_all_documents(spark, table):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], table, "documents.parquet"))
