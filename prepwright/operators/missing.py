@@ -124,8 +124,3 @@ def nullity_correlation(df: DataFrame) -> DataFrame:
     cols = [c for c in df.columns if 0 < nulls[c] < rows]
     flags = df.select(*[null_flag(c).alias(c) for c in cols])
     return correlation_matrix(flags, cols).select("col_a", "col_b", "r")
-
-
-def missing_randomness(df: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs whose gaps look random: |indicator correlation| below ``threshold``."""
-    return nullity_correlation(df).withColumn("random", F.abs(F.col("r")) < threshold)

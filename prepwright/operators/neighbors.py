@@ -65,11 +65,12 @@ def _topk_rows(Q: np.ndarray, C: np.ndarray, cid: np.ndarray, K: int, chunk: int
             kth = np.partition(s, kk - 1, axis=1)[:, kk - 1]
         else:
             kth = s.max(axis=1)
-        for r in range(q.shape[0]):
-            cand = np.nonzero(s[r] <= kth[r])[0]
-            order = np.lexsort((cid[cand], s[r, cand]))[:kk]
-            idx_out[start + r] = cand[order]
-            sq_out[start + r] = s[r, cand[order]]
+        # Candidates up to the kth distance, ties included, sorted by query, distance and id in one go.
+        row, cand = np.nonzero(s <= kth[:, None])
+        order = np.lexsort((cid[cand], s[row, cand], row))
+        best = order[np.searchsorted(row, np.arange(len(q)))[:, None] + np.arange(kk)]
+        idx_out[start:start + len(q)] = cand[best]
+        sq_out[start:start + len(q)] = s[np.arange(len(q))[:, None], cand[best]]
     return idx_out, sq_out
 
 
@@ -253,25 +254,3 @@ def knn_join(
     rank = Window.partitionBy("qid").orderBy("dist", "nid")
     out = out.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") <= k).drop("_rn")
     return out
-
-
-def brute_force_knn(queries: pd.DataFrame, candidates: pd.DataFrame, features: Sequence[str], k: int,
-                    query_id: str = "id", cand_id: str = "id", exclude_self: bool = False,
-                    factor: float = 1.0) -> pd.DataFrame:
-    """All-pairs reference on small pandas frames (tests only)."""
-    rows = []
-    C = candidates[list(features)].to_numpy(dtype=np.float64)
-    cid = candidates[cand_id].to_numpy(dtype=np.int64)
-    for _, r in queries.iterrows():
-        qv = r[list(features)].to_numpy(dtype=np.float64)
-        s = np.zeros(len(C))
-        for j in range(len(features)):
-            d = qv[j] - C[:, j]
-            s += d * d
-        keep = np.ones(len(C), dtype=bool)
-        if exclude_self:
-            keep = cid != int(r[query_id])
-        order = np.lexsort((cid[keep], s[keep]))[:k]
-        for i in order:
-            rows.append((int(r[query_id]), int(cid[keep][i]), float(np.sqrt(factor * s[keep][i]))))
-    return pd.DataFrame(rows, columns=["qid", "nid", "dist"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from prepwright.operators.neighbors import brute_force_knn, knn_join
+from prepwright.operators.neighbors import knn_join
 from prepwright.report import last
 
 
@@ -18,12 +18,22 @@ def _points(seed: int) -> pd.DataFrame:
     return pd.DataFrame({"id": np.arange(len(xyz), dtype=np.int64), "a": xyz[:, 0], "b": xyz[:, 1], "c": xyz[:, 2]})
 
 
+def _brute_force_knn(pdf: pd.DataFrame, features: list[str], k: int) -> pd.DataFrame:
+    """The k nearest other rows of every row, by comparing all pairs."""
+    points, ids, rows = pdf[features].to_numpy(), pdf["id"].to_numpy(), []
+    for own, point in zip(ids, points):
+        dist = np.sqrt(((points - point) ** 2).sum(axis=1))
+        order = [i for i in np.lexsort((ids, dist)) if ids[i] != own][:k]
+        rows += [(own, ids[i], dist[i]) for i in order]
+    return pd.DataFrame(rows, columns=["qid", "nid", "dist"])
+
+
 def test_knn_join_matches_brute_force_with_second_round(spark):
     pdf = _points(5)
     df = spark.createDataFrame(pdf)
     got = knn_join(df, df, ["a", "b", "c"], 5, exclude_self=True, slab_rows=32).toPandas()
     assert last("knn_join")["second_round"] > 0
-    want = brute_force_knn(pdf, pdf, ["a", "b", "c"], 5, exclude_self=True)
+    want = _brute_force_knn(pdf, ["a", "b", "c"], 5)
     got = got.sort_values(["qid", "dist", "nid"]).reset_index(drop=True)
     want = want.sort_values(["qid", "dist", "nid"]).reset_index(drop=True)
     assert len(got) == len(want) == 5 * len(pdf)
