@@ -2,13 +2,14 @@
 
 All grades share one weight per word; only the thresholds between grades differ.  Labels tell toxic from not
 toxic.  Toxic training texts are divided into mild and severe by how many different words that mark toxic texts
-they use.
+they use.  Most toxic texts hold several such words, which share the weight between them.  So a word that is often
+seen and hardly ever in other texts also counts by itself: one such word makes a text toxic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,10 @@ VOCABULARY = 4096
 #: A feature word occurs in at least so many toxic texts and leans by so many standard errors.
 LEAST_TEXTS = 3
 LEAST_LEAN = 4.5
+#: A word suffices alone if at least this share of the texts with it is toxic.  One text and this part of all toxic texts
+#: count as further texts with the word that are not: copies of a few toxic texts make many a harmless word look toxic.
+LEAST_SHARE = 0.8
+DOUBT = 0.01
 GRADES = ["none", "mild", "severe"]
 
 
@@ -35,10 +40,11 @@ def letters_only(text: str | None) -> list[bytes]:
 
 @dataclass
 class SeverityModel:
-    """A weight per word and the thresholds between neighbouring grades."""
+    """A weight per word, the thresholds between neighbouring grades and the toxic share of words that suffice alone."""
 
     weights: dict[bytes, float]
     thresholds: np.ndarray
+    alone: dict[bytes, float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.words = frozenset(self.weights)
@@ -47,7 +53,9 @@ class SeverityModel:
         """Probability that the text's grade is above 0, above 1 and so on."""
         found = self.words.intersection(letters_only(text))
         total = sum(self.weights[w] for w in sorted(found))
-        return 1 / (1 + np.exp(np.clip(self.thresholds - total, -30, 30)))
+        above = 1 / (1 + np.exp(np.clip(self.thresholds - total, -30, 30)))
+        above[0] = max(above[0], *(self.alone.get(w, 0) for w in found), 0)
+        return above
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, width: int, grades: np.ndarray, steps: int = 400,
@@ -132,7 +140,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     counts = table["columns"].map(len).to_numpy()
     columns = np.concatenate([np.asarray(c, dtype=int) for c in table["columns"]])
     weights, thresholds = fit_ordinal(np.repeat(np.arange(len(table)), counts), columns, len(vocabulary), grades)
-    return SeverityModel(dict(zip(vocabulary, weights.tolist())), thresholds)
+    shares = {bytes(r["word"]): r["bad"] / (r["bad"] + r["fine"] + 1 + DOUBT * bad) for r in found}
+    return SeverityModel(dict(zip(vocabulary, weights.tolist())), thresholds,
+                         {w: share for w, share in shares.items() if share >= LEAST_SHARE})
 
 
 def severity_of(model: SeverityModel, spark: SparkSession, text: Column) -> Column:

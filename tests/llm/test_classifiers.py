@@ -78,6 +78,22 @@ def test_toxicity(spark, folder):
     assert toxicity_report(spark, folder).count() == docs.count()
 
 
+def test_one_abusive_word_is_toxic(spark, folder):
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 0
+    model = fit_severity(docs, labels.where(~unseen))
+    abuse = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
+    words = F.array_intersect(F.split(F.lower("text"), "[^a-z]+"), F.array(*map(F.lit, abuse)))
+    new = docs.join(labels.where(~unseen & F.col("toxic").isNotNull()), "doc_id", "left_anti")
+    lone = new.where(F.size(words) == 1).select("text")
+    # Made up for the test: texts marked as not toxic, with one abusive word put behind them.
+    fine = docs.join(labels.where(unseen & (F.col("toxic") == 0)), "doc_id").select(F.concat("text", F.lit(" You idiot.")).alias("text"))
+    for texts in (lone, fine):
+        found = [r["f"]["toxic"] for r in texts.select(severity_of(model, spark, F.col("text")).alias("f")).collect()]
+        assert len(found) > 10 and all(found)
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = documents(spark, odd())
     labels = spark.createDataFrame([(5, 1), (6, 0), (7, None), (None, 1)], "doc_id long, toxic int")
