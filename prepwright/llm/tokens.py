@@ -34,15 +34,16 @@ class WordEncoder:
     """Encode texts to little-endian 32-bit ids.
 
     The vocabulary's split pattern starts a new token at a space or line feed, unless white space stands on both
-    sides of it.  Such texts are encoded whole.  All others are encoded word by word, each with the space or line
-    feed in front of it, and most words are in the cache.
+    sides of it.  Such texts are encoded whole, as are those that spell out a token added to the vocabulary, such as
+    <|endoftext|>, which has one id wherever it stands.  All others are encoded word by word, each with the space or
+    line feed in front of it, and most words are in the cache.
     """
 
     _open: dict[str, WordEncoder] = {}
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -97,6 +98,9 @@ class WordEncoder:
         for k, text in enumerate(texts):
             if not text:
                 continue
+            if any(token in text for token in self.added):
+                whole.append(k)
+                continue
             # A line feed in front makes the first word like any other; its id is dropped again below.
             text = "\n" + text
             words = text.replace("\n", " \n").split(" ")

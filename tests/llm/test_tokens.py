@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from prepwright.llm.tokens import WordEncoder, tokenizer_path
 
@@ -12,11 +15,15 @@ PARTS = ["a", "Wort", "it's", "'re", " ", "  ", "\n", "\n\n", "\n\n\n", "\t", "\
          "1234", "&&&", "...", "<|endoftext|>", "🙂", ".", "x|y"]
 
 
+@cache
+def _tokenizer():
+    return Tokenizer.from_file(tokenizer_path())
+
+
 def _same(texts):
-    encoder = WordEncoder.shared(tokenizer_path())
-    got = encoder.encode(texts)
+    got = WordEncoder.shared(tokenizer_path()).encode(texts)
     for text, ids in zip(texts, got, strict=True):
-        want = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        want = _tokenizer().encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(ids, dtype="<u4").tolist() == want, repr(text)
 
 
@@ -32,6 +39,13 @@ def test_any_text(texts):
     _same(texts)
 
 
+def test_added_token_has_one_id():
+    texts = ["<|endoftext|>", "one <|endoftext|> two", "one<|endoftext|>\n\ntwo", "one two"]
+    _same(texts)
+    end = _tokenizer().token_to_id("<|endoftext|>")
+    assert [np.frombuffer(ids, dtype="<u4").tolist().count(end) for ids in WordEncoder.shared(tokenizer_path()).encode(texts)] == [1, 1, 1, 0]
+
+
 def test_null_long_and_full_cache(monkeypatch):
     monkeypatch.setattr("prepwright.llm.tokens.CACHE_WORDS", 5)
     for k in range(4):
