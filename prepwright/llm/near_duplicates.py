@@ -13,7 +13,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepwright.llm.common import load, stored
@@ -23,6 +23,11 @@ from prepwright.session import cut_lineage
 PERCENT = 75
 
 
+def _document() -> Column:
+    """Key of a document: rows with the same doc_id and text are one document, other texts under that doc_id are others."""
+    return F.xxhash64("doc_id", "text").alias("document")
+
+
 def _sketched(docs: DataFrame) -> DataFrame:
     """Set size, digest of the whole set and bucket keys of each document."""
 
@@ -38,7 +43,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 rows.append((0, None, None))
         return pd.DataFrame(rows, columns=["n_shingles", "digest", "bands"])
 
-    return docs.select("doc_id", sketch.asNondeterministic()("text").alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", "document", sketch.asNondeterministic()("text").alias("s")).select("doc_id", "document", "s.*")
 
 
 def _confirmed(edges: DataFrame, texts: DataFrame) -> DataFrame:
@@ -118,50 +123,71 @@ def _rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame) -> DataFrame:
     ).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Group documents (doc_id, text) that share at least 75% of their distinct five-word shingles.
+def _first(doc_id: str, document: str) -> Column:
+    """The document with the smallest doc_id; those without one come last."""
+    return F.min(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("doc_id"), F.col(document).alias("document")))
 
-    Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links) and kept (whether that is
-    the document itself).  Null and blank texts have no shingles and stay alone, as do rows without an id.  Rows that repeat a doc_id
-    share one fate.
-    """
-    docs = docs.select("doc_id", "text")
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The columns of near_duplicate_groups and the document key of every row."""
+    docs = docs.select("doc_id", "text", _document())
     sketches = stored(_sketched(docs), "sketches")
     classes = cut_lineage(sketches.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("class_id"), F.count("*").alias("copies")))
+        _first("doc_id", "document").alias("first"), F.count("*").alias("copies"))
+        .select("digest", "copies", F.col("first.doc_id").alias("class_id"), F.col("first.document").alias("node")))
 
-    single = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    banded = single.dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("key"))
+    # Links are between document keys, which stand in the column doc_id until the groups are known.
+    single = sketches.join(classes.select(F.col("node").alias("document")), "document", "left_semi")
+    banded = single.dropDuplicates(["document"]).select(F.col("document").alias("doc_id"), F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = cut_lineage(banded.join(shared, "key"))
     weights = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     members = cut_lineage(members.join(weights, "doc_id"))
     centres = cut_lineage(members.groupBy("key").agg(
-        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("centre")))
+        F.max_by("doc_id", F.struct("weight", "doc_id")).alias("centre")))
     edges = (members.join(centres, "key").where("doc_id <> centre")
              .select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct())
 
-    texts = stored(docs.join(weights.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
+    texts = stored(docs.select(F.col("document").alias("doc_id"), "text").join(weights.select("doc_id"), "doc_id", "left_semi")
+                   .dropDuplicates(["doc_id"]), "candidates")
     links = cut_lineage(_confirmed(edges, texts))
     labels = connected_components(links)
     more = cut_lineage(_confirmed(_rare_shingle_pairs(_open_documents(members, labels), texts), texts))
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
-    found = sketches.select("doc_id", "n_shingles", "digest").join(
-        classes.where("copies > 1").select("digest", "class_id"), "digest", "left")
-    found = found.withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    labels = labels.select(F.col("doc_id").alias("class_id"), "label")
-    component = F.coalesce("label", "class_id")
-    own = F.coalesce(F.col("doc_id") == component, F.lit(True))
-    return found.join(labels, "class_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), own.alias("kept"))
+    linked = classes.join(labels.withColumnRenamed("doc_id", "node"), "node").select("node", "class_id", "label")
+    firsts = linked.groupBy("label").agg(_first("class_id", "node").alias("first"))
+    linked = linked.join(firsts, "label").select("node", "first")
+    found = sketches.select("doc_id", "document", "n_shingles", "digest").join(
+        classes.where("copies > 1").select("digest", "class_id", "node"), "digest", "left")
+    found = found.withColumn("class_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")))
+    found = found.withColumn("node", F.coalesce("node", "document")).join(linked, "node", "left")
+    component = F.when(F.col("first").isNull(), F.col("class_id")).otherwise(F.col("first.doc_id"))
+    return found.select("doc_id", "document", "n_shingles", component.alias("component_id"),
+                        (F.col("document") == F.coalesce("first.document", "node")).alias("kept"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Group documents (doc_id, text) that share at least 75% of their distinct five-word shingles.
+
+    Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links) and kept (whether that is
+    the document itself).  Null and blank texts have no shingles and stay alone.  Rows that repeat a doc_id and its
+    text are one document and share one fate; different texts under one doc_id are different documents.
+    """
+    return _grouped(docs).drop("document")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, with its columns unchanged: the one with the smallest doc_id."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """One row of each group, with its columns unchanged: one with the smallest doc_id."""
+    found = cut_lineage(_grouped(docs).where("n_shingles > 0").groupBy("document", "kept").agg(F.count("*").alias("copies"))
+                        .where("NOT kept OR copies > 1"))
+    rows = docs.select(F.struct("*").alias("row"), _document())
+    left = rows.join(found, "document", "left_anti")
+    repeated = found.where("kept")
+    if not repeated.isEmpty():
+        left = left.union(rows.join(repeated, "document", "left_semi").dropDuplicates(["document"]))
+    return left.select("row.*")
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,6 +83,15 @@ def test_copies_and_odd_rows(spark):
     assert near_duplicate_groups(docs.limit(0)).isEmpty()
 
 
+def test_repeated_rows_and_shared_ids(spark):
+    long = " ".join(f"w{k}" for k in range(100))
+    texts = [(1, "delivered twice"), (1, "delivered twice"), (2, long), (3, f"{long} more"), (3, "a text of its own"), (4, "the first under this id"),
+             (4, "the second under this id"), (5, "the second under this id"), (None, "no id"), (None, "no id"), (6, ""), (6, "")]
+    left = [(r["doc_id"], r["text"]) for r in without_near_duplicates(documents(spark, texts)).collect()]
+    want = [texts[0], texts[2], *texts[4:7], texts[8], *texts[10:]]
+    assert sorted(left, key=str) == sorted(want, key=str)
+
+
 def test_pairs_inside_one_large_bucket(spark):
     """Many texts share most of a passage without being similar; each has one partner that is."""
     rng = random.Random(5)
