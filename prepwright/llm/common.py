@@ -11,6 +11,8 @@ from prepwright.sources.tables import read_table
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256)
 )
+#: Lower-cases A-Z and leaves all other bytes of UTF-8 text.
+LOWER_BYTES = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
 def word_list(text: str | None) -> list[bytes]:
