@@ -68,18 +68,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Smallest id reachable over links (a, b), for every id that has one: doc_id, label.
 
     Labels spread to neighbours and then jump to their label's own label, so the number of rounds grows with the
-    logarithm of a chain's length.  Each round ends in a reliable checkpoint.
+    logarithm of a chain's length.  Each round ends in a written table, whose size is known: estimates that multiply
+    from round to round would soon take longer to work out than the labels.
     """
-    both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = cut_lineage(both.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("near"))
-                         .select("doc_id", F.least("doc_id", "near").alias("label")))
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    labels = stored(both.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("near"))
+                    .select("doc_id", F.least("doc_id", "near").alias("label")), "labels")
     while True:
         near = (both.join(labels.withColumnRenamed("doc_id", "b"), "b")
                 .groupBy(F.col("a").alias("doc_id")).agg(F.min("label").alias("near")))
         spread = labels.join(near, "doc_id").select("doc_id", "label", F.least("label", "near").alias("lower"))
         jump = labels.select(F.col("doc_id").alias("lower"), F.col("label").alias("jump"))
-        found = cut_lineage(spread.join(jump, "lower", "left")
-                            .select("doc_id", F.least("lower", "jump").alias("label"), F.col("label").alias("old")))
+        found = stored(spread.join(jump, "lower", "left")
+                       .select("doc_id", F.least("lower", "jump").alias("label"), F.col("label").alias("old")), "labels")
         if found.where("label < old").isEmpty():
             return found.select("doc_id", "label")
         labels = found.select("doc_id", "label")

@@ -56,17 +56,17 @@ def _word_hashes(data: bytes) -> np.ndarray:
     return _mix((total[end] - total[start]) * down[start])
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct shingle hashes of a text."""
+def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
+    """Sorted distinct hashes of a text's shingles of ``width`` words, five at most."""
     data = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER)
     if not data.strip():
         return np.empty(0, dtype=_U)
     words = _word_hashes(data)
-    n = max(1, len(words) - WIDTH + 1)
+    n = max(1, len(words) - width + 1)
     total = np.zeros(n, dtype=_U)
-    for k in range(min(WIDTH, len(words))):
+    for k in range(min(width, len(words))):
         total += words[k: k + n] * _POSITION[k]
-    if len(words) < WIDTH:
+    if len(words) < width:
         total += _U(len(words))
     return np.unique(_mix(total))
 
