@@ -39,7 +39,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the remaining documents into training sequences."""
-    return pack(docs)
+    return pack(docs, cached_words=CACHED_WORDS)
+
+
+#: The workers that pack still hold the models of the stages before, so they keep fewer encoded words than usual.
+CACHED_WORDS = 60_000
 
 
 STAGES = [

@@ -107,8 +107,14 @@ def language_of(dictionaries: dict[str, bytes], spark: SparkSession, text: Colum
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """Documents whose language is clear, with their columns unchanged."""
-    guess = language_of(learn_dictionaries(docs), docs.sparkSession, F.col("text"))
+    """Documents whose language is clear, with their columns unchanged.
+
+    If no document has both a text and a language, there is nothing to learn from and all documents stay.
+    """
+    dictionaries = learn_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    guess = language_of(dictionaries, docs.sparkSession, F.col("text"))
     rows = docs.select(F.struct("*").alias("row"), guess.alias("guess"))
     return rows.where((F.col("guess.lang") != UNKNOWN) & (F.col("guess.score") >= LEAST_SCORE)).select("row.*")
 

@@ -115,13 +115,16 @@ def _rare_shingle_pairs(open_docs: DataFrame, texts: DataFrame) -> DataFrame:
     first = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
     prefix = (rows.join(owners, "shingle").withColumn("place", place).where(F.col("place") <= first)
               .where("low < high").select("shingle", "doc_id", "label", (F.col("size") - F.col("place") + 1).alias("rest"), "size"))
-    prefix = cut_lineage(prefix)
-    left, right = prefix.alias("l"), prefix.alias("r")
+    # Documents of a shingle's largest component only meet those outside it, so a family of copies makes no pairs by itself.
+    main = (prefix.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle")
+            .agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count("*").alias("labels")).where("labels > 1").drop("labels"))
+    prefix = cut_lineage(prefix.join(main, "shingle"))
+    left, right = prefix.where("label <> main").alias("l"), prefix.alias("r")
     needed = F.col("l.size") + F.col("r.size")
+    once = (F.col("r.label") == F.col("r.main")) | (F.col("l.doc_id") < F.col("r.doc_id"))
     return left.join(right, "shingle").where(
-        (F.col("l.doc_id") < F.col("r.doc_id")) & (F.col("l.label") != F.col("r.label"))
-        & ((100 + PERCENT) * F.least("l.rest", "r.rest") >= PERCENT * needed)
-    ).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+        once & (F.col("l.label") != F.col("r.label")) & ((100 + PERCENT) * F.least("l.rest", "r.rest") >= PERCENT * needed)
+    ).select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
 
 
 def _first(doc_id: str, document: str) -> Column:
@@ -173,10 +176,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents (doc_id, text) that share at least 75% of their distinct five-word shingles.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links) and kept (whether that is
-    the document itself).  Null and blank texts have no shingles and stay alone.  Rows that repeat a doc_id and its
+    the row's own doc_id).  Null and blank texts have no shingles and stay alone.  Rows that repeat a doc_id and its
     text are one document and share one fate; different texts under one doc_id are different documents.
     """
-    return _grouped(docs).drop("document")
+    return _grouped(docs).drop("document").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

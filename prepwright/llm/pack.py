@@ -122,13 +122,14 @@ def plan(lengths: list[int], window: int = WINDOW) -> list[list[tuple[int, int,
     return out
 
 
-def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, cached_words: int | None = None) -> DataFrame:
     """Tokenise and pack documents (doc_id, text); one row per piece, with its token ids.
 
     A document is its ids and a final id 0; null text counts as empty.  ``start`` is the piece's place in
     its document, ``offset`` its place in the sequence, ``ids`` its tokens as little-endian 32-bit numbers.
     Each task packs its own documents in blocks, so texts and tokens are never shuffled.  Repeated rows are
-    packed as often as they occur.
+    packed as often as they occur.  ``cached_words`` bounds the encoded words that a Python worker keeps (about 400
+    bytes each); fewer take less memory and more time.
     """
     path = tokenizer or tokenizer_path()
     end = np.array([END_ID], dtype="<u4").tobytes()
@@ -148,7 +149,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encoder = WordEncoder.shared(path)
+        encoder = WordEncoder.shared(path, cached_words)
         following = TaskContext.get().partitionId() << 36
         block, size = [], 0
         for pdf in batches:

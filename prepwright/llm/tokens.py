@@ -41,7 +41,8 @@ class WordEncoder:
 
     _open: dict[str, WordEncoder] = {}
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, cached_words: int = CACHE_WORDS) -> None:
+        self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
@@ -49,10 +50,13 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}
 
     @classmethod
-    def shared(cls, path: str) -> WordEncoder:
+    def shared(cls, path: str, cached_words: int | None = None) -> WordEncoder:
+        """The worker's encoder for a vocabulary; ``cached_words`` holds until another caller asks for a different number."""
         if path not in cls._open:
             cls._open[path] = cls(path)
-        return cls._open[path]
+        encoder = cls._open[path]
+        encoder.cached_words = CACHE_WORDS if cached_words is None else cached_words
+        return encoder
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words in groups.  A line feed between two words is a token of its own and parts them again."""
@@ -90,7 +94,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; null counts as empty."""
-        if len(self.words) > CACHE_WORDS:
+        if len(self.words) > self.cached_words:
             self.older, self.words = self.words, {}
         out: list[bytes] = [b""] * len(texts)
         split, whole, new = [], [], set()

@@ -2,14 +2,15 @@
 
 All grades share one weight per word; only the thresholds between grades differ.  Labels tell toxic from not
 toxic.  Toxic training texts are divided into mild and severe by how many different words that mark toxic texts
-they use.  Most toxic texts hold several such words, which share the weight between them.  So a word that is often
-seen and hardly ever in other texts also counts by itself: one such word makes a text toxic.
+they use.  Most toxic texts hold several such words, which would share the weight between them.  So every word is also
+a training text by itself, once for every toxic text that holds it: a mildly toxic one if the word is hardly ever in
+other texts, else a harmless one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ VOCABULARY = 4096
 #: A feature word occurs in at least so many toxic texts and leans by so many standard errors.
 LEAST_TEXTS = 3
 LEAST_LEAN = 4.5
-#: A word suffices alone if at least this share of the texts with it is toxic.  One text and this part of all toxic texts
+#: A word by itself is a toxic training text if at least this share of the texts with it is toxic.  One text and this part of all toxic texts
 #: count as further texts with the word that are not: copies of a few toxic texts make many a harmless word look toxic.
 LEAST_SHARE = 0.8
 DOUBT = 0.01
@@ -40,22 +41,18 @@ def letters_only(text: str | None) -> list[bytes]:
 
 @dataclass
 class SeverityModel:
-    """A weight per word, the thresholds between neighbouring grades and the toxic share of words that suffice alone."""
+    """A weight per word and the thresholds between neighbouring grades."""
 
     weights: dict[bytes, float]
     thresholds: np.ndarray
-    alone: dict[bytes, float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.words = frozenset(self.weights)
 
     def above(self, text: str | None) -> np.ndarray:
         """Probability that the text's grade is above 0, above 1 and so on."""
-        found = self.words.intersection(letters_only(text))
-        total = sum(self.weights[w] for w in sorted(found))
-        above = 1 / (1 + np.exp(np.clip(self.thresholds - total, -30, 30)))
-        above[0] = max(above[0], *(self.alone.get(w, 0) for w in found), 0)
-        return above
+        total = sum(self.weights[w] for w in sorted(self.words.intersection(letters_only(text))))
+        return 1 / (1 + np.exp(np.clip(self.thresholds - total, -30, 30)))
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, width: int, grades: np.ndarray, steps: int = 400,
@@ -98,7 +95,7 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, width: int, grades: np.nd
 def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     """Fit on a repeatable random sample of about TRAINING_ROWS labelled documents (labels: doc_id, toxic 0 or 1).
 
-    Without toxic labels, or without words that lean to either side, every text gets the overall share.
+    Unless there are labels of both kinds, every text gets the overall share; without any label, none is toxic.
     """
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
     n = labels.count()
@@ -113,7 +110,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     bad, fine = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not fine:
-        share = (bad + 0.5) / (bad + fine + 1)
+        share = (bad + 0.5) / (bad + fine + 2)
         return SeverityModel({}, np.log((1 - share) / share) + np.arange(len(GRADES) - 1.0))
     tally = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("fine"))
@@ -139,10 +136,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     grades = toxic + ((toxic == 1) & (used > np.median(used[toxic == 1])))
     counts = table["columns"].map(len).to_numpy()
     columns = np.concatenate([np.asarray(c, dtype=int) for c in table["columns"]])
-    weights, thresholds = fit_ordinal(np.repeat(np.arange(len(table)), counts), columns, len(vocabulary), grades)
-    shares = {bytes(r["word"]): r["bad"] / (r["bad"] + r["fine"] + 1 + DOUBT * bad) for r in found}
-    return SeverityModel(dict(zip(vocabulary, weights.tolist())), thresholds,
-                         {w: share for w, share in shares.items() if share >= LEAST_SHARE})
+    times = np.array([r["bad"] for r in found], dtype=int)
+    marking = np.array([r["bad"] >= LEAST_SHARE * (r["bad"] + r["fine"] + 1 + DOUBT * bad) for r in found], dtype=int)
+    alone = np.repeat(np.arange(len(found)), times)
+    rows_of = np.concatenate([np.repeat(np.arange(len(table)), counts), len(table) + np.arange(len(alone))])
+    weights, thresholds = fit_ordinal(rows_of, np.concatenate([columns, alone]), len(vocabulary),
+                                      np.concatenate([grades, marking[alone]]))
+    return SeverityModel(dict(zip(vocabulary, weights.tolist())), thresholds)
 
 
 def severity_of(model: SeverityModel, spark: SparkSession, text: Column) -> Column:
