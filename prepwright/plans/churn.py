@@ -7,6 +7,9 @@ recipe (clean charges, derived features, encoding) feeds a boosted-tree model.
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +49,8 @@ CORRECTION_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+COLUMNS = [f.name for f in SUBSCRIBER_SCHEMA.fields]
+
 # Canonical spelling of the contract types, keyed by their case-folded form.
 CONTRACTS = {"month-to-month": "Month-to-month", "one year": "One year", "two year": "Two year"}
 
@@ -121,7 +126,7 @@ def clean_subscribers(spark: SparkSession, sf_dir: str) -> DataFrame:
     current = versioned.read_current(spark, table_path(spark, "subscribers_clean", sf_dir, "subscribers"))
     if current is None:
         current = subscriber_export_ingest(spark, sf_dir)
-    return current.drop("corrections")
+    return current
 
 
 def read_export_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,9 +165,8 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 def charge_correction_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge each field's latest usable correction into the clean subscriber table.
 
-    Writes the merged table as the next version.  The merge only depends on
-    the corrections, so rerunning it with the same corrections yields the same
-    table.
+    Writes the merged table as the next version of the corrected subscribers.  The merge always starts from the
+    ingested table, so the same corrections yield the same result, and a withdrawn one brings the old value back.
     """
     base = clean_subscribers(spark, sf_dir)
     corrections = spark.read.schema(CORRECTION_SCHEMA).parquet(f"{sf_dir.rstrip('/')}/charge_corrections.parquet")
@@ -175,7 +179,7 @@ def charge_correction_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
         "Contract": F.coalesce(F.col("_ct"), F.col("Contract")),
         "corrections": F.coalesce(F.col("corrections"), F.lit(0)).cast("bigint"),
     }).select(*[f.name for f in SUBSCRIBER_SCHEMA.fields], "corrections")
-    path = versioned.write_version(merged, table_path(spark, "subscribers_clean", sf_dir, "subscribers"))
+    path = versioned.write_version(merged, table_path(spark, "subscribers_corrected", sf_dir))
     report("charge_correction_upsert", unknown_customer_corrections=orphans["corrections"],
            unknown_customers=orphans["customers"], table=path)
     return spark.read.parquet(path)
@@ -336,6 +340,25 @@ class ChurnPreparation:
         levels = encode.fit_levels(derived, binary_cols + ohe_cols)
         return ChurnPreparation(cleaner, {c: levels[c] for c in binary_cols}, {c: levels[c] for c in ohe_cols})
 
+    def to_json(self) -> str:
+        """Everything fitted, as text that ``from_json`` reads in another session."""
+        return json.dumps({"median_total": self.cleaner.median_total, "binary": self.binary, "one_hot": self.one_hot,
+                           "fences": {c: asdict(fence) for c, fence in self.cleaner.fences.items()}})
+
+    @staticmethod
+    def from_json(text: str) -> "ChurnPreparation":
+        saved = json.loads(text)
+        fences = {c: outliers.Fence(**fence) for c, fence in saved["fences"].items()}
+        return ChurnPreparation(ChurnCleaner(saved["median_total"], fences), saved["binary"], saved["one_hot"])
+
+    def unseen_levels(self, df: DataFrame) -> dict[str, int]:
+        """Rows per encoded column whose level was not there when the preparation was fitted."""
+        fitted = self.binary | self.one_hot
+        if not fitted:
+            return {}
+        unseen = self._derive(df, self.cleaner).agg(*[F.count_if(~col(c).isin(levels)).alias(c) for c, levels in fitted.items()])
+        return {c: n for c, n in unseen.first().asDict().items() if n}
+
     def transform(self, df: DataFrame) -> DataFrame:
         derived = self._derive(df, self.cleaner)
         coded = derived.withColumns({c: encode.label_code(c, lv) for c, lv in self.binary.items()})
@@ -376,7 +399,6 @@ def churn_boosted_eval(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB, tables as views under their own names) ----------------
 
-COLUMNS = [f.name for f in SUBSCRIBER_SCHEMA.fields]
 _TEXT = [f.name for f in SUBSCRIBER_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 _PLAIN = "regexp_full_match(trim({c}), '[0-9]+(\\.[0-9]*)?')"
 

@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["subscribers", "charge_corrections", "screenings", "passengers", "course_reviews", "diamonds",
-          "applications", "respondents", "level_orders"]
+          "applications", "respondents", "export_lines", "level_orders"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
