@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import col
-from ..operators import knn_impute, scale
+from ..functions.columns import as_double, col
+from ..operators import impute, knn_impute, model, scale
 from ..sources.tables import read_table
 
 ID = "PassengerId"
@@ -16,28 +16,56 @@ def _load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "passengers")
 
 
-def passenger_knn_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ages imputed from the five nearest passengers on one-hot, min-max scaled features.
+def nearest_passenger_ages(passengers: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Ages from the five nearest passengers on one-hot, min-max scaled features: PassengerId, age_imputed_knn.
 
-    The imputed age is placed beside the original; present ages are copied.
+    Present ages come back unchanged.  With ``wanted``, rows without an age that don't meet it are left out after scaling.
     """
-    df = _load(spark, sf_dir)
     flags = {
         "Sex_male": F.coalesce(col("Sex") == "male", F.lit(False)).cast("double"),
         "Embarked_Q": F.coalesce(col("Embarked") == "Q", F.lit(False)).cast("double"),
         "Embarked_S": F.coalesce(col("Embarked") == "S", F.lit(False)).cast("double"),
     }
     numeric = ["Survived", "Pclass", "SibSp", "Parch", "Age", "Fare"]
-    base = df.select(ID, *[col(c).cast("double").alias(c) for c in numeric], *[e.alias(n) for n, e in flags.items()])
+    base = passengers.select(ID, *[col(c).cast("double").alias(c) for c in numeric], *[e.alias(n) for n, e in flags.items()],
+                             (F.lit(True) if wanted is None else wanted).alias("_wanted"))
     features = numeric + list(flags)
     scaler = scale.fit_minmax(base, features)
-    scaled = base.select(ID, *[scaler.expr(c).alias(c) for c in features])
+    scaled = base.where(col("Age").isNotNull() | F.col("_wanted")).select(ID, *[scaler.expr(c).alias(c) for c in features])
     filled = knn_impute.knn_impute(scaled, ID, features, ["Age"], k=5)
-    restored = filled.select(ID, scaler.inverse_expr("Age").alias("age_imputed_knn"))
-    return df.select(ID, col("Age").cast("double").alias("Age")).join(restored, ID).select(
+    return filled.select(ID, scaler.inverse_expr("Age").alias("age_imputed_knn"))
+
+
+def passenger_knn_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ages imputed from the five nearest passengers on one-hot, min-max scaled features.
+
+    The imputed age is placed beside the original; present ages are copied.
+    """
+    df = _load(spark, sf_dir)
+    return df.select(ID, col("Age").cast("double").alias("Age")).join(nearest_passenger_ages(df), ID).select(
         ID, "Age", F.coalesce(col("Age"), col("age_imputed_knn")).alias("age_imputed_knn"))
 
 
+def imputation_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well four methods restore known ages that were hidden from them: mean, median, mean of the sex, neighbours.
+
+    A tenth of the known ages, drawn by hashed id, is hidden.  Returns per method how many were hidden and filled, and
+    the mean absolute and root mean square error of the filled ones.
+    """
+    known = F.col("true_age").isNotNull()
+    rows = _load(spark, sf_dir).withColumn("true_age", as_double("Age"))
+    rows = rows.withColumn("hidden", known & model.held_out(ID, 17, 0.10)).withColumn("Age", F.when(~F.col("hidden"), F.col("true_age")))
+    mean, median = impute.fit_means(rows, ["Age"])["Age"], impute.fit_medians(rows, ["Age"])["Age"]
+    by_sex = rows.where("Sex IS NOT NULL").groupBy("Sex").agg(F.avg("Age").alias("sex_mean"))
+    filled = (rows.where("hidden").select(ID, "Sex", "true_age", F.lit(mean).cast("double").alias("mean"), F.lit(median).cast("double").alias("median"))
+              .join(by_sex, "Sex", "left").join(nearest_passenger_ages(rows, F.col("hidden")).withColumnRenamed("age_imputed_knn", "knn"), ID, "left"))
+    methods = ["mean", "median", "sex_mean", "knn"]
+    error = {m: F.col(m) - F.col("true_age") for m in methods}
+    sums = filled.agg(*[F.struct(F.lit(m).alias("method"), F.count("*").alias("hidden"), F.count(m).alias("filled"),
+                                 F.avg(F.abs(error[m])).alias("mae"), F.sqrt(F.avg(error[m] ** 2)).alias("rmse")).alias(m) for m in methods])
+    return sums.select(F.inline(F.array(*methods)))
+
+
 def impute_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ages imputed by the plain mean of the five nearest passengers on min-max scaled numeric columns."""
     df = _load(spark, sf_dir)
@@ -141,3 +169,20 @@ SELECT p.PassengerId, p.Age,
        coalesce(p.Age, coalesce(top.imp, (SELECT avg(Age) FROM sc)) * mm.Age_sp + mm.Age_lo) AS age_imputed_knn
 FROM passengers p LEFT JOIN top ON p.PassengerId = top.qid, mm
 """
+
+# Hidden ages count as NULL in everything that a method learns from.
+IMPUTATION_COMPARISON_SQL = "WITH raw AS (SELECT * FROM passengers), marked AS (SELECT *, Age IS NOT NULL AND " \
+    "CAST('0x' || substr(md5('17:' || PassengerId), 1, 8) AS BIGINT) / 4294967296.0 < 0.10 AS hidden FROM raw), " \
+    "seen AS (SELECT * EXCLUDE (Age), Age AS truth, CASE WHEN NOT hidden THEN Age END AS Age FROM marked), " \
+    + _PKI_BASE.strip().replace("FROM passengers", "FROM seen") + f""",
+pairs AS (SELECT q.id AS qid, d.id AS nid, d.Age AS v, {_SS} AS ss, {_M} AS m
+          FROM sc q JOIN seen h ON h.PassengerId = q.id AND h.hidden JOIN sc d ON d.Age IS NOT NULL),
+top AS (SELECT qid, avg(v) AS imp FROM (
+          SELECT *, row_number() OVER (PARTITION BY qid ORDER BY sqrt(9.0 / m * ss), nid) AS rn FROM pairs WHERE m > 0) WHERE rn <= 5
+        GROUP BY qid),
+filled AS (SELECT truth, (SELECT avg(Age) FROM seen) AS mean, (SELECT quantile_cont(Age, 0.5) FROM seen) AS median,
+             (SELECT avg(s.Age) FROM seen s WHERE s.Sex = h.Sex) AS sex_mean,
+             coalesce(top.imp, (SELECT avg(Age) FROM sc)) * mm.Age_sp + mm.Age_lo AS knn
+           FROM seen h LEFT JOIN top ON top.qid = h.PassengerId, mm WHERE hidden)
+""" + " UNION ALL ".join(f"SELECT '{m}' AS method, count(*) AS hidden, count({m}) AS filled, avg(abs({m} - truth)) AS mae, "
+                         f"sqrt(avg(pow({m} - truth, 2))) AS rmse FROM filled" for m in ("mean", "median", "sex_mean", "knn"))
