@@ -6,11 +6,16 @@ and extreme incomes: the table the column-wise reports are sized for.
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import numeric_columns
 from ..operators import impute, missing, outliers, profile
-from ..session import scratch_path
+from ..operators.features import FeatureTable
+from ..report import report
+from ..session import scratch_path, table_path
+from ..sources import versioned
 from ..sources.tables import read_table
 
 ID = "app_id"
@@ -103,6 +108,22 @@ def fill_median(spark: SparkSession, sf_dir: str) -> DataFrame:
     return impute.fill_median(df, MEDIAN_FILLED)
 
 
+def application_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prepare every column for a model and describe the features: source, kind, mean and population deviation.
+
+    Writes the feature table, one row per application with its id and target, and the fitted preparation, which gives
+    later applications the same columns.
+    """
+    df = _load(spark, sf_dir)
+    fitted = FeatureTable.fit(df, exclude=[ID, "target"])
+    root = table_path(spark, "application_features", sf_dir)
+    state = spark.createDataFrame([(fitted.to_json(),)], "preparation string")
+    report("application_feature_table", table=versioned.write_version(fitted.transform(df, [ID, "target"]), f"{root}/table"),
+           preparation=versioned.write_version(state.coalesce(1), f"{root}/preparation"))
+    return spark.createDataFrame([astuple(f) for f in fitted.features],
+                                 "feature string, source string, kind string, mean double, deviation double")
+
+
 # --- reference SQL (DuckDB, tables as views under their own names) ----------------
 
 # Schema of the applications table in table order: (column, Spark type name).
@@ -196,3 +217,29 @@ CAP_OUTLIERS_SQL = "SELECT app_id, " + ", ".join(
 FILL_MEDIAN_SQL = "SELECT app_id, " + ", ".join(
     f"coalesce({c}, (SELECT quantile_cont({c}, 0.5) FROM applications)) AS {c}" for c in MEDIAN_FILLED
 ) + " FROM applications"
+
+_TEXT = ["contract_type", "gender", "owns_car", "income_type", "education", "occupation", "organization"]
+_NUMBERS = ["children", "days_birth", "days_employed", "region_rating", "income_total", "credit_amount", "annuity", "goods_price",
+            "car_age", "ext_score_1", "ext_score_2", "ext_score_3", "family_members"]
+
+
+def _flags_sql(c: str) -> str:
+    return f"""SELECT CASE WHEN k = 2 THEN '{c}' ELSE '{c}_' || v END AS feature, '{c}' AS source,
+      CASE WHEN k = 2 THEN 'binary' ELSE 'flag' END AS kind, p AS mean, sqrt(p * (1 - p)) AS deviation
+    FROM (SELECT v, rn, k, n / CASE WHEN k = 2 THEN known ELSE total END AS p FROM (
+      SELECT v, sum(n) AS n, row_number() OVER (ORDER BY v) AS rn, count(*) OVER () AS k, sum(sum(n)) OVER () AS known,
+             any_value(total) AS total
+      FROM (SELECT CASE WHEN count(*) < 0.01 * total THEN 'Rare' ELSE {c} END AS v, count(*) AS n, total
+            FROM applications, (SELECT count(*) AS total FROM applications) WHERE {c} IS NOT NULL GROUP BY {c}, total) GROUP BY v))
+    WHERE rn > 1"""
+
+
+def _number_sql(c: str) -> str:
+    return f"""SELECT '{c}', '{c}', 'numeric', avg(x), stddev_pop(x) FROM (
+      SELECT greatest(least(x, q[2] + 1.5 * (q[2] - q[1])), q[1] - 1.5 * (q[2] - q[1])) AS x FROM
+        (SELECT coalesce({c}, (SELECT quantile_cont(CAST({c} AS DOUBLE), 0.5) FROM applications)) AS x FROM applications),
+        (SELECT quantile_cont(CAST(coalesce({c}, (SELECT quantile_cont(CAST({c} AS DOUBLE), 0.5) FROM applications)) AS DOUBLE),
+                              [0.05, 0.95]) AS q FROM applications))"""
+
+
+APPLICATION_FEATURE_TABLE_SQL = " UNION ALL ".join([_flags_sql(c) for c in _TEXT] + [_number_sql(c) for c in _NUMBERS])
