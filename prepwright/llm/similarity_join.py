@@ -8,9 +8,10 @@ longer prefix meets more sets but asks for more shared shingles, so fewer pairs
    text has no partner and leaves, so most texts never send out their whole sets.
 2. For the others shingles are counted and put in order, rare ones first.  Each document takes the prefix length for
    which the estimated cost of candidates, found from these counts, is least.
-3. Documents first meet one centre each: the text that has most in common with the others that hold the same prefix
-   shingles.  That joins families of copies with one comparison per copy.  The join then pairs only documents
-   of different families.
+3. Similar documents meet at the first shingle that they share.  Enough of both sets must follow it, so the common
+   shingles at their ends bring no pairs together.  There documents first meet one centre each: the text whose shingles
+   most others hold, usually the original of a family of copies.  The join then pairs only documents of different
+   families, counts the matches in their prefixes and compares those in full that have enough.
 """
 
 from __future__ import annotations
@@ -78,8 +79,8 @@ def _with_partners(classes: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """Prefix rows of each set (node, size, set): node, shingle, size, common (its shingles that others hold),
-    rest (its shingles from this one on) and matches (how many shared ones its prefix length asks for)."""
+    """Prefix rows of each set (node, size, set): node, shingle, size, rest (its shingles from this one on), matches (how
+    many shared ones its prefix length asks for) and central (how many sets hold a shingle of it, on average)."""
     rows = sets.select("node", "size", F.explode("set").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     own = Window.partitionBy("node")
@@ -87,6 +88,7 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     least = _least_overlap("size")
     # Shingles that no other set holds come first in the order; they are counted, not kept.
     ranked = (rows.join(counts, "shingle").withColumn("common", F.count("*").over(own)).where(F.col("common") >= least)
+              .withColumn("central", F.sum("holders").over(own) / F.col("size"))
               .withColumn("place", F.col("size") - F.col("common") + F.row_number().over(order))
               .withColumn("found", F.sum(F.col("holders") - 1).over(order.rowsBetween(Window.unboundedPreceding, 0))))
     matches = F.col("place") - (F.col("size") - least)
@@ -94,31 +96,31 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     best = F.min(F.when(matches >= 1, F.struct(cost.alias("cost"), matches.alias("matches")))).over(own)
     return (ranked.withColumn("matches", best["matches"])
             .where(F.col("place") <= F.col("size") - least + F.col("matches"))
-            .select("node", "shingle", "size", "common", (F.col("size") - F.col("place") + 1).alias("rest"), "matches"))
+            .select("node", "shingle", "size", (F.col("size") - F.col("place") + 1).alias("rest"), "matches", "central"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose whole sets are similar."""
-    a, b = (sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("set").alias(f"set_{x}")) for x in "ab")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(a, "a").join(b, "b").where(_alike(shared, "size_a", "size_b")).select("a", "b")
+    """Pairs (a, b) with enough matches in their prefixes and similar whole sets."""
+    a, b = (sets.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("size", "set", "prefix", "matches")]) for x in "ab")
+    shared = lambda c: F.size(F.array_intersect(f"{c}_a", f"{c}_b"))
+    return pairs.join(a, "a").join(b, "b").where(
+        (shared("prefix") >= F.least("matches_a", "matches_b")) & _alike(shared("set"), "size_a", "size_b")).select("a", "b")
 
 
-def _open_rows(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Prefix rows with the family (label) of their node, of shingles at which two families can still meet.
+def _meeting_rows(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Prefix rows at which documents of two families (label) can share their first shingle.
 
-    ``main`` is the shingle's largest family, ``centre`` the node of it that has least of its own.
+    ``main`` is the shingle's largest family, ``centre`` the most central document of it.
     """
     rows = prefixes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     families = rows.select("node", "label").distinct().groupBy("label").agg(F.count("*").alias("members"))
     smallest = rows.groupBy("shingle").agg(F.min("size").alias("smallest"), F.min("label").alias("low"), F.max("label").alias("high"))
     rows = (rows.join(smallest.where("low < high").drop("low", "high"), "shingle")
-            .where(_alike(F.col("common"), "size", "smallest")).drop("smallest").join(families, "label"))
-    own_share = F.col("common") / F.col("size")
-    main = rows.groupBy("shingle").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"),
-        F.max(F.struct("members", "label", own_share.alias("share"), "node")).alias("main")).where("low < high")
-    return cut_lineage(rows.drop("members").join(main.select("shingle", F.col("main.label").alias("main"), F.col("main.node").alias("centre")), "shingle"))
+            .where(_alike(F.col("rest"), "size", "smallest")).drop("smallest").join(families, "label"))
+    main = rows.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                       F.max(F.struct("members", "central", "node", "label")).alias("main")).where("low < high")
+    main = main.select("shingle", F.col("main.label").alias("main"), F.col("main.node").alias("centre"))
+    return cut_lineage(rows.select("node", "shingle", "size", "rest", "label").join(main, "shingle"))
 
 
 def _nearest_centres(rows: DataFrame) -> DataFrame:
@@ -129,29 +131,26 @@ def _nearest_centres(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes of different families that share as many prefix shingles as the shorter prefix asks for."""
-    columns = ["node", "label", "size", "common", "rest", "matches"]
+    """Pairs (a, b) of nodes of different families that share a shingle with enough of both sets behind it."""
+    columns = ["node", "label", "size", "rest"]
     outside = rows.where("label <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
     every = rows.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in columns])
-    met = outside.join(every, "shingle").where(
+    return outside.join(every, "shingle").where(
         (F.col("label_a") != F.col("label_b")) & ((F.col("label_b") == F.col("main")) | (F.col("node_a") < F.col("node_b")))
-        & _alike(F.least("common_a", "common_b"), "size_a", "size_b"))
-    # The first match leaves most of both sets behind it, and these bound the overlap.
-    pair = met.groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).agg(
-        F.count("*").alias("times"), F.first(F.least("matches_a", "matches_b")).alias("needed"),
-        F.max(F.least("rest_a", "rest_b")).alias("rest"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"))
-    return pair.where((F.col("times") >= F.col("needed")) & _alike(F.col("rest"), "size_a", "size_b")).select("a", "b")
+        & _alike(F.least("rest_a", "rest_b"), "size_a", "size_b")
+    ).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def _links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that join all sets which are similar, directly or over others."""
     prefixes = stored(_prefixes(sets), "prefixes")
-    sets = stored(sets.join(prefixes.select("node").distinct(), "node", "left_semi"), "sets")
+    own = prefixes.groupBy("node").agg(F.collect_list("shingle").alias("prefix"), F.first("matches").alias("matches"))
+    sets = stored(sets.join(own, "node"), "sets")
     links = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    rows = _open_rows(prefixes, links.toDF("node", "label"))
+    rows = _meeting_rows(prefixes, links.toDF("node", "label"))
     for _ in range(CENTRE_ROUNDS):
         links = stored(links.union(_confirmed(_nearest_centres(rows), sets)), "links")
-        rows = _open_rows(prefixes, connected_components(links).withColumnRenamed("doc_id", "node"))
+        rows = _meeting_rows(prefixes, connected_components(links).withColumnRenamed("doc_id", "node"))
     return stored(links.union(_confirmed(_candidates(rows), sets)), "links")
 
 
