@@ -34,6 +34,9 @@ PERCENT = 85
 FIRST_SHARE = 20
 #: Cost of comparing one shingle of a candidate in full, where finding one candidate in a prefix costs 1.
 COMPARE_COST = 0.2
+#: Up to so many documents with partners (about 50 bytes each) are sent to every task that reads texts.  Beyond that,
+#: texts are shuffled to meet them.
+BROADCAST_ROWS = 500_000
 #: Rounds in which documents meet centres.  The join finds every link that they leave; they only keep families out of it.
 CENTRE_ROUNDS = 2
 
@@ -173,6 +176,8 @@ def similarity_groups(docs: DataFrame) -> DataFrame:
         return pd.Series([shingle_set(t, WIDTH).view(np.int64) for t in texts], dtype=object)
 
     held = cut_lineage(classes.join(_with_partners(classes), "node", "left_semi").select("node", "n_shingles", "holder.*"))
+    if held.count() <= BROADCAST_ROWS:
+        held = F.broadcast(held)
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"), "text")
     texts = (held.join(texts, (F.col("id").eqNullSafe(held["doc_id"])) & (texts["text_key"] == held["text_key"]))
              .select("node", F.col("n_shingles").alias("size"), "text").dropDuplicates(["node"]))

@@ -6,6 +6,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from prepwright.llm.similarity_join import similarity_groups
 
 from .odd_rows import documents, odd
@@ -76,7 +78,9 @@ def test_exactly_at_the_limit(spark):
     assert [r[2] for r in got] == [1, 1, 3, 4, 4]
 
 
-def test_odd_rows_and_empty_table(spark):
+@pytest.mark.parametrize("sent", [0, 500_000])
+def test_odd_rows_and_empty_table(spark, monkeypatch, sent):
+    monkeypatch.setattr("prepwright.llm.similarity_join.BROADCAST_ROWS", sent)
     rows = odd() + [(6, "another text under a used id"), (7, "ANOTHER text under a  used id"), (None, None)]
     assert _got(documents(spark, rows)) == _expected(rows)
     assert _got(documents(spark, [])) == []
