@@ -72,11 +72,19 @@ def _sketched(docs: DataFrame) -> DataFrame:
         "doc_id", "text_key", "s.*")
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """Rows (node, shingle) of shingles that several nodes hold, with the number of these holders.
+
+    Rows are shuffled once, not for a count and again for a join.  A set holds a shingle once, so even one that stands in
+    every set is a small part of all rows; the sort behind the window spills to disk.
+    """
+    return rows.withColumn("holders", F.count("*").over(Window.partitionBy("shingle"))).where("holders > 1")
+
+
 def _with_partners(classes: DataFrame) -> DataFrame:
     """Classes whose prefix in hash order shares enough shingles with other classes."""
     rows = classes.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle")
-    counts = rows.join(shared, "shingle").groupBy("node", "n_shingles").agg(F.count("*").alias("matches"))
+    counts = _shared(rows).groupBy("node", "n_shingles").agg(F.count("*").alias("matches"))
     # The partner may be smaller and have a shorter prefix, which asks for fewer matches.
     return counts.where(F.col("matches") > F.floor(_least_overlap("n_shingles") / FIRST_SHARE)).select("node")
 
@@ -85,12 +93,11 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     """Prefix rows of each set (node, size, set): node, shingle, size, rest (its shingles from this one on), matches (how
     many shared ones its prefix length asks for) and central (how many sets hold a shingle of it, on average)."""
     rows = sets.select("node", "size", F.explode("set").alias("shingle"))
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     own = Window.partitionBy("node")
     order = own.orderBy("holders", "shingle")
     least = _least_overlap("size")
     # Shingles that no other set holds come first in the order; they are counted, not kept.
-    ranked = (rows.join(counts, "shingle").withColumn("common", F.count("*").over(own)).where(F.col("common") >= least)
+    ranked = (_shared(rows).withColumn("common", F.count("*").over(own)).where(F.col("common") >= least)
               .withColumn("central", F.sum("holders").over(own) / F.col("size"))
               .withColumn("place", F.col("size") - F.col("common") + F.row_number().over(order))
               .withColumn("found", F.sum(F.col("holders") - 1).over(order.rowsBetween(Window.unboundedPreceding, 0))))
