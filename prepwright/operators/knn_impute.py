@@ -5,74 +5,25 @@ is ``sqrt(d / m * sum of squared differences)`` over those ``m``.  Donors for a
 missing cell are rows where that column is present; imputed values never act
 as donors.
 
-Rows are split by their pattern of missing features.  For each pair of query
-and donor patterns, the common features are fixed, so the pair is a plain
-Euclidean kNN join (``neighbors.knn_join``) with a constant factor ``d / m``.
-Each query then keeps its ``k`` best donors across all patterns.
+The neighbour join (``neighbors.knn_join``) compares rows with any mix of gaps, so one search serves all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import col
 from ..session import cut_lineage
 from .neighbors import knn_join
 
-MAX_PATTERNS = 64
-
-
-def _patterns(df: DataFrame, target: str, features: Sequence[str]) -> tuple[list, list]:
-    """Missing-value patterns of ``features`` among rows missing ``target`` and among donors, in one pass."""
-    flags = [col(f).isNull().alias(f"_m{i}") for i, f in enumerate(features)]
-    rows = df.select(col(target).isNull().alias("_q"), *flags).distinct().limit(2 * MAX_PATTERNS + 1).collect()
-    queries = [tuple(bool(r[f"_m{i}"]) for i in range(len(features))) for r in rows if r["_q"]]
-    donors = [tuple(bool(r[f"_m{i}"]) for i in range(len(features))) for r in rows if not r["_q"]]
-    if len(queries) > MAX_PATTERNS or len(donors) > MAX_PATTERNS:
-        raise ValueError("too many missing-value patterns for pattern-wise neighbour search")
-    return queries, donors
-
-
-def _pattern_filter(features: Sequence[str], pattern: tuple[bool, ...]):
-    cond = F.lit(True)
-    for f, missing in zip(features, pattern):
-        cond = cond & (col(f).isNull() if missing else col(f).isNotNull())
-    return cond
-
-
 def donor_edges(df: DataFrame, id_col: str, features: Sequence[str], target: str, k: int) -> DataFrame:
     """``(qid, nid, dist, value)``: the ``k`` nearest donors of each row missing ``target``."""
-    feats = list(features)
-    d = len(feats)
-    others = [f for f in feats if f != target]
-    queries = df.where(col(target).isNull())
-    donors = df.where(col(target).isNotNull())
-    q_pats, d_pats = _patterns(df, target, others)
-    parts = []
-    for qp in q_pats:
-        # Donor patterns that leave the same common features form one candidate set.
-        by_common: dict[tuple[str, ...], list] = {}
-        for dp in d_pats:
-            common = tuple(f for f, a, b in zip(others, qp, dp) if not a and not b)
-            if common:
-                by_common.setdefault(common, []).append(dp)
-        for common, pats in by_common.items():
-            donor_filter = F.lit(False)
-            for dp in pats:
-                donor_filter = donor_filter | _pattern_filter(others, dp)
-            qs = queries.where(_pattern_filter(others, qp)).select(col(id_col).alias("id"), *[col(f) for f in common])
-            ds = donors.where(donor_filter).select(col(id_col).alias("id"), *[col(f) for f in common])
-            parts.append(knn_join(qs, ds, list(common), k, factor=d / len(common)))
-    if not parts:
-        return df.sparkSession.createDataFrame([], "qid long, nid long, dist double, value double")
-    edges = parts[0]
-    for p in parts[1:]:
-        edges = edges.unionByName(p)
-    best = Window.partitionBy("qid").orderBy("dist", "nid")
-    edges = edges.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") <= k).drop("_rn")
+    others = [f for f in features if f != target]
+    queries, donors = df.where(col(target).isNull()), df.where(col(target).isNotNull())
+    edges = knn_join(queries, donors, others, k, query_id=id_col, cand_id=id_col, width=len(features))
     values = donors.select(col(id_col).alias("nid"), col(target).cast("double").alias("value"))
     return cut_lineage(edges.join(values, "nid"))
 

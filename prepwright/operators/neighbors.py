@@ -1,36 +1,24 @@
-"""Exact k-nearest-neighbour join without a cross join.
-
-Spark has no kNN join, and a cross join (or all pairs within a group) is
-quadratic.  This join is exact.  It splits on one direction only, so on data that spreads in
-many directions the candidates within a query's reach still grow with the table:
-
-1. **Copies.**  Candidates that share one location keep only their ``K``
-   smallest ids (a query never needs more from one point), and queries are
-   reduced to distinct locations.  A hot location therefore costs ``K`` rows,
-   whatever its multiplicity (the ``row_number`` limit runs partially on the
-   map side before any shuffle).
-2. **Slabs.**  Every location is projected on a unit direction weighted by
-   the per-feature spread.  ``repartitionByRange`` cuts the projection into long
-   stretches, and each stretch into slabs of about ``slab_rows`` candidates; the assignment
-   is written to the checkpoint folder so it never changes on recomputation.
-3. **Round one.**  Each slab's queries meet the candidates of the slab and its
-   two neighbours in a ``cogroup``; numpy computes distances in column order
-   and keeps each query's ``K`` best by ``(distance, id)``.
-4. **Verification.**  Since ``|w . (x - q)| <= |x - q|`` for a unit ``w``, a
-   point outside the three slabs is at least as far as the projection gap to
-   them.  A query whose ``K``-th distance is strictly below that gap is exact.
-5. **Round two.**  Remaining queries (sparse regions) are sent to every slab
-   their ``K``-th distance can reach, found through a coarse index of at most
-   ``INDEX_BLOCKS`` slab blocks and an equi-join on the block id, and merged
-   per query with a limited ``row_number`` window.
-
-Output: ``(qid, nid, dist)`` with exactly ``min(k, available)`` rows per query,
-ties broken by the smaller neighbour id.
+"""Exact k-nearest-neighbour join over k-d cells, also for rows with missing values.
+
+Spark has no kNN join, and a cross join is quadratic.  Here candidates are dealt into cells of a k-d tree
+(``cells.Cells``) and every query meets only the cells that can hold one of its neighbours:
+
+1. **Copies.**  Candidates that share one location keep only their ``K`` smallest ids (a query never needs more
+   from one point), and queries are reduced to distinct locations.  A hot location therefore costs ``K`` rows.
+2. **Cells.**  The tree is cut from a bounded sample; then all candidates are dealt into its cells, and each cell
+   becomes one row of a written table.  The boxes around the cells (at most ``MAX_CELLS``) go back into the tree.
+3. **Home.**  Each query is compared with a cell near it.  Its ``K``-th distance there bounds how far the true
+   neighbours can be.
+4. **Reach.**  The query then goes to every other cell whose box lies within that distance, and the best ``K`` of
+   all cells are kept.
+
+Both times queries and cells meet by an equi-join on the cell number.  A cell wanted by many queries is given to
+several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -40,94 +28,75 @@ from pyspark.sql import functions as F
 from ..functions.columns import col
 from ..report import report
 from ..session import cut_lineage, ship_package
-
-# Candidates to a Spark partition; each holds many slabs.
-STRETCH_ROWS = 500_000
-# Largest number of slab blocks in the coarse index used by the second round.
-INDEX_BLOCKS = 10_000
-
-
-def _topk_rows(Q: np.ndarray, C: np.ndarray, cid: np.ndarray, K: int, chunk: int = 256):
-    """Per query row: indices into C of its K best (squared distance, id), and those sums."""
-    nq, nc = Q.shape[0], C.shape[0]
-    kk = min(K, nc)
-    idx_out = np.zeros((nq, kk), dtype=np.int64)
-    sq_out = np.zeros((nq, kk), dtype=np.float64)
-    if nc == 0 or nq == 0:
-        return idx_out[:, :0], sq_out[:, :0]
-    for start in range(0, nq, chunk):
-        q = Q[start:start + chunk]
-        s = np.zeros((q.shape[0], nc), dtype=np.float64)
-        for j in range(Q.shape[1]):
-            diff = q[:, j:j + 1] - C[None, :, j]
-            s += diff * diff
-        if nc > kk:
-            kth = np.partition(s, kk - 1, axis=1)[:, kk - 1]
-        else:
-            kth = s.max(axis=1)
-        # Candidates up to the kth distance, ties included, sorted by query, distance and id in one go.
-        row, cand = np.nonzero(s <= kth[:, None])
-        order = np.lexsort((cid[cand], s[row, cand], row))
-        best = order[np.searchsorted(row, np.arange(len(q)))[:, None] + np.arange(kk)]
-        idx_out[start:start + len(q)] = cand[best]
-        sq_out[start:start + len(q)] = s[np.arange(len(q))[:, None], cand[best]]
-    return idx_out, sq_out
-
-
-def _block_fn(features: list[str], K: int, factor: float, verify: bool):
-    """The per-slab cogroup function: local top-K plus the verification verdict."""
-    def fn(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty:
-            return pd.DataFrame({"loc": pd.Series([], dtype="int64"), "nid": pd.Series([], dtype="int64"),
-                                 "dist": pd.Series([], dtype="float64"), "ok": pd.Series([], dtype="bool"),
-                                 "kd": pd.Series([], dtype="float64")})
-        Q = qdf[features].to_numpy(dtype=np.float64)
-        C = cdf[features].to_numpy(dtype=np.float64) if not cdf.empty else np.zeros((0, len(features)))
-        cid = cdf["nid"].to_numpy(dtype=np.int64) if not cdf.empty else np.zeros(0, dtype=np.int64)
-        idx, sq = _topk_rows(Q, C, cid, K)
-        kk = idx.shape[1]
-        dist = np.sqrt(factor * sq)
-        if verify:
-            p = qdf["_p"].to_numpy(dtype=np.float64)
-            lbl = qdf["_lb_left"].to_numpy(dtype=np.float64)
-            lbr = qdf["_lb_right"].to_numpy(dtype=np.float64)
-            gap = np.minimum(np.where(np.isnan(lbl), np.inf, p - lbl), np.where(np.isnan(lbr), np.inf, lbr - p))
-            gap = np.sqrt(factor) * gap
-            kd = dist[:, -1] if kk == K else np.full(len(qdf), np.inf)
-            ok = (kd < gap * (1 - 1e-12)) if kk == K else np.isinf(gap)
-        else:
-            kd = dist[:, -1] if kk > 0 else np.full(len(qdf), np.inf)
-            ok = np.ones(len(qdf), dtype=bool)
-        loc = qdf["loc"].to_numpy(dtype=np.int64)
-        good = np.nonzero(ok)[0]
-        bad = np.nonzero(~ok)[0]
-        parts = []
-        if kk > 0 and len(good):
-            parts.append(pd.DataFrame({
-                "loc": np.repeat(loc[good], kk), "nid": cid[idx[good]].ravel(),
-                "dist": dist[good].ravel(), "ok": True, "kd": np.repeat(kd[good], kk)}))
-        if len(bad):
-            parts.append(pd.DataFrame({"loc": loc[bad], "nid": np.zeros(len(bad), dtype=np.int64),
-                                       "dist": np.zeros(len(bad)), "ok": False, "kd": kd[bad]}))
-        if not parts:
-            return fn(qdf.iloc[0:0], cdf)
-        return pd.concat(parts, ignore_index=True)
-    return fn
-
-
-_OUT_SCHEMA = "loc long, nid long, dist double, ok boolean, kd double"
-
-
-def _direction(cands: DataFrame, features: list[str]) -> tuple[list[float], int]:
-    """Unit projection direction (weighted by each feature's spread) and the candidate count, in one pass."""
-    row = cands.agg(F.count(F.lit(1)).alias("n"),
-                    *[F.stddev_pop(col(f)).alias(f"s{i}") for i, f in enumerate(features)]).first()
-    w = np.array([row[f"s{i}"] or 0.0 for i in range(len(features))], dtype=np.float64)
-    if not np.any(w > 0):
-        w = np.ones(len(features))
-    # Irrational jitter keeps distinct points on distinct projections.
-    w = w * (1.0 + np.sqrt(np.arange(2, len(features) + 2)) * 1e-7)
-    return list(w / np.linalg.norm(w)), int(row["n"])
+from .cells import MAX_CELLS, SAMPLE_TO_CELL, Cells
+
+#: Queries that one task compares with a cell.
+QUERIES_TO_TASK = 20_000
+#: Distances that one task computes, about; at most MAX_TASKS tasks.
+TASK_DISTANCES = 2_000_000
+MAX_TASKS = 10_000
+#: Distances held at once while a cell is searched.
+_MATRIX = 1 << 18
+
+
+def _nearest(queries: np.ndarray, reach: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int,
+             width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and distances of each query's best ``k`` points within its reach, by distance and id."""
+    has, known = ~np.isnan(queries), ~np.isnan(points)
+    gaps = not (has.all() and known.all())
+    step = max(1, _MATRIX // max(1, len(points)))
+    for start in range(0, len(queries), step):
+        q = queries[start:start + step]
+        total = np.zeros((len(q), len(points)))
+        for j in range(queries.shape[1]):
+            diff = q[:, j:j + 1] - points[None, :, j]
+            total += np.nan_to_num(diff * diff, nan=0.0, posinf=np.inf) if gaps else diff * diff
+        common = has[start:start + step].astype(float) @ known.T.astype(float) if gaps else float(queries.shape[1])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            dist = np.sqrt(np.float64(width) / common * total)
+        near = dist <= reach[start:start + step, None]  # without a common feature the distance is NaN
+        crowded = np.flatnonzero(near.sum(axis=1) > k)
+        if crowded.size:
+            kth = np.partition(np.where(near[crowded], dist[crowded], np.inf), k - 1, axis=1)[:, k - 1]
+            near[crowded] &= dist[crowded] <= kth[:, None]
+        row, at = np.nonzero(near)
+        order = np.lexsort((ids[at], dist[row, at], row))
+        ends = np.searchsorted(row, np.arange(len(q) + 1))
+        for a, b in zip(ends[:-1], ends[1:]):
+            best = order[a:min(b, a + k)]
+            yield ids[at[best]], dist[row[best], at[best]]
+
+
+def _search(features: list[str], k: int, width: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Compare the queries of a cell with its points; ``reach`` becomes the k-th distance found, if there is one."""
+    def search(wanted: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        if wanted.empty or cell.empty:
+            return pd.DataFrame(columns=["cell", "loc", *features, "reach", "nids", "dists"])
+        ids = np.frombuffer(cell["ids"].iloc[0], dtype=np.int64)
+        points = np.frombuffer(cell["points"].iloc[0]).reshape(len(ids), -1)
+        found = list(_nearest(wanted[features].to_numpy(float), wanted["reach"].to_numpy(float), points, ids, k, width))
+        kth = [d[-1] if len(d) == k else np.inf for _, d in found]
+        return wanted[["cell", "loc", *features]].assign(reach=kth, nids=[i for i, _ in found], dists=[d for _, d in found])
+    return search
+
+
+def _packed_cells(candidates: DataFrame, features: list[str], tree) -> DataFrame:
+    """One row per cell: ids and points as bytes, row count, and per feature the known values and their range."""
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.assign(cell=tree.value.locate(rows[features].to_numpy(float)))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        points = np.ascontiguousarray(rows[features].to_numpy(float))
+        missing = np.isnan(points)
+        return pd.DataFrame({
+            "cell": rows["cell"].iloc[:1], "n": len(rows), "ids": [rows["nid"].to_numpy(np.int64).tobytes()], "points": [points.tobytes()],
+            "known": [(~missing).sum(axis=0)], "low": [np.where(missing, np.inf, points).min(axis=0)],
+            "high": [np.where(missing, -np.inf, points).max(axis=0)]})
+
+    values = ", ".join(f"{f} double" for f in features)
+    return (candidates.mapInPandas(place, f"nid long, {values}, cell long").groupBy("cell").applyInPandas(
+        pack, "cell long, n long, ids binary, points binary, known array<long>, low array<double>, high array<double>"))
 
 
 def knn_join(
@@ -139,118 +108,87 @@ def knn_join(
     query_id: str = "id",
     cand_id: str = "id",
     exclude_self: bool = False,
-    factor: float = 1.0,
-    slab_rows: int = 1024,
+    width: int | None = None,
+    cell_rows: int = 1024,
     exact: bool = True,
 ) -> DataFrame:
-    """``(qid, nid, dist)``: each query's ``k`` nearest candidates by ``sqrt(factor * sum sq)``.
+    """``(qid, nid, dist)``: each query's ``k`` nearest candidates, ties by the smaller candidate id.
 
-    Features must be non-NULL doubles on both sides.  With ``exclude_self``
-    a candidate with the query's own id is skipped.  ``exact=False`` stops
-    after round one (approximate neighbours in one pass).
+    Over the ``m`` features that both rows have, the distance is ``sqrt(width / m * sum of squared differences)``;
+    ``width`` is the number of features unless given.  Rows without any common feature are no neighbours, so a
+    query has fewer than ``k`` rows only when fewer candidates can be compared with it.  With ``exclude_self`` a
+    candidate with the query's own id is skipped.  ``exact=False`` searches only cells within half the distance
+    found at home, which misses few neighbours and visits far fewer cells.
     """
-    ship_package(queries.sparkSession)
-    feats = list(features)
+    spark = queries.sparkSession
+    ship_package(spark)
+    names = [f"f{j}" for j in range(len(features))]
+    width = width or len(names)
     K = k + 1 if exclude_self else k
-    fcols = [col(f).cast("double").alias(f) for f in feats]
-    q = queries.select(col(query_id).alias("qid"), *fcols)
-    c = candidates.select(col(cand_id).alias("nid"), *fcols)
-
-    # 1. Copies: at most K candidates per location, queries by location.
-    loc_w = Window.partitionBy(*[F.col(f) for f in feats]).orderBy("nid")
-    capped = c.withColumn("_rn", F.row_number().over(loc_w)).where(F.col("_rn") <= K).drop("_rn")
-    qloc = q.groupBy(*[F.col(f) for f in feats]).agg(F.min("qid").alias("loc"))
-
-    # 2. Slabs along a unit projection.
-    w, n_cand = _direction(capped, feats)
-    proj = sum((F.col(f) * F.lit(wi) for f, wi in zip(feats, w)), F.lit(0.0))
-    both = (qloc.select(F.lit(True).alias("_isq"), F.col("loc"), F.lit(None).cast("long").alias("nid"), *feats)
-            .unionByName(capped.select(F.lit(False).alias("_isq"), F.lit(None).cast("long").alias("loc"),
-                                       "nid", *feats)))
-    stretches = max(1, -(-n_cand // STRETCH_ROWS))
-    both = both.withColumn("_p", proj).repartitionByRange(stretches, "_p").withColumn("_stretch", F.spark_partition_id())
-    # A slab ends after slab_rows candidates; a query counts as a quarter of one, which bounds the queries too.
-    filled = F.sum(F.when(F.col("_isq"), 0.25).otherwise(1.0)).over(
-        Window.partitionBy("_stretch").orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = cut_lineage(both.withColumn("_in", F.floor(filled / F.lit(slab_rows))))
-    # Slabs are numbered through all stretches; the table of first numbers has one row per stretch.
-    earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    numbers = both.groupBy("_stretch").agg((F.max("_in") + 1).alias("_n")).select(
-        "_stretch", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    both = both.join(F.broadcast(numbers), "_stretch").withColumn("_slab", F.col("_before") + F.col("_in"))
-
-    def fresh(names):
-        # New attribute ids: both sides of a cogroup come from one table.
-        return [F.col(n).alias(n) for n in names]
-
-    cand_s = both.where(~F.col("_isq")).select(*fresh(["nid", *feats, "_p", "_slab"]))
-    # Per slab: projection range of its candidates and of all its rows.  One
-    # row per slab, a distributed table (the slab count grows with the data).
-    bounds = both.groupBy("_slab").agg(
-        F.min(F.when(~F.col("_isq"), F.col("_p"))).alias("_pmin"),
-        F.max(F.when(~F.col("_isq"), F.col("_p"))).alias("_pmax"),
-        F.min("_p").alias("_amin"), F.max("_p").alias("_amax"))
-    # Slabs are ordered: every row of a slab lies at or below every
-    # row of any later slab.  So all candidates left of slabs s - 1 .. s + 1
-    # lie at or below the largest projection in slab s - 2, or (if that slab
-    # is empty) the smallest in slab s - 1, or (if that is empty too) the
-    # smallest in slab s itself; symmetrically on the right.  A side without
-    # any candidate slab beyond the neighbours has no bound (NULL, no limit).
-    # Equi-joins on shifted slab ids give the bounds without a global window.
-    span = bounds.where(F.col("_pmin").isNotNull()).agg(F.min("_slab").alias("lo"), F.max("_slab").alias("hi")).first()
-
-    slabs = (span["hi"] or 0) + 1
-
-    def shifted(by: int, value: str, alias: str) -> DataFrame:
-        return bounds.select((F.col("_slab") + by).alias("_slab"), F.col(value).alias(alias))
-    left = F.when(F.col("_slab") - 2 >= F.lit(span["lo"]), F.coalesce("_l2", "_l1", "_amin"))
-    right = F.when(F.col("_slab") + 2 <= F.lit(span["hi"]), F.coalesce("_r2", "_r1", "_amax"))
-    edge = (bounds.select("_slab", "_amin", "_amax")
-            .join(shifted(2, "_amax", "_l2"), "_slab", "left").join(shifted(1, "_amin", "_l1"), "_slab", "left")
-            .join(shifted(-2, "_amin", "_r2"), "_slab", "left").join(shifted(-1, "_amax", "_r1"), "_slab", "left")
-            .select("_slab", left.alias("_lb_left"), right.alias("_lb_right")))
-    q_s = both.where(F.col("_isq")).select(*fresh(["loc", *feats, "_p", "_slab"])).join(edge, "_slab")
-
-    # 3./4. Round one over each slab and its two neighbours.
-    c_rep = cand_s.withColumn("_slab", F.explode(F.array(F.col("_slab") - 1, F.col("_slab"), F.col("_slab") + 1)))
-    r1 = q_s.groupBy("_slab").cogroup(c_rep.groupBy("_slab")).applyInPandas(
-        _block_fn(feats, K, factor, verify=exact), _OUT_SCHEMA)
-    r1 = cut_lineage(r1)
-    done = r1.where(F.col("ok")).select("loc", "nid", "dist")
-
-    # 5. Round two for the queries the gap could not certify.
-    failing = r1.where(~F.col("ok")).select("loc", "kd")
-    n_fail = failing.count() if exact else 0
-    report("knn_join", candidates=n_cand, slabs=slabs, second_round=n_fail)
-    if n_fail:
-        f_q = failing.join(q_s.select("loc", *feats, "_p"), "loc")
-        reach = F.col("kd") / F.lit(float(np.sqrt(factor)))
-        unbounded = F.col("kd").isNull() | F.isnan("kd") | (F.col("kd") == float("inf"))
-        # A coarse index of at most INDEX_BLOCKS blocks of consecutive slabs
-        # (size-checked, so it may be broadcast) finds the blocks each query's
-        # radius reaches; slabs then follow by an equi-join on the block id.
-        stride = max(1, -(-slabs // INDEX_BLOCKS))
-        cand_bounds = bounds.where(F.col("_pmin").isNotNull()).withColumn(
-            "_blk", F.floor(F.col("_slab") / F.lit(stride)).cast("long"))
-        blocks = cand_bounds.groupBy("_blk").agg(F.min("_pmin").alias("_bmin"), F.max("_pmax").alias("_bmax"))
-        reached = f_q.join(F.broadcast(blocks), unbounded | (
-            (F.col("_bmax") >= F.col("_p") - reach) & (F.col("_bmin") <= F.col("_p") + reach)))
-        pairs = reached.select("loc", "kd", *feats, "_p", "_blk").join(
-            cand_bounds.select("_blk", "_slab", "_pmin", "_pmax"), "_blk").where(
-            unbounded | ((F.col("_pmax") >= F.col("_p") - reach) & (F.col("_pmin") <= F.col("_p") + reach)))
-        pairs = pairs.select("_slab", "loc", *feats, "_p", F.lit(None).cast("double").alias("_lb_left"),
-                             F.lit(None).cast("double").alias("_lb_right"))
-        r2 = pairs.groupBy("_slab").cogroup(cand_s.groupBy("_slab")).applyInPandas(
-            _block_fn(feats, K, factor, verify=False), _OUT_SCHEMA)
-        best = Window.partitionBy("loc").orderBy("dist", "nid")
-        extra = r2.select("loc", "nid", "dist").withColumn("_rn", F.row_number().over(best)) \
-            .where(F.col("_rn") <= K).drop("_rn")
-        done = done.unionByName(extra)
-
-    # Back from locations to query ids; drop each query itself when asked.
-    out = q.join(qloc, feats).select("qid", "loc").join(done, "loc").drop("loc")
-    if exclude_self:
-        out = out.where(F.col("qid") != F.col("nid"))
-    rank = Window.partitionBy("qid").orderBy("dist", "nid")
-    out = out.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") <= k).drop("_rn")
-    return out
+    values = [F.nanvl(col(f).cast("double"), F.lit(None)).alias(n) for f, n in zip(features, names)]
+    some = F.coalesce(*names).isNotNull()
+    q = queries.select(col(query_id).alias("qid"), *values).where(some)
+    c = candidates.select(col(cand_id).alias("nid"), *values).where(some)
+
+    place = Window.partitionBy(*names).orderBy("nid")
+    c = cut_lineage(c.withColumn("_place", F.row_number().over(place)).where(F.col("_place") <= K).drop("_place"))
+    places = cut_lineage(q.groupBy(*names).agg(F.min("qid").alias("loc")))
+
+    count = c.count()
+    cells = min(MAX_CELLS, -(-count // cell_rows))
+    share = min(1.0, SAMPLE_TO_CELL * cells / max(1, count))
+    sample = c.select(*names).sample(share, seed=7).toPandas().to_numpy(float).reshape(-1, len(names))
+    tree = Cells(sample, cells, width)
+    packed = cut_lineage(_packed_cells(c, names, spark.sparkContext.broadcast(tree)))
+    boxes = packed.select("cell", "n", "known", "low", "high").toPandas()
+    if boxes.empty:
+        return spark.createDataFrame([], "qid long, nid long, dist double")
+    tree.measure(boxes["cell"].to_numpy(), boxes["n"].to_numpy(), *(np.stack(boxes[x]) for x in ("known", "low", "high")))
+    shared = spark.sparkContext.broadcast(tree)
+    asked = f"cell long, loc long, {', '.join(f'{n} double' for n in names)}, reach double"
+
+    def go_home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.assign(cell=shared.value.home(rows[names].to_numpy(float)), reach=np.inf)
+
+    def go_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            points, reach = rows[names].to_numpy(float), rows["reach"].to_numpy(float)
+            for cell, at in shared.value.within(points, reach if exact else reach / 2):
+                new = rows.iloc[at[rows["cell"].to_numpy()[at] != cell]]
+                if len(new):
+                    yield new.assign(cell=cell)
+
+    compared = 0
+
+    def meet(wanted: DataFrame) -> DataFrame:
+        """Search each wanted cell; the counts per cell are at most MAX_CELLS rows."""
+        nonlocal compared
+        wanted = cut_lineage(wanted)
+        sizes = wanted.groupBy("cell").count().toPandas()
+        work = int((sizes.set_index("cell")["count"] * boxes.set_index("cell")["n"]).sum())
+        compared += work
+        # Few bytes can mean much work, so the tasks are counted here and not left to the size of the shuffle.
+        spread = (min(MAX_TASKS, 1 + work // TASK_DISTANCES), "cell", "task")
+        tasks = [(int(cell), -(-int(n) // QUERIES_TO_TASK)) for cell, n in zip(sizes["cell"], sizes["count"])]
+        tasks = F.broadcast(spark.createDataFrame(tasks, "cell long, tasks int"))
+        left = wanted.join(tasks, "cell").withColumn("task", F.pmod(F.xxhash64("loc"), "tasks").cast("int")).drop("tasks")
+        right = packed.select("cell", "ids", "points").join(tasks, "cell").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))).drop("tasks")
+        return cut_lineage(left.repartition(*spread).groupBy("cell", "task").cogroup(right.repartition(*spread).groupBy("cell", "task")).applyInPandas(
+            _search(names, K, width), f"{asked}, nids array<long>, dists array<double>"))
+
+    near = meet(places.mapInPandas(go_home, asked))
+    far = meet(near.drop("nids", "dists").mapInPandas(go_on, asked))
+    report("knn_join", candidates=count, cells=len(boxes), compared=compared)
+    found = near.unionByName(far).select("loc", F.inline(F.arrays_zip(F.col("nids").alias("nid"), F.col("dists").alias("dist"))))
+    best = Window.partitionBy("loc").orderBy("dist", "nid")
+    found = found.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= K)
+
+    # Back from locations to query ids; a query's own row is skipped when asked.
+    same = [q[n].eqNullSafe(places[n]) for n in names]
+    out = q.join(places, same).select("qid", "loc").join(found, "loc")
+    if not exclude_self:
+        return out.select("qid", "nid", "dist")
+    best = Window.partitionBy("qid").orderBy("dist", "nid")
+    return (out.where(F.col("qid") != F.col("nid")).withColumn("_place", F.row_number().over(best))
+            .where(F.col("_place") <= k).select("qid", "nid", "dist"))
