@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from prepwright.plans import applications, churn, deliveries, diabetes, diamonds, lof, neighbors, passengers, reviews, survey
+from prepwright.plans import answers, applications, charge_history, churn, deliveries, diabetes, diamonds, lof, neighbors, passengers, review_matrix, reviews, survey
 from prepwright.streaming import reviews as review_streams
 
 from .compare import assert_same_rows, duck
 
-MODULES = [survey, applications, diamonds, lof, passengers, neighbors, churn, deliveries, diabetes, reviews, review_streams]
+MODULES = [survey, review_matrix, answers, charge_history, applications, diamonds, lof, passengers, neighbors, churn, deliveries, diabetes, reviews, review_streams]
 
 CASES = []
 for module in MODULES:
