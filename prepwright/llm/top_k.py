@@ -60,8 +60,8 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
 class DualSearch:
     """Running best k of every query of a block."""
 
-    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> None:
-        self.queries, self.ids, self.k = queries, query_ids, k
+    def __init__(self, queries: np.ndarray, k: int) -> None:
+        self.queries, self.k = queries, k
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.tree = cover_tree(queries)
@@ -88,8 +88,7 @@ class DualSearch:
 
     def _compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
         score = self.queries[queries] @ self.points[rows].T
-        use = (score >= self.scores[queries, -1][:, None]) & (self.ids[queries][:, None] != self.point_ids[rows][None, :])
-        at, column = np.nonzero(use)
+        at, column = np.nonzero(score >= self.scores[queries, -1][:, None])
         if not len(at):
             return
         hit = np.unique(at)
@@ -120,6 +119,7 @@ def top_inner_products(vectors: DataFrame, query_filter: str = "vec_id % 50 = 0"
     A component x counts as floor(scale * x).  Vectors that are null, empty or hold a null or non-finite component take
     no part; shorter vectors count as filled up with zeros.  Ties go to the smaller vec_id.  Scores are exact
     below 2**53.  Returns query_id, rank (from 1), vec_id and score; fewer than k rows when there are fewer others.
+    Rows that share a vec_id are queries and candidates of their own: each gets its own ranks, and meets the others.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & sound).select(
@@ -144,15 +144,22 @@ def top_inner_products(vectors: DataFrame, query_filter: str = "vec_id % 50 = 0"
             for row in pdf.itertuples(index=False):
                 points = np.frombuffer(row.points, dtype=np.int64).reshape(-1, width).astype(float)
                 asked = np.frombuffer(row.queries, dtype=np.int64).reshape(-1, width).astype(float)
-                found = DualSearch(asked, np.frombuffer(row.query_ids, dtype=np.int64), k)
+                ids = np.frombuffer(row.query_ids, dtype=np.int64)
+                found = DualSearch(asked, k + 1)  # one more, as each query finds itself
                 found.search(points, np.frombuffer(row.ids, dtype=np.int64))
                 at, column = np.nonzero(found.scores > -np.inf)
-                yield pd.DataFrame({"query_id": found.ids[at], "vec_id": found.found[at, column],
-                                    "score": found.scores[at, column].astype(np.int64)})
-
-    best = pairs.select("ids", "points", "query_ids", "queries").mapInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+                own = (asked * asked).sum(axis=1)
+                yield pd.DataFrame({"query_block": row.query_block, "place": at, "query_id": ids[at], "vec_id": found.found[at, column],
+                                    "score": found.scores[at, column].astype(np.int64), "own": own[at].astype(np.int64)})
+
+    best = pairs.select("query_block", "ids", "points", "query_ids", "queries").mapInPandas(
+        search, "query_block int, place long, query_id long, vec_id long, score long, own long")
+    # The query's own row is one with its id and its product with itself; which of several equal ones makes no difference.
+    query = Window.partitionBy("query_block", "place")
+    ranked = best.withColumn("rank", F.row_number().over(query.orderBy(F.desc("score"), "vec_id")))
+    itself = F.min(F.when((F.col("vec_id") == F.col("query_id")) & (F.col("score") == F.col("own")), F.col("rank"))).over(query)
+    ranked = ranked.withColumn("itself", F.coalesce(itself, F.lit(k + 2))).where("rank != itself")
+    return ranked.withColumn("rank", F.col("rank") - (F.col("rank") > F.col("itself")).cast("int")).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 

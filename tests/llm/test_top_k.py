@@ -39,3 +39,20 @@ def test_few_rows(spark):
     assert sorted(map(tuple, top_inner_products(table).collect())) == [(0, 1, 1, 131072), (0, 2, 50, -65536), (50, 1, 0, -65536), (50, 2, 1, -131072)]
     assert top_inner_products(table.where("vec_id = 0")).isEmpty()
     assert top_inner_products(table.limit(0)).isEmpty()
+
+
+def test_repeated_ids(spark, monkeypatch):
+    """Each row of a repeated id gets its own ranks and is a candidate for the others."""
+    monkeypatch.setattr("prepwright.llm.top_k.BLOCK_ROWS", 20)
+    rng = np.random.default_rng(4)
+    rows = [(int(i), p.tolist()) for i, p in zip(rng.integers(0, 120, 300), rng.integers(-3, 4, (300, 3)).astype(float))]
+    rows += [(50, [1.0, 0.0, 2.0])] * 3 + [(100, [3.0, 3.0, 3.0])]
+    points, ids = 256 * np.array([v for _, v in rows]).astype(int), np.array([i for i, _ in rows])
+    want = []
+    for at, i in enumerate(ids):
+        if i % 50 == 0:
+            score = points @ points[at]
+            order = [j for j in np.lexsort((ids, -score)) if j != at][:5]
+            want += [(int(i), rank, int(ids[j]), int(score[j])) for rank, j in enumerate(order, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, top_inner_products(table).collect())) == sorted(want)
