@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from prepwright.plans import charge_history, review_matrix
+from prepwright.plans import charge_history, churn, review_matrix
 from prepwright.plans.answers import fold
 from prepwright.plans.churn import COLUMNS, CORRECTION_SCHEMA, SUBSCRIBER_SCHEMA
 
@@ -50,3 +50,13 @@ def test_later_reviews_use_what_was_fitted(spark, tmp_path):
     later = spark.createDataFrame([(7, 20, 3.0, None, None, 5.0, 1.0), (8, 99, 3.0, "2030-02-01", 100.0, 5.0, 1.0)], schema)
     rows = {r["review_id"]: {tuple(f) for f in r["features"]} for r in review_matrix.prepare_later_reviews(spark, str(tmp_path), later).collect()}
     assert rows == {7: {("course_id_20", 1.0), ("progress", 0.5)}, 8: {("month_2", 1.0), ("progress", 2.0)}}
+
+
+def test_withdrawn_correction_brings_the_old_value_back(spark, tmp_path):
+    def charges(corrections: list) -> dict:
+        spark.createDataFrame(corrections, CORRECTION_SCHEMA).write.mode("overwrite").parquet(str(tmp_path / "charge_corrections.parquet"))
+        return {r["customerID"]: r["MonthlyCharges"] for r in churn.charge_correction_upsert(spark, str(tmp_path)).collect()}
+
+    spark.createDataFrame([_export("a", 2, 10.0, "50"), _export("b", 2, 20.0, "50")], SUBSCRIBER_SCHEMA).write.parquet(str(tmp_path / "subscribers.parquet"))
+    assert charges([(1, "a", _day(5), 11.0, None, None, "")]) == {"a": 11.0, "b": 20.0}
+    assert charges([]) == {"a": 10.0, "b": 20.0}
