@@ -3,6 +3,9 @@
 Queries and vectors are dealt into blocks of bounded size.  Each pair of blocks is searched by walking both
 blocks' cover trees together; a pair of nodes is skipped when its best possible score lies under the worst
 kth score of the node's queries.
+
+The vectors stay where they are stored.  The queries go to every task, a bounded part of them at a time, and each
+task keeps their best k over all vectors that it reads.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,8 +25,11 @@ from prepwright.llm.common import load, stored
 #: Vectors and queries to a block.
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
+#: Bytes of queries that are sent to the tasks at once, about; more queries take more passes over the vectors.
+PASS_BYTES = 32 << 20
 FANOUT = 8
-LEAF = 64
+#: Leaves are compared with one matrix product each; many small ones cost more than they skip.
+LEAF = 256
 
 
 @dataclass
@@ -66,9 +73,10 @@ class DualSearch:
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.tree = cover_tree(queries)
 
-    def search(self, points: np.ndarray, ids: np.ndarray) -> None:
+    def search(self, points: np.ndarray, ids: np.ndarray, tree: Node) -> None:
+        """Compare the queries with ``points``, whose cover tree is ``tree``."""
         self.points, self.point_ids = points, ids
-        self._walk(self.tree, cover_tree(points))
+        self._walk(self.tree, tree)
 
     def _bound(self, q: Node, p: Node) -> float:
         best = float(q.centre @ p.centre) + q.radius * p.norm + p.radius * q.norm + q.radius * p.radius
@@ -109,8 +117,10 @@ def _blocks(vectors: DataFrame, rows: int, count: int, name: str) -> DataFrame:
         return pd.DataFrame({"block": [pdf["block"].iloc[0]], "ids": [pdf["vec_id"].to_numpy(np.int64).tobytes()],
                              "points": [np.stack(pdf["v"].to_numpy()).astype(np.int64).tobytes()]})
 
-    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(math.ceil(count / rows))).cast("int"))
-    return stored(dealt.groupBy("block").applyInPandas(gather, "block int, ids binary, points binary"), name)
+    blocks = math.ceil(count / rows)
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    # A block is few bytes but much work, so blocks are not gathered into few files.
+    return stored(dealt.repartition(blocks, "block").groupBy("block").applyInPandas(gather, "block int, ids binary, points binary"), name)
 
 
 def top_inner_products(vectors: DataFrame, query_filter: str = "vec_id % 50 = 0", k: int = 5, scale: int = 256) -> DataFrame:
@@ -133,27 +143,35 @@ def top_inner_products(vectors: DataFrame, query_filter: str = "vec_id % 50 = 0"
     whole = whole.withColumn("v", F.concat("v", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("v"))))
     data = _blocks(whole, BLOCK_ROWS, about["n"], "vector-blocks")
     queries = _blocks(whole.where(query_filter), QUERY_ROWS, about["q"], "query-blocks")
-    blocks = lambda n, rows: F.explode(F.sequence(F.lit(0), F.lit(math.ceil(n / rows) - 1)))
-    pairs = (data.withColumn("query_block", blocks(about["q"], QUERY_ROWS))
-             .join(queries.select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"),
-                                  F.col("points").alias("queries"), blocks(about["n"], BLOCK_ROWS).alias("block")),
-                   ["query_block", "block"]))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                points = np.frombuffer(row.points, dtype=np.int64).reshape(-1, width).astype(float)
-                asked = np.frombuffer(row.queries, dtype=np.int64).reshape(-1, width).astype(float)
-                ids = np.frombuffer(row.query_ids, dtype=np.int64)
-                found = DualSearch(asked, k + 1)  # one more, as each query finds itself
-                found.search(points, np.frombuffer(row.ids, dtype=np.int64))
-                at, column = np.nonzero(found.scores > -np.inf)
-                own = (asked * asked).sum(axis=1)
-                yield pd.DataFrame({"query_block": row.query_block, "place": at, "query_id": ids[at], "vec_id": found.found[at, column],
-                                    "score": found.scores[at, column].astype(np.int64), "own": own[at].astype(np.int64)})
-
-    best = pairs.select("query_block", "ids", "points", "query_ids", "queries").mapInPandas(
-        search, "query_block int, place long, query_id long, vec_id long, score long, own long")
+
+    def search_pass(first: int, last: int) -> DataFrame:
+        """The best rows of the query blocks ``first`` to ``last``, per task."""
+        asked = queries.where(F.col("block").between(first, last)).toPandas()
+        shared = vectors.sparkSession.sparkContext.broadcast(list(asked.itertuples(index=False, name=None)))
+
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            array = lambda data: np.frombuffer(data, dtype=np.int64).reshape(-1, width).astype(float)
+            # One more than k, as each query finds itself.
+            found = [(block, np.frombuffer(ids, dtype=np.int64), DualSearch(array(points), k + 1)) for block, ids, points in shared.value]
+            for pdf in batches:
+                for row in pdf.itertuples(index=False):
+                    points, ids = array(row.points), np.frombuffer(row.ids, dtype=np.int64)
+                    tree = cover_tree(points)
+                    for _, _, best in found:
+                        best.search(points, ids, tree)
+            for block, ids, best in found:
+                at, column = np.nonzero(best.scores > -np.inf)
+                own = (best.queries * best.queries).sum(axis=1)
+                yield pd.DataFrame({"query_block": block, "place": at, "query_id": ids[at], "vec_id": best.found[at, column],
+                                    "score": best.scores[at, column].astype(np.int64), "own": own[at].astype(np.int64)})
+
+        best = stored(data.select("ids", "points").mapInPandas(
+            search, "query_block int, place long, query_id long, vec_id long, score long, own long"), "best-vectors")
+        shared.destroy()
+        return best
+
+    step = max(1, PASS_BYTES // (8 * width * QUERY_ROWS))
+    best = reduce(DataFrame.unionByName, [search_pass(first, first + step - 1) for first in range(0, math.ceil(about["q"] / QUERY_ROWS), step)])
     # The query's own row is one with its id and its product with itself; which of several equal ones makes no difference.
     query = Window.partitionBy("query_block", "place")
     ranked = best.withColumn("rank", F.row_number().over(query.orderBy(F.desc("score"), "vec_id")))

@@ -56,3 +56,19 @@ def test_repeated_ids(spark, monkeypatch):
             want += [(int(i), rank, int(ids[j]), int(score[j])) for rank, j in enumerate(order, 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert sorted(map(tuple, top_inner_products(table).collect())) == sorted(want)
+
+
+def test_queries_are_sent_once_in_bounded_parts(spark, monkeypatch):
+    """What goes through the driver depends on neither the number of vectors nor, at once, on that of queries."""
+    monkeypatch.setattr("prepwright.llm.top_k.BLOCK_ROWS", 50)
+    monkeypatch.setattr("prepwright.llm.top_k.QUERY_ROWS", 5)
+    monkeypatch.setattr("prepwright.llm.top_k.PASS_BYTES", 2 * 5 * 8 * 8)
+    sent, send = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda context, value: sent.append(value) or send(context, value))
+    points = np.random.default_rng(5).integers(-9, 9, (1500, 8)).astype(float)
+    table = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = top_inner_products(table)
+    assert sorted(map(tuple, found.collect())) == _brute(list(enumerate(points)))
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+    assert len(sent) == 3 and max(map(len, sent)) <= 2
+    assert sum(len(ids) for part in sent for _, ids, _ in part) == 30 * 8  # every query once, 8 bytes an id
