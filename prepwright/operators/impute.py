@@ -142,27 +142,22 @@ def fill_ordered(df: DataFrame, order_by: str, columns: Sequence[str], direction
     key = col(order_by)
     ranges = max(1, -(-df.count() // rows_per_range))
     with_bucket = cut_lineage(df.repartitionByRange(ranges, key).withColumn("__r", F.spark_partition_id()))
-    forward = direction == "forward"
-    if forward:
-        w = Window.partitionBy("__r").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = {c: F.last(col(c), ignorenulls=True).over(w) for c in columns}
-    else:
-        w = Window.partitionBy("__r").orderBy(key).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-        local = {c: F.first(col(c), ignorenulls=True).over(w) for c in columns}
+    # Backward is forward in descending order: a frame that only grows is kept up row by row, while one that
+    # shrinks towards the end is evaluated anew for every row.
+    down = direction != "forward"
+    order = (lambda c: c.desc()) if down else (lambda c: c.asc())
+    w = Window.partitionBy("__r").orderBy(order(key)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = {c: F.last(col(c), ignorenulls=True).over(w) for c in columns}
     filled = with_bucket.withColumns({f"__l{i}": e for i, e in enumerate(local.values())})
 
     # One row per range: its last (first) known value of each column.
-    pick = F.max_by if forward else F.min_by
+    pick = F.min_by if down else F.max_by
     edges = with_bucket.groupBy("__r").agg(*[
         pick(col(c), F.when(col(c).isNotNull(), key)).alias(f"__e{i}") for i, c in enumerate(columns)])
     # Carry-in of a range: nearest earlier (later) range's known value.  This
     # window runs over one row per range.
-    if forward:
-        cw = Window.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
-        carry = {f"__c{i}": F.last(f"__e{i}", ignorenulls=True).over(cw) for i in range(len(columns))}
-    else:
-        cw = Window.orderBy("__r").rowsBetween(1, Window.unboundedFollowing)
-        carry = {f"__c{i}": F.first(f"__e{i}", ignorenulls=True).over(cw) for i in range(len(columns))}
+    cw = Window.orderBy(order(F.col("__r"))).rowsBetween(Window.unboundedPreceding, -1)
+    carry = {f"__c{i}": F.last(f"__e{i}", ignorenulls=True).over(cw) for i in range(len(columns))}
     carries = edges.select("__r", *[e.alias(k) for k, e in carry.items()])
     out = filled.join(F.broadcast(carries), "__r", "left")
     out = out.withColumns({c: F.coalesce(col(c), F.col(f"__l{i}"), F.col(f"__c{i}"))

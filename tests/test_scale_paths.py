@@ -19,6 +19,16 @@ def test_ordered_fill_across_many_ranges(spark, sf001, direction, sql):
     assert_same_rows(out.collect(), duck(sf001).execute(sql).fetchall())
 
 
+@pytest.mark.parametrize("direction", ["forward", "backward"])
+def test_ordered_fill_keeps_its_value_from_row_to_row(spark, direction):
+    """A frame that ends at the last row would be read again for every row, so a long range would take quadratic time."""
+    df = spark.range(300_000).selectExpr("id", "CASE WHEN id % 1000 = 500 THEN id END AS v")
+    out = impute.fill_ordered(df, "id", ["v"], direction)
+    assert "unboundedfollowing" not in out._jdf.queryExecution().toString().lower()
+    step = "floor((id - 500) / 1000)" if direction == "forward" else "ceil((id - 500) / 1000)"
+    assert out.where(f"NOT v <=> CASE WHEN {step} BETWEEN 0 AND 299 THEN {step} * 1000 + 500 END").isEmpty()
+
+
 PROBS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
 
 
