@@ -46,7 +46,6 @@ def lof_scores(df: DataFrame, id_col: str, features: Sequence[str], k: int = 20,
         # Zero or one complete row: no neighbour, so no score.
         return complete.select(F.col("id").alias(id_col), F.lit(None).cast("double").alias("lof_score"))
     edges = knn_join(complete, complete, list(features), kk, exclude_self=True, exact=exact)
-    edges = cut_lineage(edges)
     # Stored once: averages may differ in the last digit between runs, and thresholds are compared for equality.
     return cut_lineage(lof_from_edges(edges)).withColumnRenamed("id", id_col)
 

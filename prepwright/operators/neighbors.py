@@ -32,9 +32,13 @@ from .cells import MAX_CELLS, SAMPLE_TO_CELL, Cells
 
 #: Queries that one task compares with a cell.
 QUERIES_TO_TASK = 20_000
-#: Distances that one task computes, about; at most MAX_TASKS tasks.
-TASK_DISTANCES = 2_000_000
+#: Distances that one task computes, about; at most MAX_TASKS tasks.  Starting a task costs as much as a few million.
+TASK_DISTANCES = 20_000_000
+#: The same while there are fewer than two tasks to a core.
+LEAST_DISTANCES = 2_000_000
 MAX_TASKS = 10_000
+#: Queries with further cells that a task gathers before it passes them on.
+ROWS_HELD = 100_000
 #: Distances held at once while a cell is searched.
 _MATRIX = 1 << 18
 
@@ -109,7 +113,7 @@ def knn_join(
     cand_id: str = "id",
     exclude_self: bool = False,
     width: int | None = None,
-    cell_rows: int = 1024,
+    cell_rows: int = 512,
     exact: bool = True,
 ) -> DataFrame:
     """``(qid, nid, dist)``: each query's ``k`` nearest candidates, ties by the smaller candidate id.
@@ -151,13 +155,24 @@ def knn_join(
         for rows in batches:
             yield rows.assign(cell=shared.value.home(rows[names].to_numpy(float)), reach=np.inf)
 
+    def gathered(rows: pd.DataFrame, wanted: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+        """One table for many cells, as a table for each costs more than finding its queries."""
+        cells, at = zip(*wanted)
+        return rows.iloc[np.concatenate(at)].assign(cell=np.repeat(cells, [len(a) for a in at]))
+
     def go_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            points, reach = rows[names].to_numpy(float), rows["reach"].to_numpy(float)
+            points, reach, home = rows[names].to_numpy(float), rows["reach"].to_numpy(float), rows["cell"].to_numpy()
+            wanted, held = [], 0
             for cell, at in shared.value.within(points, reach if exact else reach / 2):
-                new = rows.iloc[at[rows["cell"].to_numpy()[at] != cell]]
-                if len(new):
-                    yield new.assign(cell=cell)
+                at = at[home[at] != cell]
+                wanted.append((cell, at))
+                held += len(at)
+                if held >= ROWS_HELD:
+                    yield gathered(rows, wanted)
+                    wanted, held = [], 0
+            if held:
+                yield gathered(rows, wanted)
 
     compared = 0
 
@@ -169,7 +184,8 @@ def knn_join(
         work = int((sizes.set_index("cell")["count"] * boxes.set_index("cell")["n"]).sum())
         compared += work
         # Few bytes can mean much work, so the tasks are counted here and not left to the size of the shuffle.
-        spread = (min(MAX_TASKS, 1 + work // TASK_DISTANCES), "cell", "task")
+        busy = min(2 * spark.sparkContext.defaultParallelism, work // LEAST_DISTANCES)
+        spread = (min(MAX_TASKS, 1 + max(busy, work // TASK_DISTANCES)), "cell", "task")
         tasks = [(int(cell), -(-int(n) // QUERIES_TO_TASK)) for cell, n in zip(sizes["cell"], sizes["count"])]
         tasks = F.broadcast(spark.createDataFrame(tasks, "cell long, tasks int"))
         left = wanted.join(tasks, "cell").withColumn("task", F.pmod(F.xxhash64("loc"), "tasks").cast("int")).drop("tasks")
@@ -180,15 +196,15 @@ def knn_join(
     near = meet(places.mapInPandas(go_home, asked))
     far = meet(near.drop("nids", "dists").mapInPandas(go_on, asked))
     report("knn_join", candidates=count, cells=len(boxes), compared=compared)
-    found = near.unionByName(far).select("loc", F.inline(F.arrays_zip(F.col("nids").alias("nid"), F.col("dists").alias("dist"))))
-    best = Window.partitionBy("loc").orderBy("dist", "nid")
-    found = found.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= K)
+    # Neighbours stay in one list per location, then per query, so that few rows are shuffled and sorted.
+    hits = F.arrays_zip(F.col("dists").alias("dist"), F.col("nids").alias("nid"))
+    nearest = lambda lists, n: F.slice(F.array_sort(F.flatten(F.collect_list(lists))), 1, n).alias("hits")
+    found = near.unionByName(far).where(F.size("nids") > 0).groupBy(*[F.nanvl(n, F.lit(None)).alias(n) for n in names]).agg(nearest(hits, K))
 
     # Back from locations to query ids; a query's own row is skipped when asked.
-    same = [q[n].eqNullSafe(places[n]) for n in names]
-    out = q.join(places, same).select("qid", "loc").join(found, "loc")
-    if not exclude_self:
-        return out.select("qid", "nid", "dist")
-    best = Window.partitionBy("qid").orderBy("dist", "nid")
-    return (out.where(F.col("qid") != F.col("nid")).withColumn("_place", F.row_number().over(best))
-            .where(F.col("_place") <= k).select("qid", "nid", "dist"))
+    out = q.join(found, [q[n].eqNullSafe(found[n]) for n in names]).select("qid", "hits")
+    if exclude_self:
+        others = F.filter("hits", lambda hit: hit["nid"] != F.col("qid"))
+        # Stored as lists, one row per query: scores of a table against itself read the pairs several times.
+        out = cut_lineage(out.groupBy("qid").agg(nearest(others, k)))
+    return out.select("qid", F.inline("hits")).select("qid", "nid", "dist")

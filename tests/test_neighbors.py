@@ -78,3 +78,21 @@ def test_no_candidates(spark):
     assert knn_join(df, df.limit(0), ["a"], 3).isEmpty()
     assert knn_join(df.limit(0), df, ["a"], 3).isEmpty()
     assert knn_join(df, df, ["a"], 3, exclude_self=True).isEmpty()
+
+
+def test_pairs_of_neighbours_are_stored_as_lists(spark, monkeypatch):
+    """What is written between steps grows with the rows, not with rows times neighbours."""
+    from prepwright.operators import lof, neighbors
+
+    counts, cut = [], neighbors.cut_lineage
+
+    def counted(df):
+        out = cut(df)
+        counts.append(out.count())
+        return out
+
+    monkeypatch.setattr(neighbors, "cut_lineage", counted)
+    monkeypatch.setattr(lof, "cut_lineage", counted)
+    df = spark.range(3000).selectExpr("id", "rand(1) AS a", "rand(2) AS b")
+    assert lof.lof_scores(df, "id", ["a", "b"], 20).where("lof_score < 0").count() == 3000
+    assert max(counts) < 10 * 3000
